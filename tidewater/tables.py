@@ -2,8 +2,8 @@
 
 Input tables are single Parquet datasets named ``<name>.parquet`` under a data
 folder. Written tables are never overwritten in place: each write goes to a new
-version folder and readers switch to it only once the write has committed
-(Spark's ``_SUCCESS`` marker), so a reader never sees a partial result.
+version folder and readers switch to it only once a commit marker is written
+after the write (and any checks) succeeded, so a reader never sees a partial result.
 """
 
 from __future__ import annotations
@@ -90,21 +90,21 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 class VersionedTable:
     """A table folder whose versions are written side by side.
 
-    ``commit`` writes a DataFrame to a new version folder; ``read`` returns the
-    newest committed version. A failed or interrupted write leaves no
-    ``_SUCCESS`` marker and is never read.
+    ``commit`` writes a DataFrame to a new version folder and then marks it
+    committed; ``read`` returns the newest committed version. ``stage`` writes a
+    version without marking it, so checks can run before ``publish``. A failed,
+    interrupted or rejected write is never read.
     """
 
+    MARKER = "_COMMITTED"
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
     def _committed(self) -> list[str]:
-        out = []
-        for name in list_dirs(self.spark, self.root):
-            if name.startswith("v=") and path_exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
-                out.append(name)
-        return out
+        return [name for name in list_dirs(self.spark, self.root)
+                if name.startswith("v=") and path_exists(self.spark, f"{self.root}/{name}/{self.MARKER}")]
 
     def current_path(self) -> str | None:
         versions = self._committed()
@@ -113,7 +113,7 @@ class VersionedTable:
     def exists(self) -> bool:
         return self.current_path() is not None
 
-    def commit(self, df: DataFrame, partition_by: list[str] | None = None) -> str:
+    def stage(self, df: DataFrame, partition_by: list[str] | None = None) -> str:
         path = f"{self.root}/v={time.time_ns():020d}-{uuid.uuid4().hex[:6]}"
         writer = df.write.mode("errorifexists")
         if partition_by:
@@ -121,6 +121,13 @@ class VersionedTable:
         writer.parquet(path)
         return path
 
+    def publish(self, path: str) -> str:
+        write_text_file(self.spark, f"{path}/{self.MARKER}", "")
+        return path
+
+    def commit(self, df: DataFrame, partition_by: list[str] | None = None) -> str:
+        return self.publish(self.stage(df, partition_by))
+
     def read(self) -> DataFrame:
         path = self.current_path()
         if path is None:
