@@ -22,13 +22,6 @@ from pyspark.sql.window import Window
 _B = "__bucket"
 
 
-def _key_match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    cond = left[_B].eqNullSafe(right[_B])
-    for k in keys:
-        cond = cond & left[k].eqNullSafe(right[k])
-    return cond
-
-
 def _attach(df: DataFrame, per_bucket: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join a per-(key, bucket) table back onto the rows, NULL keys matching NULL keys."""
     renamed = per_bucket.select(*[F.col(k).alias(f"__k_{k}") for k in keys], F.col(_B).alias("__kb"),
@@ -40,8 +33,8 @@ def _attach(df: DataFrame, per_bucket: DataFrame, keys: Sequence[str]) -> DataFr
     return out.drop("__kb", *[f"__k_{k}" for k in keys])
 
 
-def running_sum(df: DataFrame, keys: Sequence[str], order: Column | str, value: Column | str,
-                bucket: Column, out: str) -> DataFrame:
+def running_sum(df: DataFrame, keys: Sequence[str], order: Column | str | Sequence[Column | str],
+                value: Column | str, bucket: Column, out: str) -> DataFrame:
     """Running sum of ``value`` per key along ``order``; rows tied in ``order`` share one value.
 
     Equals ``sum(value) OVER (PARTITION BY keys ORDER BY order RANGE BETWEEN
@@ -50,7 +43,8 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Column | str, value:
     """
     value = F.col(value) if isinstance(value, str) else value
     df = df.withColumn(_B, bucket).withColumn("__v", value)
-    local = (Window.partitionBy(*keys, _B).orderBy(order)
+    order = list(order) if isinstance(order, (list, tuple)) else [order]
+    local = (Window.partitionBy(*keys, _B).orderBy(*order)
              .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     df = df.withColumn("__local", F.sum("__v").over(local))
     totals = df.groupBy(*keys, _B).agg(F.sum("__v").alias("__bt"))
