@@ -67,3 +67,12 @@ def product_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     sql_functions.register_product_functions(spark)
     return spark.sql("SELECT item_id, shout(name) AS shouted, size_label(item_id) AS size FROM {p}",
                      p=tables.load(spark, data_dir, "products"))
+
+
+# Reference SQL (DuckDB) over the input tables registered as views by name.
+PRODUCT_LABELS_SQL = """
+SELECT item_id, upper(name) || '!!!' AS shouted,
+       CASE WHEN item_id IS NULL THEN NULL WHEN right(item_id, 1) = 'K' THEN 'king' WHEN right(item_id, 1) = 'Q' THEN 'queen'
+            WHEN right(item_id, 1) = 'T' THEN 'twin' WHEN right(item_id, 1) = 'S' THEN 'standard' ELSE 'other' END AS size
+FROM products
+"""

@@ -141,3 +141,56 @@ def preview_with_count(spark: SparkSession, data_dir: str, n: int = 5) -> DataFr
     raw = tables.load(spark, data_dir, "envelopes")
     total = raw.select(F.count(F.lit(1))).scalar()
     return raw.limit(n).withColumn("total_rows", total)
+
+
+# Reference SQL (DuckDB) over the input tables registered as views by name.
+_DISTINCT_VALID_EVENTS_SQL = """
+WITH m AS (
+  SELECT topic, "partition", "offset", any_value(value) AS value
+  FROM envelopes GROUP BY topic, "partition", "offset"
+), d AS (SELECT topic, "partition", "offset", TRY(decode(value)) AS raw FROM m),
+t AS (SELECT topic, "partition", "offset", CASE WHEN TRY(json_type(raw)) = 'OBJECT' THEN raw END AS txt FROM d),
+ev AS (
+  SELECT topic, "partition", "offset", txt,
+         txt->>'$.user_id' AS user_id, txt->>'$.event_name' AS event_name,
+         TRY_CAST(txt->>'$.ecommerce.purchase_revenue_in_usd' AS DOUBLE) AS revenue,
+         TRY_CAST(txt->>'$.event_timestamp' AS BIGINT) AS event_timestamp
+  FROM t WHERE txt IS NOT NULL
+)
+"""
+
+EVENT_COUNTS_BY_USER_SQL = _DISTINCT_VALID_EVENTS_SQL + "SELECT user_id, " + ", ".join(
+    f"NULLIF(count_if(event_name = '{n}'), 0) AS {n}" for n in env.EVENT_NAMES
+) + " FROM ev WHERE user_id IS NOT NULL GROUP BY user_id"
+
+TOP_REVENUE_EVENTS_SQL = _DISTINCT_VALID_EVENTS_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY revenue DESC, topic, "partition", "offset") AS INTEGER) AS rank,
+       topic, "partition", "offset", user_id, revenue AS purchase_revenue_in_usd
+FROM ev WHERE revenue IS NOT NULL
+QUALIFY rank <= 10
+"""
+
+PURCHASES_BY_JSON_PATH_SQL = _DISTINCT_VALID_EVENTS_SQL + """
+SELECT topic, "partition", "offset", user_id, txt->>'$.geo.state' AS state, revenue
+FROM ev WHERE event_name = 'purchase'
+"""
+
+USER_EVENT_CART_HISTORY_SQL = _DISTINCT_VALID_EVENTS_SQL + """
+, it AS (
+  SELECT user_id, unnest(from_json(txt->'$.items', '["JSON"]'))->>'$.item_id' AS item_id
+  FROM ev WHERE user_id IS NOT NULL
+), names AS (
+  SELECT user_id, list_sort(list_distinct(list(event_name))) AS h FROM ev
+  WHERE user_id IS NOT NULL AND event_name IS NOT NULL GROUP BY user_id
+), carts AS (
+  SELECT user_id, list_sort(list_distinct(list(item_id))) AS h FROM it WHERE item_id IS NOT NULL GROUP BY user_id
+)
+SELECT u.user_id, coalesce(names.h, []) AS event_history, coalesce(carts.h, []) AS cart_history
+FROM (SELECT DISTINCT user_id FROM ev WHERE user_id IS NOT NULL) u
+LEFT JOIN names USING (user_id) LEFT JOIN carts USING (user_id)
+"""
+
+EXACT_DAILY_USERS_SQL = _DISTINCT_VALID_EVENTS_SQL + """
+SELECT CAST(make_timestamp(event_timestamp) AS DATE) AS event_date, count(DISTINCT user_id) AS approx_users
+FROM ev WHERE user_id IS NOT NULL GROUP BY 1
+"""

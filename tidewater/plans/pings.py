@@ -37,3 +37,20 @@ def threshold_alert(spark: SparkSession, data_dir: str, threshold: int = ALERT_T
     """Users whose mean ping is above the threshold (a NULL mean never alerts)."""
     return (user_summary(spark, data_dir).filter(F.col("avg_ping") > threshold)
             .select("user_id", "avg_ping", F.lit(threshold).cast("int").alias("threshold")))
+
+
+# Reference SQL (DuckDB) over the input tables registered as views by name.
+TUMBLING_SQL = """
+SELECT user_id, time_bucket(INTERVAL '3 minutes', time) + INTERVAL '3 minutes' AS window_end,
+       avg(ping) AS avg_ping, count(*) AS pings
+FROM pings GROUP BY user_id, time_bucket(INTERVAL '3 minutes', time)
+"""
+
+USER_SUMMARY_SQL = """
+SELECT user_id, min(time) AS first_seen, max(time) AS last_seen, count(*) AS total, avg(ping) AS avg_ping
+FROM pings GROUP BY user_id
+"""
+
+THRESHOLD_ALERT_SQL = f"""
+SELECT user_id, avg_ping, CAST(100 AS INTEGER) AS threshold FROM ({USER_SUMMARY_SQL}) WHERE avg_ping > 100
+"""

@@ -49,3 +49,23 @@ def expectation_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return exp.groupBy(F.col("e.dataset").alias("dataset"), F.col("e.name").alias("name")).agg(
         F.sum("e.passed_records").alias("passed"), F.sum("e.failed_records").alias("failed"),
         F.count(F.lit(1)).alias("runs"))
+
+
+# Reference SQL (DuckDB) over the input tables registered as views by name.
+FLOW_METRICS_SQL = """
+SELECT origin.pipeline_name AS pipeline_name, origin.flow_name AS flow_name, date_trunc('hour', "timestamp") AS hour,
+       sum(CAST(details->>'$.flow_progress.metrics.num_output_rows' AS BIGINT)) AS output_rows, count(*) AS completions
+FROM pipeline_events
+WHERE event_type = 'flow_progress' AND details->>'$.flow_progress.status' = 'COMPLETED'
+GROUP BY 1, 2, 3
+"""
+
+EXPECTATION_TOTALS_SQL = """
+WITH e AS (
+  SELECT unnest(from_json(details->'$.flow_progress.data_quality.expectations',
+    '[{"name":"VARCHAR","dataset":"VARCHAR","passed_records":"BIGINT","failed_records":"BIGINT"}]')) AS x
+  FROM pipeline_events WHERE event_type = 'flow_progress')
+SELECT x.dataset AS dataset, x.name AS name, sum(x.passed_records) AS passed, sum(x.failed_records) AS failed,
+       count(*) AS runs
+FROM e GROUP BY 1, 2
+"""

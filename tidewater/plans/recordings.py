@@ -19,7 +19,8 @@ def positive_heartrate() -> Column:
     return F.col("heartrate") > 0
 
 
-RULES = {"positive_heartrate": positive_heartrate()}
+def rules() -> dict:
+    return {"positive_heartrate": positive_heartrate()}
 
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +63,7 @@ def medallion(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_dir(spark, "heart_medallion")
     bronze = add_lineage(readings(spark, data_dir))
     bronze.write.parquet(f"{root}/bronze")
-    checked = quality.expect_drop(spark.read.parquet(f"{root}/bronze"), RULES)
+    checked = quality.expect_drop(spark.read.parquet(f"{root}/bronze"), rules())
     to_silver(checked.rows, patients(spark, data_dir)).write.parquet(f"{root}/silver")
     tables.write_text_file(spark, f"{root}/silver/_expectations.json",
                            '{"positive_heartrate": {"dropped_records": %d}}' % checked.failed()["positive_heartrate"])
@@ -80,7 +81,7 @@ def quarantined(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expect_drop(spark: SparkSession, data_dir: str) -> quality.Checked:
-    return quality.expect_drop(readings(spark, data_dir), RULES)
+    return quality.expect_drop(readings(spark, data_dir), rules())
 
 
 def expect_drop_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +90,7 @@ def expect_drop_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expect_warn(spark: SparkSession, data_dir: str) -> quality.Checked:
-    return quality.expect_warn(readings(spark, data_dir), RULES)
+    return quality.expect_warn(readings(spark, data_dir), rules())
 
 
 def expect_warn_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +100,7 @@ def expect_warn_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def update_or_fail(spark: SparkSession, rows: DataFrame, table: tables.VersionedTable) -> str:
     """Replace the readings table with ``rows`` unless a reading violates heartrate > 0."""
-    return quality.write_or_fail(rows, RULES, table)
+    return quality.write_or_fail(rows, rules(), table)
 
 
 def expect_fail(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +115,7 @@ def expect_fail(spark: SparkSession, data_dir: str) -> DataFrame:
         update_or_fail(spark, all_rows, table)
     except quality.ExpectationFailed:
         pass
-    update_or_fail(spark, quality.expect_drop(all_rows, RULES).rows, table)
+    update_or_fail(spark, quality.expect_drop(all_rows, rules()).rows, table)
     return table.read()
 
 
@@ -204,3 +205,62 @@ def zorder_cluster(spark: SparkSession, data_dir: str, num_files: int = 16) -> D
     table = tables.VersionedTable(spark, work_dir(spark, "readings_clustered"))
     table.commit(layout.zorder_layout(readings(spark, data_dir), ["device_id", "time"], num_files))
     return table.read()
+
+
+# Reference SQL (DuckDB) over the input tables registered as views by name.
+READINGS_SQL = "SELECT device_id, mrn, time, heartrate FROM recordings"
+
+QUARANTINED_SQL = READINGS_SQL + " WHERE NOT coalesce(heartrate > 0, false)"
+
+PASSING_SQL = READINGS_SQL + " WHERE heartrate > 0"
+
+FIX_NEGATIVE_SQL = ("SELECT device_id, mrn, time, CASE WHEN heartrate < 0 THEN -heartrate ELSE heartrate END "
+                    "AS heartrate FROM recordings")
+
+_SILVER_SQL = """
+WITH s AS (
+  SELECT r.device_id, r.mrn, make_timestamp(CAST(floor(r.time) AS BIGINT) * 1000000) AS time, r.heartrate, p.name
+  FROM recordings r JOIN patients p ON r.mrn = p.mrn WHERE r.heartrate > 0)
+"""
+
+GOLD_SQL = _SILVER_SQL + """
+SELECT mrn, name, CAST(time AS DATE) AS date, avg(heartrate) AS avg_heartrate FROM s GROUP BY mrn, name, CAST(time AS DATE)
+"""
+
+QUALITY_METRICS_SQL = """
+WITH r AS (SELECT r.*, p.mrn IS NOT NULL AS known FROM recordings r
+           LEFT JOIN (SELECT DISTINCT mrn FROM patients) p ON r.mrn = p.mrn)
+SELECT 'positive_heartrate' AS rule, count_if(heartrate > 0) AS passed,
+       count_if(NOT coalesce(heartrate > 0, false)) AS failed FROM r
+UNION ALL SELECT 'known_patient', count_if(known), count_if(NOT known) FROM r
+UNION ALL SELECT 'recent_time', count_if(time >= 1769904000), count_if(NOT coalesce(time >= 1769904000, false)) FROM r
+"""
+
+REPAIR_BACKFILL_SQL = _SILVER_SQL + """
+, rep AS (
+  SELECT r.device_id, r.mrn, make_timestamp(CAST(floor(r.time) AS BIGINT) * 1000000) AS time, abs(r.heartrate) AS heartrate,
+         p.name
+  FROM recordings r JOIN patients p ON r.mrn = p.mrn WHERE r.heartrate <= 0)
+SELECT * FROM s
+UNION ALL
+SELECT * FROM rep WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.mrn = rep.mrn AND s.time = rep.time)
+"""
+
+RECONCILE_COUNTS_SQL = f"""
+WITH c AS (SELECT (SELECT count(*) FROM recordings) AS bronze_rows, (SELECT count(*) FROM ({REPAIR_BACKFILL_SQL})) AS silver_rows)
+SELECT bronze_rows, silver_rows, bronze_rows - silver_rows AS difference, bronze_rows = silver_rows AS equal FROM c
+"""
+
+LAG_LEAD_SQL = """
+SELECT device_id, mrn, time, heartrate,
+       lag(heartrate) OVER w AS prev_heartrate, coalesce(lead(time) OVER w, time) AS next_time
+FROM recordings
+WINDOW w AS (PARTITION BY device_id ORDER BY time, heartrate NULLS FIRST, mrn NULLS FIRST)
+"""
+
+OVERWRITE_PARTITIONS_SQL = """
+WITH r AS (SELECT device_id, mrn, time, heartrate, CAST(to_timestamp(floor(time)) AS DATE) AS date FROM recordings),
+     b AS (SELECT * FROM r WHERE heartrate > 0 AND date BETWEEN DATE '2026-03-01' AND DATE '2026-03-07')
+SELECT * FROM r WHERE date NOT IN (SELECT DISTINCT date FROM b)
+UNION ALL SELECT * FROM b
+"""

@@ -11,7 +11,10 @@ from tidewater.plans import customers
 from tidewater.session import work_dir
 
 GOLD_CITY = "Los Angeles"
-RULES = {"valid_order_number": F.col("order_number").isNotNull()}
+
+
+def rules() -> dict:
+    return {"valid_order_number": F.col("order_number").isNotNull()}
 
 
 def sales_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +41,7 @@ def to_silver(orders: DataFrame, lookup: DataFrame) -> quality.Checked:
     """Enriched orders without NULL order numbers (dropped rows counted), with an order date."""
     enriched = enrich(orders, lookup).withColumn(
         "order_date", F.to_date(order_datetime(F.col("order_datetime"))))
-    return quality.expect_drop(enriched, RULES)
+    return quality.expect_drop(enriched, rules())
 
 
 def to_gold(silver: DataFrame, city: str) -> DataFrame:

@@ -163,3 +163,78 @@ def email_set_operations(spark: SparkSession, data_dir: str) -> DataFrame:
     ))
     return sides.select(F.explode(names).alias("set_name"), "email")
 
+
+
+# Reference SQL (DuckDB) over the input tables registered as views by name.
+_DISTINCT_ORDERS_SQL = """
+WITH o AS (SELECT * FROM purchases QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY order_id) = 1)
+"""
+
+# Catalogue item ids in catalogue order, for the reference pivot.
+CATALOGUE_ITEM_IDS = ["MAT-PLUSH-K", "MAT-PLUSH-Q", "MAT-FIRM-K", "MAT-FIRM-Q", "MAT-FIRM-T", "PIL-DOWN-S",
+                      "PIL-DOWN-K", "PIL-FOAM-S", "TOP-GEL-Q", "TOP-GEL-K", "SHT-LINEN-Q", "BLK-WOOL-K"]
+
+ITEMS_LOOKUP_SQL = _DISTINCT_ORDERS_SQL + """
+, i AS (SELECT order_id, email, unnest(items) AS it FROM o)
+SELECT order_id, email, it.item_id, it.quantity, it.item_revenue_in_usd, p.name, p.category, p.price
+FROM i JOIN products p ON it.item_id = p.item_id
+"""
+
+ITEM_QUANTITY_PIVOT_SQL = _DISTINCT_ORDERS_SQL + """
+, i AS (SELECT order_id, unnest(items) AS it FROM o)
+SELECT o.order_id, """ + ", ".join(
+    f"sum(i.it.quantity) FILTER (WHERE i.it.item_id = '{v}') AS {reshape.column_name_for(v)}"
+    for v in CATALOGUE_ITEM_IDS) + """
+FROM o LEFT JOIN i USING (order_id) GROUP BY o.order_id
+"""
+
+FLAGS_SQL = _DISTINCT_ORDERS_SQL + """
+SELECT order_id,
+  coalesce(list_bool_or(list_transform(items, lambda x: coalesce(ends_with(x.item_name, 'Mattress'), false))), false) AS mattress,
+  coalesce(list_bool_or(list_transform(items, lambda x: coalesce(ends_with(x.item_name, 'Pillow'), false))), false) AS pillow
+FROM o
+"""
+
+FLAG_TOTALS_SQL = f"""
+SELECT count(*) AS orders, count_if(mattress) AS mattress_orders, count_if(pillow) AS pillow_orders
+FROM ({FLAGS_SQL})
+"""
+
+KING_ITEMS_SQL = _DISTINCT_ORDERS_SQL + """
+SELECT order_id, king_items FROM (
+  SELECT order_id, list_filter(items, lambda x: coalesce(ends_with(x.item_id, 'K'), false)) AS king_items FROM o)
+WHERE len(king_items) > 0
+"""
+
+KING_ITEM_CENTS_SQL = f"""
+SELECT order_id, list_transform(king_items, lambda x: CAST(trunc(x.item_revenue_in_usd * 100) AS INTEGER)) AS item_revenues
+FROM ({KING_ITEMS_SQL})
+"""
+
+ITEMS_REVENUE_SQL = _DISTINCT_ORDERS_SQL + """
+SELECT order_id, coalesce(list_sum(list_transform(items, lambda x: x.item_revenue_in_usd)), 0.0) AS items_revenue,
+       purchase_revenue_in_usd AS stated_revenue,
+       abs(coalesce(list_sum(list_transform(items, lambda x: x.item_revenue_in_usd)), 0.0) - purchase_revenue_in_usd) < 0.005
+         AS matches
+FROM o
+"""
+
+USER_MATCH_SQL = _DISTINCT_ORDERS_SQL + """
+SELECT order_id, email, EXISTS (SELECT 1 FROM app_users u WHERE u.email = o.email) AS has_user FROM o
+"""
+
+EMAIL_FULL_OUTER_SQL = _DISTINCT_ORDERS_SQL + """
+, a AS (SELECT email, count(*) AS n FROM o WHERE email IS NOT NULL GROUP BY email),
+  b AS (SELECT email, count(*) AS n FROM app_users WHERE email IS NOT NULL GROUP BY email)
+SELECT coalesce(a.email, b.email) AS email, coalesce(a.n, 0) AS orders, coalesce(b.n, 0) AS user_rows
+FROM a FULL OUTER JOIN b ON a.email = b.email
+"""
+
+EMAIL_SET_OPERATIONS_SQL = """
+WITH a AS (SELECT DISTINCT email FROM purchases WHERE email IS NOT NULL),
+     b AS (SELECT DISTINCT email FROM app_users WHERE email IS NOT NULL)
+SELECT 'union' AS set_name, email FROM (SELECT email FROM a UNION SELECT email FROM b)
+UNION ALL SELECT 'intersect', email FROM (SELECT email FROM a INTERSECT SELECT email FROM b)
+UNION ALL SELECT 'except', email FROM (SELECT email FROM a EXCEPT SELECT email FROM b)
+"""
+

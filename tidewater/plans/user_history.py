@@ -143,3 +143,56 @@ def shallow_clone_branch(spark: SparkSession, data_dir: str, n: int = BRANCH_VER
     branch = UserBranch(spark, user_history(spark, data_dir), n, work_dir(spark, "users_branch"))
     branch.delete_where(F.col("email").isNull())
     return branch.state()
+
+
+# Reference SQL (DuckDB) over the input tables registered as views by name.
+def _state_sql(name: str, version_filter: str) -> str:
+    return f"""{name} AS (
+  SELECT user_id, email, updated, version FROM (
+    SELECT * FROM h WHERE {version_filter}
+    QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY version DESC) = 1) WHERE type <> 'delete')"""
+
+
+_HISTORY_SQL = "WITH h AS (SELECT DISTINCT * FROM user_updates)"
+
+AS_OF_VERSION_SQL = f"{_HISTORY_SQL}, {_state_sql('s', 'version <= 30')} SELECT * FROM s"
+
+AS_OF_TIMESTAMP_SQL = (f"{_HISTORY_SQL}, "
+                       + _state_sql("s", "version <= (SELECT max(version) FROM h "
+                                         "WHERE commit_time <= TIMESTAMPTZ '2026-02-20 12:00:00+00')")
+                       + " SELECT * FROM s")
+
+CHANGE_HISTORY_SQL = _HISTORY_SQL + """
+, p AS (SELECT version, commit_time, type, lag(type) OVER (PARTITION BY user_id ORDER BY version) AS pt FROM h)
+SELECT version, max(commit_time) AS commit_time,
+       count_if((pt IS NULL OR pt = 'delete') AND type <> 'delete') AS num_inserted,
+       count_if(pt IS NOT NULL AND pt <> 'delete' AND type <> 'delete') AS num_updated,
+       count_if(pt IS NOT NULL AND pt <> 'delete' AND type = 'delete') AS num_deleted
+FROM p GROUP BY version
+"""
+
+SNAPSHOT_DIFF_SQL = (f"{_HISTORY_SQL}, {_state_sql('a', 'version <= 20')}, {_state_sql('b', 'version <= 40')}"
+                     """
+SELECT 'added' AS change, * FROM (SELECT user_id, email, updated FROM b EXCEPT SELECT user_id, email, updated FROM a)
+UNION ALL
+SELECT 'removed' AS change, * FROM (SELECT user_id, email, updated FROM a EXCEPT SELECT user_id, email, updated FROM b)
+""")
+
+RESTORE_VERSION_SQL = (f"{_HISTORY_SQL}, {_state_sql('cur', 'true')}, {_state_sql('old', 'version <= 20')}"
+                       """
+, top AS (SELECT max(version) + 1 AS v FROM h)
+SELECT user_id, email, updated, 'update' AS type, (SELECT v FROM top) AS version
+FROM (SELECT user_id, email, updated FROM old EXCEPT SELECT user_id, email, updated FROM cur)
+UNION ALL
+SELECT user_id, NULL, NULL, 'delete', (SELECT v FROM top)
+FROM cur WHERE user_id NOT IN (SELECT user_id FROM old)
+""")
+
+RETENTION_PURGE_SQL = _HISTORY_SQL + """
+SELECT user_id, email, updated, type, version, commit_time FROM (
+  SELECT *, lead(commit_time) OVER (PARTITION BY user_id ORDER BY version) AS nt FROM h)
+WHERE NOT coalesce(nt <= TIMESTAMPTZ '2026-03-08 00:00:00+00', false)
+"""
+
+SHALLOW_CLONE_BRANCH_SQL = (f"{_HISTORY_SQL}, {_state_sql('s', 'version <= 30')} "
+                            "SELECT user_id, email, updated FROM s WHERE email IS NOT NULL")

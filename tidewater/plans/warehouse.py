@@ -109,3 +109,59 @@ def zip_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     supps = sequences.global_position(
         tables.load(spark, data_dir, "supplier").select("s_suppkey", "s_name"), ["s_suppkey"], "position")
     return parts.join(supps, "position").select("position", "p_name", "s_name")
+
+
+# Reference SQL (DuckDB) over the input tables registered as views by name.
+PRICE_BY_PRIORITY_SQL = """
+SELECT CAST(o_orderdate AS DATE) AS order_date, o_orderpriority, sum(o_totalprice) AS total_price, count(*) AS orders
+FROM orders GROUP BY 1, 2
+"""
+
+PART_QUANTITY_TOTALS_SQL = """
+SELECT l.l_partkey, p.p_name, l.total_quantity, l.lines FROM (
+  SELECT l_partkey, sum(l_quantity) AS total_quantity, count(*) AS lines FROM lineitem GROUP BY l_partkey) l
+LEFT JOIN part p ON l.l_partkey = p.p_partkey
+"""
+
+UNORDERED_PAIR_TOTALS_SQL = """
+SELECT least(c.c_nationkey, s.s_nationkey) AS nation_a, greatest(c.c_nationkey, s.s_nationkey) AS nation_b,
+       count(*) AS num_calls, sum(l.l_quantity) AS total_duration
+FROM lineitem l JOIN orders o ON l.l_orderkey = o.o_orderkey JOIN customer c ON o.o_custkey = c.c_custkey
+JOIN supplier s ON l.l_suppkey = s.s_suppkey
+GROUP BY 1, 2
+"""
+
+SEAT_SWAP_SQL = """
+WITH s AS (SELECT c_custkey AS id, c_name AS name, row_number() OVER (ORDER BY c_custkey) AS pos FROM customer)
+SELECT a.id, CASE WHEN b.pos IS NOT NULL THEN b.name ELSE a.name END AS name
+FROM s a LEFT JOIN s b ON b.pos = CASE WHEN a.id % 2 = 1 THEN a.pos + 3 ELSE a.pos - 3 END
+"""
+
+EVENT_TYPE_STREAKS_SQL = """
+WITH e AS (
+  SELECT user_id, ts, event_type, row_number() OVER w AS rn,
+         CASE WHEN row_number() OVER w > 1 AND (lag(event_type) OVER w IS NOT DISTINCT FROM event_type) THEN 0 ELSE 1 END
+           AS chg
+  FROM events
+  WINDOW w AS (PARTITION BY user_id ORDER BY ts NULLS FIRST, event_id NULLS FIRST, event_type NULLS FIRST,
+                                             value NULLS FIRST, props NULLS FIRST)),
+g AS (SELECT *, sum(chg) OVER (PARTITION BY user_id ORDER BY rn ROWS UNBOUNDED PRECEDING) AS run FROM e)
+SELECT user_id, first(event_type ORDER BY rn) AS event_type, first(ts ORDER BY rn) AS start_ts,
+       last(ts ORDER BY rn) AS end_ts, count(*) AS n_events
+FROM g GROUP BY user_id, run
+"""
+
+AWARD_COUNTS_SQL = """
+WITH w AS (
+  SELECT o_custkey, row_number() OVER (PARTITION BY CAST(o_orderdate AS DATE), o_orderpriority
+                                      ORDER BY o_totalprice DESC NULLS LAST, o_custkey ASC NULLS LAST) AS rn
+  FROM orders WHERE o_orderpriority IN ('1-URGENT', '2-HIGH', '3-MEDIUM', '4-NOT SPECIFIED'))
+SELECT c.c_custkey, c.c_name, count(*) AS wins FROM w JOIN customer c ON w.o_custkey = c.c_custkey
+WHERE rn = 1 GROUP BY 1, 2
+"""
+
+ZIP_BY_POSITION_SQL = """
+SELECT p.position, p.p_name, s.s_name FROM
+  (SELECT p_name, row_number() OVER (ORDER BY p_partkey) AS position FROM part) p
+JOIN (SELECT s_name, row_number() OVER (ORDER BY s_suppkey) AS position FROM supplier) s USING (position)
+"""
