@@ -40,9 +40,17 @@ def spark():
     yield session
 
 
-@pytest.fixture(scope="session")
-def data_dir() -> str:
-    return sf_dir("sf0.01")
+def _data_dirs() -> list[str]:
+    dirs = [sf_dir("sf0.01")]
+    odd = os.path.join(data_root(), "odd")
+    if os.path.isdir(odd):
+        dirs.append(odd)
+    return dirs
+
+
+@pytest.fixture(scope="session", params=_data_dirs(), ids=lambda d: os.path.basename(d))
+def data_dir(request) -> str:
+    return request.param
 
 
 @pytest.fixture(scope="session")

@@ -51,7 +51,9 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Column | str | Sequen
     before = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, _B, F.sum("__bt").over(before).alias("__offset"))
     joined = _attach(df, offsets, keys)
-    total = F.when(F.col("__offset").isNull(), F.col("__local")).otherwise(F.col("__offset") + F.col("__local"))
+    both_null = F.col("__offset").isNull() & F.col("__local").isNull()
+    total = F.when(both_null, F.lit(None)).otherwise(
+        F.coalesce(F.col("__offset"), F.lit(0)) + F.coalesce(F.col("__local"), F.lit(0)))
     return joined.withColumn(out, total).drop(_B, "__v", "__local", "__offset")
 
 
@@ -137,3 +139,41 @@ def global_position(df: DataFrame, order: Sequence[Column | str], out: str) -> D
     offsets = sizes.select("__pid", F.coalesce(F.sum("__n").over(upto), F.lit(0)).alias("__start"))
     positioned = tagged.join(F.broadcast(offsets), "__pid")
     return positioned.withColumn(out, F.col("__start") + F.col("__idx") + 1).drop("__pid", "__idx", "__start")
+
+
+def swap_by_offset(df: DataFrame, id_col: str, value_col: str, k: int) -> DataFrame:
+    """Odd ids take the value k positions later, even ids k positions earlier, in id order.
+
+    A row whose partner position does not exist keeps its own value. Positions
+    come from ``global_position``; the move is an equi-join on position.
+    """
+    placed = global_position(df.select(id_col, value_col), [id_col], "__pos")
+    want = F.when(F.col(id_col) % 2 == 1, F.col("__pos") + k).otherwise(F.col("__pos") - k)
+    wanted = placed.withColumn("__want", want)
+    other = placed.select(F.col("__pos").alias("__want"), F.col(value_col).alias("__other"),
+                          F.lit(True).alias("__found"))
+    moved = wanted.join(other, "__want", "left")
+    return moved.select(id_col, F.when(F.col("__found"), F.col("__other")).otherwise(F.col(value_col))
+                        .alias(value_col))
+
+
+def runs(df: DataFrame, keys: Sequence[str], order: Sequence[str], value_col: str, time_col: str,
+         bucket: Column) -> DataFrame:
+    """Collapse consecutive rows with equal ``value_col`` (NULL equals NULL) into runs per key.
+
+    ``order`` lists ascending, NULLs-first columns ordering each key's rows.
+    Returns keys, the value, the first and last ``time_col`` of the run and
+    its row count. Run boundaries are found with ``with_neighbors`` and run
+    numbers with ``running_sum``, both sliced by ``bucket``.
+    """
+    with_prev = with_neighbors(df, keys, order, bucket, prev={"__prev_value": value_col}, has_prev="__has_prev")
+    starts = with_prev.withColumn(
+        "__start", (~F.col("__has_prev") | ~F.col(value_col).eqNullSafe(F.col("__prev_value"))).cast("long"))
+    numbered = running_sum(starts, keys, [F.col(c).asc_nulls_first() for c in order], "__start", bucket, "__run")
+    position = F.struct(*[F.col(c) for c in order])
+    grouped = numbered.groupBy(*keys, "__run").agg(
+        F.max(value_col).alias(value_col),
+        F.min_by(time_col, position).alias("start"),
+        F.max_by(time_col, position).alias("end"),
+        F.count(F.lit(1)).alias("n"))
+    return grouped.drop("__run")

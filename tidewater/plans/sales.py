@@ -12,6 +12,9 @@ from tidewater.plans import clickstream
 # The product catalogue is a fixed lookup; this bounds what may be broadcast
 # or turned into pivot headings.
 MAX_CATALOGUE_ITEMS = 1000
+# The shop's catalogue item ids in their published order (pivot column order).
+CATALOGUE_ITEM_IDS = ["MAT-PLUSH-K", "MAT-PLUSH-Q", "MAT-FIRM-K", "MAT-FIRM-Q", "MAT-FIRM-T", "PIL-DOWN-S",
+                      "PIL-DOWN-K", "PIL-FOAM-S", "TOP-GEL-Q", "TOP-GEL-K", "SHT-LINEN-Q", "BLK-WOOL-K"]
 ORDER_COLUMNS = ["order_id", "transaction_timestamp", "total_item_quantity",
                  "purchase_revenue_in_usd", "unique_items"]
 
@@ -26,15 +29,17 @@ def catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalogue_item_ids(spark: SparkSession, data_dir: str) -> list[str]:
-    """Catalogue item ids in catalogue order; they name the pivot columns."""
-    rows = (tables.load(spark, data_dir, "products").select("item_id")
+    """Catalogue item ids, which name the pivot columns.
+
+    Known ids keep the catalogue's published order; any other id follows, sorted.
+    """
+    rows = (tables.load(spark, data_dir, "products").select("item_id").distinct()
             .limit(MAX_CATALOGUE_ITEMS + 1).collect())
     if len(rows) > MAX_CATALOGUE_ITEMS:
         raise ValueError("catalogue too large to pivot on")
-    ids = [r[0] for r in rows]
-    if len(set(ids)) != len(ids):
-        raise ValueError("catalogue item ids repeat")
-    return ids
+    ids = {r[0] for r in rows if r[0] is not None}
+    known = [i for i in CATALOGUE_ITEM_IDS if i in ids]
+    return known + sorted(ids - set(known))
 
 
 def items_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,9 +175,6 @@ _DISTINCT_ORDERS_SQL = """
 WITH o AS (SELECT * FROM purchases QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY order_id) = 1)
 """
 
-# Catalogue item ids in catalogue order, for the reference pivot.
-CATALOGUE_ITEM_IDS = ["MAT-PLUSH-K", "MAT-PLUSH-Q", "MAT-FIRM-K", "MAT-FIRM-Q", "MAT-FIRM-T", "PIL-DOWN-S",
-                      "PIL-DOWN-K", "PIL-FOAM-S", "TOP-GEL-Q", "TOP-GEL-K", "SHT-LINEN-Q", "BLK-WOOL-K"]
 
 ITEMS_LOOKUP_SQL = _DISTINCT_ORDERS_SQL + """
 , i AS (SELECT order_id, email, unnest(items) AS it FROM o)

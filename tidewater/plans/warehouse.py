@@ -53,11 +53,7 @@ def seat_swap(spark: SparkSession, data_dir: str, k: int = SEAT_OFFSET) -> DataF
     """
     seats = tables.load(spark, data_dir, "customer").select(F.col("c_custkey").alias("id"),
                                                             F.col("c_name").alias("name"))
-    placed = sequences.global_position(seats, ["id"], "pos")
-    wanted = placed.withColumn("want", F.when(F.col("id") % 2 == 1, F.col("pos") + k).otherwise(F.col("pos") - k))
-    other = placed.select(F.col("pos").alias("want"), F.col("name").alias("other_name"), F.lit(True).alias("found"))
-    moved = wanted.join(other, "want", "left")
-    return moved.select("id", F.when(F.col("found"), F.col("other_name")).otherwise(F.col("name")).alias("name"))
+    return sequences.swap_by_offset(seats, "id", "name", k)
 
 
 def event_type_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,19 +66,9 @@ def event_type_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     order = ["ts", "event_id", "event_type", "value", "props"]
     ev = tables.load(spark, data_dir, "events").select("user_id", *order)
     bucket = sequences.time_bucket(F.col("ts").cast("timestamp"), HOUR_SECONDS)
-    with_prev = sequences.with_neighbors(ev, ["user_id"], order, bucket, prev={"__prev_type": "event_type"},
-                                         has_prev="__has_prev")
-    starts = with_prev.withColumn(
-        "__start", (~F.col("__has_prev") | ~F.col("event_type").eqNullSafe(F.col("__prev_type"))).cast("long"))
-    numbered = sequences.running_sum(starts, ["user_id"], [F.col(c).asc_nulls_first() for c in order], "__start",
-                                     bucket, "__run")
-    position = F.struct(*[F.col(c) for c in order])
-    runs = numbered.groupBy("user_id", "__run").agg(
-        F.max("event_type").alias("event_type"),
-        F.min_by("ts", position).alias("start_ts"),
-        F.max_by("ts", position).alias("end_ts"),
-        F.count(F.lit(1)).alias("n_events"))
-    return runs.select("user_id", "event_type", "start_ts", "end_ts", "n_events").orderBy(F.desc("start_ts"))
+    out = sequences.runs(ev, ["user_id"], order, "event_type", "ts", bucket)
+    return out.select("user_id", "event_type", F.col("start").alias("start_ts"), F.col("end").alias("end_ts"),
+                      F.col("n").alias("n_events")).orderBy(F.desc("start_ts"))
 
 
 def award_counts(spark: SparkSession, data_dir: str) -> DataFrame:
