@@ -19,22 +19,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-_B = "__bucket"
+_SLICE = "__slice"
+_ENTITY = "__entity"
 
 
-def _attach(df: DataFrame, per_bucket: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join a per-(key, bucket) table back onto the rows, NULL keys matching NULL keys."""
-    renamed = per_bucket.select(*[F.col(k).alias(f"__k_{k}") for k in keys], F.col(_B).alias("__kb"),
-                                *[c for c in per_bucket.columns if c not in (*keys, _B)])
-    cond = df[_B].eqNullSafe(renamed["__kb"])
-    for k in keys:
-        cond = cond & df[k].eqNullSafe(renamed[f"__k_{k}"])
-    out = df.join(renamed, cond, "left")
-    return out.drop("__kb", *[f"__k_{k}" for k in keys])
+def _with_slice(df: DataFrame, keys: Sequence[str], bucket: Column) -> DataFrame:
+    """Add the slice key: one struct of the entity keys and the bucket.
+
+    A struct compares NULL fields as equal, so NULL keys form their own entity
+    while joins stay plain equi-joins on one column. Operators chained on the
+    same slice key keep the rows' hash partitioning instead of reshuffling.
+    """
+    if _SLICE in df.columns:
+        return df
+    return df.withColumn(_SLICE, F.struct(*[F.col(k) for k in keys], bucket.alias("__b")))
+
+
+def _entity_of(keys: Sequence[str]) -> Column:
+    return F.struct(*[F.col(_SLICE)[k] for k in keys])
+
+
+def _per_slice(df: DataFrame, keys: Sequence[str], *aggs: Column) -> DataFrame:
+    """Aggregate per slice; returns the slice key, the entity key, the bucket and the aggregates."""
+    return df.groupBy(_SLICE).agg(*aggs).withColumn(_ENTITY, _entity_of(keys)) \
+        .withColumn("__b", F.col(_SLICE)["__b"])
 
 
 def running_sum(df: DataFrame, keys: Sequence[str], order: Column | str | Sequence[Column | str],
-                value: Column | str, bucket: Column, out: str) -> DataFrame:
+                value: Column | str, bucket: Column, out: str, keep_slice: bool = False) -> DataFrame:
     """Running sum of ``value`` per key along ``order``; rows tied in ``order`` share one value.
 
     Equals ``sum(value) OVER (PARTITION BY keys ORDER BY order RANGE BETWEEN
@@ -42,38 +54,39 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Column | str | Sequen
     the bucket is a function of the ordering.
     """
     value = F.col(value) if isinstance(value, str) else value
-    df = df.withColumn(_B, bucket).withColumn("__v", value)
+    df = _with_slice(df, keys, bucket).withColumn("__v", value)
     order = list(order) if isinstance(order, (list, tuple)) else [order]
-    local = (Window.partitionBy(*keys, _B).orderBy(*order)
+    local = (Window.partitionBy(_SLICE).orderBy(*order)
              .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     df = df.withColumn("__local", F.sum("__v").over(local))
-    totals = df.groupBy(*keys, _B).agg(F.sum("__v").alias("__bt"))
-    before = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, _B, F.sum("__bt").over(before).alias("__offset"))
-    joined = _attach(df, offsets, keys)
+    totals = _per_slice(df, keys, F.sum("__v").alias("__bt"))
+    before = Window.partitionBy(_ENTITY).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(_SLICE, F.sum("__bt").over(before).alias("__offset"))
+    joined = df.join(offsets, _SLICE, "left")
     both_null = F.col("__offset").isNull() & F.col("__local").isNull()
     total = F.when(both_null, F.lit(None)).otherwise(
         F.coalesce(F.col("__offset"), F.lit(0)) + F.coalesce(F.col("__local"), F.lit(0)))
-    return joined.withColumn(out, total).drop(_B, "__v", "__local", "__offset")
+    out_df = joined.withColumn(out, total).drop("__v", "__local", "__offset")
+    return out_df if keep_slice else out_df.drop(_SLICE)
 
 
 def row_number(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], bucket: Column,
-               out: str) -> DataFrame:
+               out: str, keep_slice: bool = False) -> DataFrame:
     """1-based position per key along ``order`` (which should be total), as ``row_number()`` would give."""
-    df = df.withColumn(_B, bucket)
-    local = Window.partitionBy(*keys, _B).orderBy(*order)
+    df = _with_slice(df, keys, bucket)
+    local = Window.partitionBy(_SLICE).orderBy(*order)
     df = df.withColumn("__local", F.row_number().over(local))
-    sizes = df.groupBy(*keys, _B).agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*keys, _B, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
-    joined = _attach(df, offsets, keys)
-    return joined.withColumn(out, (F.col("__offset") + F.col("__local")).cast("int")).drop(
-        _B, "__local", "__offset")
+    sizes = _per_slice(df, keys, F.count(F.lit(1)).alias("__n"))
+    before = Window.partitionBy(_ENTITY).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(_SLICE, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
+    joined = df.join(offsets, _SLICE, "left")
+    out_df = joined.withColumn(out, (F.col("__offset") + F.col("__local")).cast("int")).drop("__local", "__offset")
+    return out_df if keep_slice else out_df.drop(_SLICE)
 
 
 def with_neighbors(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column,
                    prev: dict[str, str] | None = None, nxt: dict[str, str] | None = None,
-                   has_prev: str | None = None) -> DataFrame:
+                   has_prev: str | None = None, keep_slice: bool = False) -> DataFrame:
     """Add columns from the previous and next row of the same key.
 
     ``order`` lists ascending, NULLs-first columns that order each key's rows
@@ -83,23 +96,23 @@ def with_neighbors(df: DataFrame, keys: Sequence[str], order: Sequence[str], buc
     """
     prev = prev or {}
     nxt = nxt or {}
-    df = df.withColumn(_B, bucket)
+    df = _with_slice(df, keys, bucket)
     cols = sorted(set(prev.values()) | set(nxt.values()))
     ordering = F.struct(*[F.col(c) for c in order])
     payload = F.struct(*[F.col(c) for c in cols])
-    local = Window.partitionBy(*keys, _B).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    local = Window.partitionBy(_SLICE).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     df = df.withColumn("__first", F.lag(F.lit(1)).over(local).isNull()) \
            .withColumn("__last", F.lead(F.lit(1)).over(local).isNull())
     for name, src in prev.items():
         df = df.withColumn(f"__lp_{name}", F.lag(src).over(local))
     for name, src in nxt.items():
         df = df.withColumn(f"__ln_{name}", F.lead(src).over(local))
-    edges = df.groupBy(*keys, _B).agg(F.min_by(payload, ordering).alias("__head"),
-                                      F.max_by(payload, ordering).alias("__tail"))
-    across = Window.partitionBy(*keys).orderBy(_B)
-    edges = edges.select(*keys, _B, F.lag("__tail").over(across).alias("__pt"),
+    edges = _per_slice(df, keys, F.min_by(payload, ordering).alias("__head"),
+                       F.max_by(payload, ordering).alias("__tail"))
+    across = Window.partitionBy(_ENTITY).orderBy("__b")
+    edges = edges.select(_SLICE, F.lag("__tail").over(across).alias("__pt"),
                          F.lead("__head").over(across).alias("__nh"))
-    joined = _attach(df, edges, keys)
+    joined = df.join(edges, _SLICE, "left")
     for name, src in prev.items():
         joined = joined.withColumn(name, F.when(F.col("__first"), F.col("__pt")[src])
                                    .otherwise(F.col(f"__lp_{name}")))
@@ -108,8 +121,9 @@ def with_neighbors(df: DataFrame, keys: Sequence[str], order: Sequence[str], buc
                                    .otherwise(F.col(f"__ln_{name}")))
     if has_prev:
         joined = joined.withColumn(has_prev, ~F.col("__first") | F.col("__pt").isNotNull())
-    drop = [_B, "__first", "__last", "__pt", "__nh"] + [f"__lp_{n}" for n in prev] + [f"__ln_{n}" for n in nxt]
-    return joined.drop(*drop)
+    drop = ["__first", "__last", "__pt", "__nh"] + [f"__lp_{n}" for n in prev] + [f"__ln_{n}" for n in nxt]
+    out_df = joined.drop(*drop)
+    return out_df if keep_slice else out_df.drop(_SLICE)
 
 
 def time_bucket(ts: Column, seconds: int) -> Column:
@@ -166,7 +180,8 @@ def runs(df: DataFrame, keys: Sequence[str], order: Sequence[str], value_col: st
     its row count. Run boundaries are found with ``with_neighbors`` and run
     numbers with ``running_sum``, both sliced by ``bucket``.
     """
-    with_prev = with_neighbors(df, keys, order, bucket, prev={"__prev_value": value_col}, has_prev="__has_prev")
+    with_prev = with_neighbors(df, keys, order, bucket, prev={"__prev_value": value_col}, has_prev="__has_prev",
+                               keep_slice=True)
     starts = with_prev.withColumn(
         "__start", (~F.col("__has_prev") | ~F.col(value_col).eqNullSafe(F.col("__prev_value"))).cast("long"))
     numbered = running_sum(starts, keys, [F.col(c).asc_nulls_first() for c in order], "__start", bucket, "__run")
