@@ -184,3 +184,10 @@ def test_clickpaths_rows_follow_their_parts(spark, small):
                                  "purchase_revenue_in_usd", "unique_items"]
     assert len(paths.columns) == 6 + 12 + 23
     assert paths.groupBy("user_id", "order_id").count().filter("count > 1").count() == 0
+
+
+def test_jdbc_round_trip_preserves_rows(spark, small):
+    back = users.jdbc_roundtrip(spark, small, partitions=3)
+    written = users.clean(spark, small).select("user_id", "email", "updated")
+    assert_same_bag(spark_rows(back.drop("row_no")), spark_rows(written))
+    assert [r[0] for r in back.select("row_no").orderBy("row_no").collect()] == list(range(1, written.count() + 1))

@@ -28,6 +28,7 @@ CASES = {
     "user_restore_version": (user_history.restore_version, user_history.RESTORE_VERSION_SQL),
     "user_history_retention_purge": (user_history.retention_purge, user_history.RETENTION_PURGE_SQL),
     "users_shallow_clone_branch": (user_history.shallow_clone_branch, user_history.SHALLOW_CLONE_BRANCH_SQL),
+    "clickpaths": (sales.clickpaths, sales.CLICKPATHS_SQL),
     "sales_items_lookup": (sales.items_lookup, sales.ITEMS_LOOKUP_SQL),
     "sales_item_pivot": (sales.item_quantity_pivot, sales.ITEM_QUANTITY_PIVOT_SQL),
     "sales_flags": (sales.flags, sales.FLAGS_SQL),

@@ -65,6 +65,9 @@ def lifecycle_views(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue rows with the persistent ``shout`` and ``size_label`` SQL functions applied."""
     sql_functions.register_product_functions(spark)
+    for name in ("shout", "size_label"):
+        if not sql_functions.describe(spark, name).filter(F.col("function_desc").contains("Usage")).count():
+            raise RuntimeError(f"SQL function {name} is not registered")
     return spark.sql("SELECT item_id, shout(name) AS shouted, size_label(item_id) AS size FROM {p}",
                      p=tables.load(spark, data_dir, "products"))
 

@@ -240,3 +240,20 @@ UNION ALL SELECT 'intersect', email FROM (SELECT email FROM a INTERSECT SELECT e
 UNION ALL SELECT 'except', email FROM (SELECT email FROM a EXCEPT SELECT email FROM b)
 """
 
+
+CLICKPATHS_SQL = clickstream._DISTINCT_VALID_EVENTS_SQL + """
+, counts AS (SELECT user_id, """ + ", ".join(
+    f"NULLIF(count_if(event_name = '{n}'), 0) AS {n}" for n in clickstream.env.EVENT_NAMES) + """
+  FROM ev WHERE user_id IS NOT NULL GROUP BY user_id),
+o AS (SELECT * FROM purchases QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY order_id) = 1),
+i AS (SELECT order_id, unnest(items) AS it FROM o),
+piv AS (SELECT o.order_id, """ + ", ".join(
+    f"sum(i.it.quantity) FILTER (WHERE i.it.item_id = '{v}') AS {reshape.column_name_for(v)}"
+    for v in CATALOGUE_ITEM_IDS) + """
+  FROM o LEFT JOIN i USING (order_id) GROUP BY o.order_id),
+u AS (SELECT DISTINCT email, user_id FROM app_users WHERE email IS NOT NULL AND user_id IS NOT NULL)
+SELECT u.user_id, o.order_id, o.transaction_timestamp, o.total_item_quantity, o.purchase_revenue_in_usd,
+       o.unique_items, """ + ", ".join(f"piv.{reshape.column_name_for(v)}" for v in CATALOGUE_ITEM_IDS) + ", " + \
+    ", ".join(f"counts.{n}" for n in clickstream.env.EVENT_NAMES) + """
+FROM o JOIN u ON o.email = u.email JOIN piv ON piv.order_id = o.order_id JOIN counts ON counts.user_id = u.user_id
+"""
