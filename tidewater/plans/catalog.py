@@ -36,6 +36,9 @@ def lifecycle_views(spark: SparkSession, data_dir: str) -> DataFrame:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{root}/{db}.db'")
     orders = sales.orders(spark, data_dir).select("order_id", "email", "transaction_timestamp",
                                                   "purchase_revenue_in_usd")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {db}.order_emails (order_id BIGINT, email STRING) USING parquet")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {db}.order_emails (order_id BIGINT, email STRING) USING parquet")
+    spark.sql(f"INSERT OVERWRITE {db}.order_emails SELECT order_id, email FROM {{o}}", o=orders)
     orders.write.saveAsTable(f"{db}.orders_managed")
     orders.write.option("path", f"{root}/external_orders").saveAsTable(f"{db}.orders_external")
     big = orders.filter(F.col("purchase_revenue_in_usd") >= 1000)
@@ -47,6 +50,7 @@ def lifecycle_views(spark: SparkSession, data_dir: str) -> DataFrame:
     spark.sql(f"CREATE OR REPLACE GLOBAL TEMP VIEW orders_with_email_{db} AS "
               f"SELECT * FROM {db}.orders_external WHERE email IS NOT NULL")
     objects = [
+        (f"{db}.order_emails", "managed table"),
         (f"{db}.orders_managed", "managed table"),
         (f"{db}.orders_external", "external table"),
         (f"{db}.big_orders", "view"),
@@ -62,6 +66,21 @@ def lifecycle_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def describe_database(spark: SparkSession, db: str) -> DataFrame:
+    """Tables of a database with their columns and types, from SHOW TABLES and DESCRIBE."""
+    rows = []
+    for t in spark.sql(f"SHOW TABLES IN {db}").collect():
+        for c in spark.sql(f"DESCRIBE TABLE {db}.{t['tableName']}").collect():
+            if c["col_name"] and not c["col_name"].startswith("#"):
+                rows.append((t["tableName"], c["col_name"], c["data_type"]))
+    return spark.createDataFrame(rows, "table_name string, col_name string, data_type string")
+
+
+def drop_database(spark: SparkSession, db: str) -> None:
+    """Drop a database with everything in it; managed data goes, external data stays."""
+    spark.sql(f"DROP DATABASE IF EXISTS {db} CASCADE")
+
+
 def product_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue rows with the persistent ``shout`` and ``size_label`` SQL functions applied."""
     sql_functions.register_product_functions(spark)

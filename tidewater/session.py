@@ -54,7 +54,6 @@ def checkpoint_root(spark: SparkSession) -> str:
             raise RuntimeError(
                 f"set {_CHECKPOINT_KEY} to a shared folder; jobs write tables and checkpoints there")
         root = tempfile.mkdtemp(prefix="tidewater-")
-        spark.conf.set(_CHECKPOINT_KEY, root)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")

@@ -49,3 +49,43 @@ def read_text(spark: SparkSession, root: str) -> DataFrame:
 def read_csv_raw(spark: SparkSession, root: str) -> DataFrame:
     """CSV with no options: header lines come back as data, every column a string."""
     return spark.read.csv(root)
+
+
+def read_json(spark: SparkSession, path: str, schema=None, multiline: bool = False) -> DataFrame:
+    """JSON lines (or whole-file documents with ``multiline``), inferring the schema unless one is given.
+
+    Inference costs an extra pass over the input; declare a schema for large inputs. Binary columns in a
+    declared schema are read from base64 text.
+    """
+    reader = spark.read.option("multiLine", multiline)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.json(path)
+
+
+def read_csv(spark: SparkSession, path: str, schema=None, sep: str = ",", header: bool = True,
+             mode: str = "PERMISSIVE", infer: bool = False) -> DataFrame:
+    """CSV files with a header, a delimiter and a schema bound by position (or inferred types).
+
+    ``mode="FAILFAST"`` aborts the read at the first malformed record.
+    """
+    reader = spark.read.option("header", header).option("sep", sep).option("mode", mode)
+    if schema is not None:
+        reader = reader.schema(schema)
+    elif infer:
+        reader = reader.option("inferSchema", True)
+    return reader.csv(path)
+
+
+def read_binary(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
+    """One row per file: path, modification time, length and content."""
+    reader = spark.read.format("binaryFile")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    return reader.load(path)
+
+
+def write_csv(df: DataFrame, path: str, sep: str = ",", header: bool = True, mode: str = "append") -> None:
+    """CSV files keeping leading and trailing spaces, appended by default."""
+    (df.write.mode(mode).option("sep", sep).option("header", header)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))

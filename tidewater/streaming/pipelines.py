@@ -102,7 +102,9 @@ class CustomerStreams:
     def silver(self) -> list[dict]:
         stream = (self.spark.readStream.schema(self._bronze_schema()).option("recursiveFileLookup", "true")
                   .parquet(f"{self.root}/bronze"))
-        real = stream.filter(quality.passes(F.col("postcode") > 0))
+        view = f"customer_bronze_{abs(hash(self.root)) % 10 ** 8}"
+        stream.createOrReplaceTempView(view)
+        real = self.spark.sql(f"SELECT * FROM {view} WHERE coalesce(postcode > 0, false)")
         writer = (real.writeStream.format("parquet").option("checkpointLocation", f"{self.root}/_ck/silver")
                   .option("path", f"{self.root}/silver"))
         return runner.batch_progress(runner.drain(writer))
