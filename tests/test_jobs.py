@@ -191,3 +191,20 @@ def test_jdbc_round_trip_preserves_rows(spark, small):
     written = users.clean(spark, small).select("user_id", "email", "updated")
     assert_same_bag(spark_rows(back.drop("row_no")), spark_rows(written))
     assert [r[0] for r in back.select("row_no").orderBy("row_no").collect()] == list(range(1, written.count() + 1))
+
+
+def test_customer_version_history_matches_python(spark, big):
+    rows = _python_typed_rows(spark, big)
+    by_customer: dict[int, list] = {}
+    for r in rows:
+        if r[2] is not None:
+            by_customer.setdefault(r[2], []).append(r)
+    expected = []
+    for cid, versions in by_customer.items():
+        versions.sort(key=lambda r: (r[17] is not None, r[17] or 0, r[0], r[1]))
+        for i, r in enumerate(versions):
+            nxt = versions[i + 1][17] if i + 1 < len(versions) else None
+            expected.append((cid, r[17], nxt, i + 1, i + 1 == len(versions)))
+    got = customers.version_history(spark, big).select("customer_id", "valid_from", "valid_until", "version",
+                                                          "is_current")
+    assert_same_bag(spark_rows(got), expected)

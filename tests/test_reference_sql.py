@@ -74,6 +74,7 @@ CASES = {
     "product_label_functions": (catalog.product_labels, catalog.PRODUCT_LABELS_SQL),
     "customer_csv_exclude_range": (customers.exclude_range, customers.EXCLUDE_RANGE_SQL),
     "customer_csv_skip_rows": (customers.skip_rows, customers.SKIP_ROWS_SQL),
+    "purchases_daily_revenue": (sales.daily_category_revenue, sales.DAILY_CATEGORY_REVENUE_SQL),
 }
 
 

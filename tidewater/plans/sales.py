@@ -80,6 +80,18 @@ def clickpaths(spark: SparkSession, data_dir: str) -> DataFrame:
                       *[c for c in counts.columns if c != "user_id"])
 
 
+def daily_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item revenue, units and orders per UTC day and catalogue category (unknown items under NULL)."""
+    items = orders(spark, data_dir).select(
+        "order_id", F.to_date(F.timestamp_micros("transaction_timestamp")).alias("order_date"),
+        F.explode("items").alias("i"))
+    cats = catalogue(spark, data_dir).select("item_id", "category")
+    joined = items.join(cats, items["i.item_id"] == cats["item_id"], "left")
+    return joined.groupBy("order_date", "category").agg(
+        F.sum("i.item_revenue_in_usd").alias("revenue"), F.sum("i.quantity").alias("units"),
+        F.count_distinct("order_id").alias("orders"))
+
+
 def _any_item(suffix_col: str, suffix: str):
     return F.exists("items", lambda x: F.coalesce(x[suffix_col].endswith(suffix), F.lit(False)))
 
@@ -257,3 +269,10 @@ SELECT u.user_id, o.order_id, o.transaction_timestamp, o.total_item_quantity, o.
     ", ".join(f"counts.{n}" for n in clickstream.env.EVENT_NAMES) + """
 FROM o JOIN u ON o.email = u.email JOIN piv ON piv.order_id = o.order_id JOIN counts ON counts.user_id = u.user_id
 """
+
+DAILY_CATEGORY_REVENUE_SQL = _DISTINCT_ORDERS_SQL + """
+, i AS (SELECT order_id, CAST(make_timestamp(transaction_timestamp) AS DATE) AS order_date, unnest(items) AS it FROM o)
+SELECT order_date, p.category, sum(it.item_revenue_in_usd) AS revenue, sum(it.quantity) AS units,
+       count(DISTINCT order_id) AS orders
+FROM i LEFT JOIN products p ON i.it.item_id = p.item_id GROUP BY 1, 2
+"""
