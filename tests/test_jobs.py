@@ -26,8 +26,10 @@ def big():
     return sf_dir("sf0.1")
 
 
-def test_deep_clone_sync_equals_change_feed_apply(spark, small):
-    assert_same_bag(spark_rows(user_history.deep_clone_sync(spark, small)), spark_rows(users.cdc_apply(spark, small)))
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_deep_clone_sync_equals_change_feed_apply(spark, which):
+    folder = sf_dir(which) if which != "odd" else os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    assert_same_bag(spark_rows(user_history.deep_clone_sync(spark, folder)), spark_rows(users.cdc_apply(spark, folder)))
 
 
 def test_domain_parameter_is_validated(spark, small):

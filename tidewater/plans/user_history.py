@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tidewater import tables
 from tidewater.operators import history as h
-from tidewater.operators import mutation
 from tidewater.plans import users
 from tidewater.session import work_dir
 
@@ -71,31 +70,33 @@ def retention_purge(spark: SparkSession, data_dir: str, now: str = PURGE_NOW,
     return table.purge(now, retain_hours, override=override, dry_run=dry_run).select(*HISTORY_COLUMNS)
 
 
+def sync_clone(clone: tables.VersionedTable, source: DataFrame) -> dict[str, int]:
+    """Bring a clone up to date with its source by rewriting only the rows that differ.
+
+    Rows are compared whole, as bags (NULL equals NULL, repeats counted), so
+    sources with repeated keys sync exactly. Returns the rows removed and added.
+    """
+    current = clone.read().select(*source.columns)
+    removed = current.exceptAll(source)
+    added = source.exceptAll(current)
+    table_path = clone.commit(current.exceptAll(removed).unionByName(added))
+    counts = {"removed": removed.count(), "added": added.count()}
+    tables.write_text_file(clone.spark, f"{table_path}/_sync.json",
+                           '{"removed": %d, "added": %d}' % (counts["removed"], counts["added"]))
+    return counts
+
+
 def deep_clone_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clone the cleaned users, change the source with the change feed, then rerun the clone to sync it.
 
-    The rerun writes only the rows that differ (a diff of source and clone
-    merged into the clone) as a new clone version.
+    The clone is an independent copy: later source edits do not reach it until
+    the rerun, which rewrites only the differing rows.
     """
     source = users.clean(spark, data_dir).select("user_id", "email", "updated")
     clone = tables.VersionedTable(spark, work_dir(spark, "users_clone"))
     clone.commit(source)
     changed_source, _ = users.cdc_apply_result(spark, data_dir)
-    current = clone.read()
-    changes = h.diff_states(current, changed_source, "user_id", SPEC.values)
-    upserts = changes.filter(F.col("change") == "added").drop("change")
-    removed_keys = (changes.filter(F.col("change") == "removed").select("user_id")
-                    .join(upserts.select("user_id"), "user_id", "left_anti")
-                    .withColumn("__delete", F.lit(True)))
-    source_rows = upserts.withColumn("__delete", F.lit(False)).unionByName(
-        removed_keys.select("user_id", F.lit(None).cast("string").alias("email"),
-                            F.lit(None).cast("timestamp").alias("updated"), "__delete"))
-    synced = mutation.merge(current, source_rows, ["user_id"], [
-        mutation.WhenMatchedDelete(condition="s.__delete"),
-        mutation.WhenMatchedUpdate(),
-        mutation.WhenNotMatchedInsert(condition="NOT s.__delete"),
-    ])
-    clone.commit(synced.table)
+    sync_clone(clone, changed_source)
     return clone.read()
 
 
