@@ -26,11 +26,8 @@ def ingest_bronze(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """
     out_dir = out_dir or work_dir(spark, "clickstream_bronze")
     raw = tables.load(spark, data_dir, "envelopes").select(*env.ENVELOPE_SCHEMA.fieldNames())
-    decoded = env.decode(env.distinct_messages(raw))
-    env.parse_events(decoded).write.mode("errorifexists").parquet(f"{out_dir}/bronze")
-    (decoded.filter(~F.col("is_valid"))
-     .select("topic", "partition", "offset", "arrival_time", "value")
-     .write.mode("errorifexists").parquet(f"{out_dir}/quarantine"))
+    env.bronze_events(raw).write.mode("errorifexists").parquet(f"{out_dir}/bronze")
+    env.quarantine(raw).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
     return spark.read.parquet(f"{out_dir}/bronze")
 
 
@@ -41,15 +38,16 @@ def flatten_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchases_by_json_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchase messages picked from the raw JSON text by path, without a full parse."""
-    decoded = env.decode(env.distinct_messages(tables.load(spark, data_dir, "envelopes")))
+    decoded = env.decode(tables.load(spark, data_dir, "envelopes"))
     picked = F.json_tuple("value_text", "event_name", "user_id", "geo", "ecommerce")
     fields = decoded.filter("is_valid").select(
         "topic", "partition", "offset", picked.alias("event_name", "user_id", "geo", "ecommerce"))
-    return fields.filter(F.col("event_name") == "purchase").select(
+    purchases = fields.filter(F.col("event_name") == "purchase").select(
         "topic", "partition", "offset", "user_id",
         F.get_json_object("geo", "$.state").alias("state"),
         F.get_json_object("ecommerce", "$.purchase_revenue_in_usd").try_cast("double").alias("revenue"),
     )
+    return env.distinct_messages(purchases)
 
 
 def parse_with_sample_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +57,7 @@ def parse_with_sample_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     to the first valid message), so the inferred schema covers nested items.
     Inferred struct fields come out sorted by name.
     """
-    decoded = env.decode(env.distinct_messages(tables.load(spark, data_dir, "envelopes"))).filter("is_valid")
+    decoded = env.decode(tables.load(spark, data_dir, "envelopes")).filter("is_valid")
     rich = F.col("value_text").contains('"items":[{')
     sample_row = (decoded.select("value_text", "topic", "partition", "offset")
                   .orderBy(F.when(rich, 0).otherwise(1), "topic", "partition", "offset")
@@ -67,9 +65,10 @@ def parse_with_sample_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     if not sample_row:
         return decoded.select("topic", "partition", "offset")
     schema = F.schema_of_json(F.lit(sample_row[0][0]))
-    return decoded.select("topic", "partition", "offset",
-                          F.from_json("value_text", schema).alias("event")).select(
+    parsed = decoded.select("topic", "partition", "offset",
+                            F.from_json("value_text", schema).alias("event")).select(
         "topic", "partition", "offset", "event.*")
+    return env.distinct_messages(parsed)
 
 
 def event_counts_by_user(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -121,12 +121,16 @@ def distinct_messages(envelopes: DataFrame) -> DataFrame:
 
 
 def bronze_events(envelopes: DataFrame) -> DataFrame:
-    """Distinct valid messages parsed into the bronze event columns."""
-    return parse_events(decode(distinct_messages(envelopes)))
+    """Distinct valid messages parsed into the bronze event columns.
+
+    Copies of a message are identical, so parsing before deduplicating gives
+    the same rows; deduplicating last lets column pruning keep the raw JSON
+    payload out of the shuffle when a job reads only a few fields.
+    """
+    return distinct_messages(parse_events(decode(envelopes)))
 
 
 def quarantine(envelopes: DataFrame) -> DataFrame:
     """Distinct messages whose value is NULL or not one valid JSON object, with coordinates and raw value."""
-    return (decode(distinct_messages(envelopes))
-            .filter(~F.col("is_valid"))
-            .select("topic", "partition", "offset", "arrival_time", "value"))
+    return distinct_messages(decode(envelopes).filter(~F.col("is_valid"))
+                             .select("topic", "partition", "offset", "arrival_time", "value"))
