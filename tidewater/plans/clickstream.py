@@ -13,9 +13,9 @@ from tidewater.sources import envelopes as env
 TOP_K = 10
 
 
-def bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct valid events of the envelopes table (not persisted)."""
-    return env.bronze_events(tables.load(spark, data_dir, "envelopes"))
+def bronze(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Distinct valid events of the envelopes table (not persisted), optionally only some columns."""
+    return env.events(tables.load(spark, data_dir, "envelopes"), columns)
 
 
 def ingest_bronze(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -73,7 +73,7 @@ def parse_with_sample_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_counts_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, the number of events of each of the 23 event names (NULL when none)."""
-    events = bronze(spark, data_dir).filter(F.col("user_id").isNotNull())
+    events = bronze(spark, data_dir, ["user_id", "event_name"]).filter(F.col("user_id").isNotNull())
     return reshape.pivot_count(events, ["user_id"], "event_name", env.EVENT_NAMES)
 
 
@@ -83,7 +83,7 @@ def top_revenue_events(spark: SparkSession, data_dir: str, k: int = TOP_K) -> Da
     ``orderBy().limit(k)`` plans as a per-partition top-k followed by a merge of
     k rows per partition; only the final k rows are ranked.
     """
-    top = (bronze(spark, data_dir)
+    top = (bronze(spark, data_dir, ["user_id", "purchase_revenue_in_usd"])
            .filter(F.col("purchase_revenue_in_usd").isNotNull())
            .select("topic", "partition", "offset", "user_id", "purchase_revenue_in_usd")
            .orderBy(F.desc("purchase_revenue_in_usd"), "topic", "partition", "offset")
@@ -101,7 +101,7 @@ def user_event_cart_history(spark: SparkSession, data_dir: str) -> DataFrame:
     aggregate builds both sets; ``collect_set`` combines map-side, so a busy
     user's rows are reduced before the shuffle.
     """
-    events = bronze(spark, data_dir).filter(F.col("user_id").isNotNull())
+    events = bronze(spark, data_dir, ["user_id", "event_name", "items"]).filter(F.col("user_id").isNotNull())
     names = events.select("user_id", F.lit("event").alias("kind"), F.col("event_name").alias("value"))
     items = events.select("user_id", F.lit("item").alias("kind"),
                           F.explode("items.item_id").alias("value"))
@@ -119,7 +119,7 @@ def daily_active_users_approx(spark: SparkSession, data_dir: str, lg_config_k: i
     exact list mode for small days), so partial sketches combine map-side and
     could be stored per day and re-merged for longer ranges.
     """
-    events = bronze(spark, data_dir).filter(F.col("user_id").isNotNull())
+    events = bronze(spark, data_dir, ["user_id", "event_timestamp"]).filter(F.col("user_id").isNotNull())
     day = F.to_date(F.timestamp_micros("event_timestamp")).alias("event_date")
     return (events.groupBy(day)
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k)).alias("approx_users")))
@@ -127,7 +127,7 @@ def daily_active_users_approx(spark: SparkSession, data_dir: str, lg_config_k: i
 
 def geo_json_tuple(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event's geo object as JSON text (NULL members omitted), with its keys read back."""
-    b = bronze(spark, data_dir)
+    b = bronze(spark, data_dir, ["city", "state"])
     geo_json = F.when(F.col("city").isNull() & F.col("state").isNull(), F.lit(None).cast("string")) \
         .otherwise(F.to_json(F.struct("city", "state")))
     with_json = b.select("topic", "partition", "offset", geo_json.alias("geo_json"))

@@ -115,6 +115,46 @@ def parse_events(decoded: DataFrame) -> DataFrame:
     )
 
 
+# Where each event column lives in the parsed message.
+_EVENT_PATHS = {
+    "user_id": ("user_id",), "device": ("device",), "event_name": ("event_name",),
+    "event_timestamp": ("event_timestamp",), "event_previous_timestamp": ("event_previous_timestamp",),
+    "user_first_touch_timestamp": ("user_first_touch_timestamp",), "traffic_source": ("traffic_source",),
+    "city": ("geo", "city"), "state": ("geo", "state"),
+    "purchase_revenue_in_usd": ("ecommerce", "purchase_revenue_in_usd"),
+    "total_item_quantity": ("ecommerce", "total_item_quantity"),
+    "unique_items": ("ecommerce", "unique_items"), "items": ("items",),
+}
+_ENVELOPE_COLUMNS = ["topic", "partition", "offset", "key", "arrival_time"]
+
+
+def events(envelopes: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Distinct valid messages with only the requested bronze columns, parsing only the fields they need.
+
+    The message coordinates are always included. Parsing happens before the
+    deduplicating shuffle (copies of a message are identical), so only the
+    requested fields travel, never the raw JSON payload.
+    """
+    columns = list(columns or BRONZE_COLUMNS)
+    wanted = [c for c in columns if c not in MESSAGE_KEY]
+    tops = {(_EVENT_PATHS[c][0]) for c in wanted if c in _EVENT_PATHS}
+    schema = T.StructType([f for f in EVENT_SCHEMA.fields if f.name in tops])
+    decoded = decode(envelopes).filter("is_valid")
+    parsed = decoded.select(*MESSAGE_KEY, *[c for c in wanted if c in _ENVELOPE_COLUMNS],
+                            F.from_json("value_text", schema).alias("__e"))
+    out = []
+    for c in wanted:
+        if c in _ENVELOPE_COLUMNS:
+            out.append(F.col(c))
+        else:
+            path = _EVENT_PATHS[c]
+            expr = F.col("__e")
+            for part in path:
+                expr = expr[part]
+            out.append(expr.alias(c))
+    return distinct_messages(parsed.select(*MESSAGE_KEY, *out))
+
+
 def distinct_messages(envelopes: DataFrame) -> DataFrame:
     """One row per message: repeated deliveries are identical rows, so any copy will do."""
     return envelopes.dropDuplicates(MESSAGE_KEY)
@@ -127,7 +167,7 @@ def bronze_events(envelopes: DataFrame) -> DataFrame:
     the same rows; deduplicating last lets column pruning keep the raw JSON
     payload out of the shuffle when a job reads only a few fields.
     """
-    return distinct_messages(parse_events(decode(envelopes)))
+    return events(envelopes, BRONZE_COLUMNS)
 
 
 def quarantine(envelopes: DataFrame) -> DataFrame:
