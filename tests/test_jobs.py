@@ -210,3 +210,14 @@ def test_customer_version_history_matches_python(spark, big):
     got = customers.version_history(spark, big).select("customer_id", "valid_from", "valid_until", "version",
                                                           "is_current")
     assert_same_bag(spark_rows(got), expected)
+
+
+def test_bronze_and_quarantine_from_one_pass(spark, small):
+    from tidewater.plans import clickstream
+    from tidewater.sources import envelopes as env
+    out = os.path.join(spark.conf.get("spark.checkpoint.dir"), "bronze-one-pass")
+    bronze = clickstream.ingest_bronze(spark, small, out)
+    assert bronze.columns == env.BRONZE_COLUMNS
+    raw = tables.load(spark, small, "envelopes")
+    assert_same_bag(spark_rows(bronze), spark_rows(env.bronze_events(raw)))
+    assert_same_bag(spark_rows(clickstream.read_quarantine(spark, out)), spark_rows(env.quarantine(raw)))

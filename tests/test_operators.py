@@ -235,3 +235,22 @@ def test_apply_changes_equals_sequential_merges(spark):
                 state[key] = email
     assert sorted(spark_rows(fast)) == sorted(state.items())
     assert per_version.count() <= 8
+
+
+def test_runs_match_python_with_hot_key(spark):
+    rnd = random.Random(11)
+    rows = []
+    for i in range(4000):
+        key = "hot" if rnd.random() < 0.5 else f"k{rnd.randint(0, 9)}"
+        rows.append((key, rnd.randint(0, 200) * 60, i, rnd.choice(["a", "a", "b", None])))
+    df = spark.createDataFrame(rows, "k string, t long, id int, s string")
+    got = sequences.runs(df, ["k"], ["t", "id"], "s", "t", sequences.number_bucket(F.col("t"), 600))
+    expected = []
+    for key in {r[0] for r in rows}:
+        seq = sorted((r for r in rows if r[0] == key), key=lambda r: (r[1], r[2]))
+        start = 0
+        for i in range(1, len(seq) + 1):
+            if i == len(seq) or seq[i][3] != seq[start][3]:
+                expected.append((key, seq[start][3], seq[start][1], seq[i - 1][1], i - start))
+                start = i
+    assert_same_bag(spark_rows(got.select("k", "s", "start", "end", "n")), expected)

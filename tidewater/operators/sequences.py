@@ -177,18 +177,36 @@ def runs(df: DataFrame, keys: Sequence[str], order: Sequence[str], value_col: st
 
     ``order`` lists ascending, NULLs-first columns ordering each key's rows.
     Returns keys, the value, the first and last ``time_col`` of the run and
-    its row count. Run boundaries are found with ``with_neighbors`` and run
-    numbers with ``running_sum``, both sliced by ``bucket``.
+    its row count. One window inside each (key, bucket) slice finds value
+    changes; a per-slice summary (first value, last value, changes inside)
+    carried across slices numbers the runs, so only one carry table is joined back.
     """
-    with_prev = with_neighbors(df, keys, order, bucket, prev={"__prev_value": value_col}, has_prev="__has_prev",
-                               keep_slice=True)
-    starts = with_prev.withColumn(
-        "__start", (~F.col("__has_prev") | ~F.col(value_col).eqNullSafe(F.col("__prev_value"))).cast("long"))
-    numbered = running_sum(starts, keys, [F.col(c).asc_nulls_first() for c in order], "__start", bucket, "__run")
-    position = F.struct(*[F.col(c) for c in order])
+    df = _with_slice(df, keys, bucket)
+    ordering = F.struct(*[F.col(c) for c in order])
+    local = Window.partitionBy(_SLICE).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    upto = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    prev_value = F.lag(value_col).over(local)
+    first = F.lag(F.lit(1)).over(local).isNull()
+    df = df.withColumn("__chg", F.when(first, F.lit(0)).otherwise(
+        (~F.col(value_col).eqNullSafe(prev_value)).cast("long")))
+    df = df.withColumn("__local_run", F.sum("__chg").over(upto))
+    summary = _per_slice(df, keys, F.min_by(F.struct(F.col(value_col).alias("v")), ordering).alias("__head"),
+                         F.max_by(F.struct(F.col(value_col).alias("v")), ordering).alias("__tail"),
+                         F.sum("__chg").alias("__inside"))
+    across = Window.partitionBy(_ENTITY).orderBy("__b")
+    summary = summary.withColumn("__prev_tail", F.lag("__tail").over(across))
+    summary = summary.withColumn("__head_start", F.when(
+        F.col("__prev_tail").isNull() | ~F.col("__head.v").eqNullSafe(F.col("__prev_tail.v")), F.lit(1))
+        .otherwise(F.lit(0)).cast("long"))
+    before = across.rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.select(
+        _SLICE, "__head_start",
+        F.coalesce(F.sum(F.col("__head_start") + F.col("__inside")).over(before), F.lit(0)).alias("__before"))
+    numbered = df.join(summary, _SLICE, "left").withColumn(
+        "__run", F.col("__before") + F.col("__head_start") + F.col("__local_run"))
     grouped = numbered.groupBy(*keys, "__run").agg(
         F.max(value_col).alias(value_col),
-        F.min_by(time_col, position).alias("start"),
-        F.max_by(time_col, position).alias("end"),
+        F.min_by(time_col, ordering).alias("start"),
+        F.max_by(time_col, ordering).alias("end"),
         F.count(F.lit(1)).alias("n"))
     return grouped.drop("__run")

@@ -19,16 +19,35 @@ def bronze(spark: SparkSession, data_dir: str, columns: list[str] | None = None)
 
 
 def ingest_bronze(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Decode and parse envelopes into a bronze events table plus a quarantine table.
+    """Decode and parse envelopes into a bronze events table plus a quarantine table, in one pass.
 
-    Both are written under ``out_dir`` (a fresh work folder by default); the
-    committed bronze table is returned.
+    Valid messages keep their parsed columns and invalid ones their raw value;
+    one deduplicated write partitioned by validity produces both tables as the
+    folders ``is_valid=true`` (bronze) and ``is_valid=false`` (quarantine) under
+    ``out_dir`` (a fresh work folder by default). The bronze table is returned.
     """
     out_dir = out_dir or work_dir(spark, "clickstream_bronze")
     raw = tables.load(spark, data_dir, "envelopes").select(*env.ENVELOPE_SCHEMA.fieldNames())
-    env.bronze_events(raw).write.mode("errorifexists").parquet(f"{out_dir}/bronze")
-    env.quarantine(raw).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
-    return spark.read.parquet(f"{out_dir}/bronze")
+    decoded = env.decode(raw)
+    parsed = decoded.select(
+        "topic", "partition", "offset", "key", "arrival_time", "is_valid",
+        F.when(~F.col("is_valid"), F.col("value")).alias("value"),
+        F.from_json(F.when(F.col("is_valid"), F.col("value_text")), env.EVENT_SCHEMA).alias("e"))
+    fields = [F.col(f"e.{p[0]}") if len(p) == 1 else F.col(f"e.{p[0]}.{p[1]}")
+              for p in (env.event_path(c) for c in env.BRONZE_COLUMNS[5:])]
+    rows = parsed.select("topic", "partition", "offset", "key", "arrival_time",
+                         *[f.alias(c) for f, c in zip(fields, env.BRONZE_COLUMNS[5:])], "value", "is_valid")
+    env.distinct_messages(rows).write.mode("errorifexists").partitionBy("is_valid").parquet(out_dir)
+    return spark.read.parquet(f"{out_dir}/is_valid=true").select(*env.BRONZE_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Invalid messages written by ``ingest_bronze``: coordinates, arrival time and raw value."""
+    path = f"{out_dir}/is_valid=false"
+    if not tables.path_exists(spark, path):
+        return spark.createDataFrame([], "topic string, partition int, offset bigint, arrival_time timestamp, "
+                                         "value binary")
+    return spark.read.parquet(path).select("topic", "partition", "offset", "arrival_time", "value")
 
 
 def flatten_events(spark: SparkSession, data_dir: str) -> DataFrame:

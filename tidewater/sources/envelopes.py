@@ -128,6 +128,11 @@ _EVENT_PATHS = {
 _ENVELOPE_COLUMNS = ["topic", "partition", "offset", "key", "arrival_time"]
 
 
+def event_path(column: str) -> tuple[str, ...]:
+    """Path of a bronze event column inside the parsed message."""
+    return _EVENT_PATHS[column]
+
+
 def events(envelopes: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Distinct valid messages with only the requested bronze columns, parsing only the fields they need.
 
