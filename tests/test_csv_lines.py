@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tidewater.sources import csv_lines
 
+# Made-up CSV lines for the test, some deliberately malformed.
 LINES = [
     'a,b,c',
     '1,"x, y",3',

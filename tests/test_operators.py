@@ -13,6 +13,7 @@ from conftest import assert_same_bag, spark_rows
 from tidewater.operators import cleaning, constraints, history, mutation, reshape, sequences
 
 
+# All names and values in these fixtures are made up for the tests.
 @pytest.fixture(scope="module")
 def students(spark):
     return spark.createDataFrame(
