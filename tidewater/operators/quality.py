@@ -7,6 +7,8 @@ costs no extra pass over the data.
 
 from __future__ import annotations
 
+import json
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -30,11 +32,19 @@ class Checked:
     metrics: Observation = field(repr=False)
     rules: tuple[str, ...] = ()
 
+    action: str = "warn"
+
     def failed(self) -> dict[str, int]:
         """Violations per rule; available after ``rows`` has been written or counted."""
         got = self.metrics.get
         return {r: int(got.get(f"failed_{r}") or 0) for r in self.rules}
 
+    def report(self) -> dict[str, dict[str, int]]:
+        """Per rule, ``dropped_records`` (drop) or ``failed_records`` (warn), plus the input row count."""
+        name = "dropped_records" if self.action == "drop" else "failed_records"
+        total = int(self.metrics.get.get("input_rows") or 0)
+        return {r: {name: n, "input_rows": total} for r, n in self.failed().items()}
+
 
 def _observe(df: DataFrame, rules: dict[str, Column]) -> tuple[DataFrame, Observation]:
     obs = Observation()
@@ -46,7 +56,7 @@ def _observe(df: DataFrame, rules: dict[str, Column]) -> tuple[DataFrame, Observ
 def expect_warn(df: DataFrame, rules: dict[str, Column]) -> Checked:
     """Keep every row; count the violations of each rule."""
     observed, obs = _observe(df, rules)
-    return Checked(observed, obs, tuple(rules))
+    return Checked(observed, obs, tuple(rules), "warn")
 
 
 def expect_drop(df: DataFrame, rules: dict[str, Column]) -> Checked:
@@ -55,7 +65,7 @@ def expect_drop(df: DataFrame, rules: dict[str, Column]) -> Checked:
     keep = F.lit(True)
     for rule in rules.values():
         keep = keep & passes(rule)
-    return Checked(observed.filter(keep), obs, tuple(rules))
+    return Checked(observed.filter(keep), obs, tuple(rules), "drop")
 
 
 def quarantine(df: DataFrame, rule: Column) -> DataFrame:
@@ -79,6 +89,36 @@ def write_or_fail(df: DataFrame, rules: dict[str, Column], table: tables.Version
     return table.publish(staged)
 
 
+EVENT_LOG_SCHEMA = ("id string, timestamp timestamp, event_type string, level string, "
+                    "origin struct<pipeline_name:string, flow_name:string, update_id:string>, details string")
+
+
+def log_flow_progress(spark, log_dir: str, pipeline: str, flow: str, update_id: str, output_rows: int,
+                      checked: Checked | None = None, dataset: str | None = None) -> None:
+    """Append one completed-flow event (rows written, expectation results) to a pipeline event log.
+
+    The log has the same columns as the pipelines' event log, so the flow and
+    expectation reports read it unchanged.
+    """
+    quality_part = {}
+    if checked is not None:
+        failed = checked.failed()
+        total = int(checked.metrics.get.get("input_rows") or 0)
+        quality_part = {"data_quality": {
+            "dropped_records": sum(failed.values()) if checked.action == "drop" else 0,
+            "expectations": [{"name": r, "dataset": dataset or flow, "passed_records": total - n,
+                              "failed_records": n} for r, n in failed.items()]}}
+    details = json.dumps({"flow_progress": {"status": "COMPLETED", "metrics": {"num_output_rows": output_rows},
+                                            **quality_part}})
+    row = spark.createDataFrame([(str(uuid.uuid4()), "flow_progress", "INFO", pipeline, flow, update_id, details)],
+                                "id string, event_type string, level string, p string, f string, u string, "
+                                "details string")
+    row.select("id", F.current_timestamp().alias("timestamp"), "event_type", "level",
+               F.struct(F.col("p").alias("pipeline_name"), F.col("f").alias("flow_name"),
+                         F.col("u").alias("update_id")).alias("origin"), "details") \
+        .write.mode("append").parquet(log_dir)
+
+
 def rule_metrics(df: DataFrame, rules: dict[str, Column]) -> DataFrame:
     """One row per rule: rows passing and rows failing (false or NULL), from one aggregate."""
     aggs = [F.count_if(passes(rule)).alias(f"p_{n}") for n, rule in rules.items()]

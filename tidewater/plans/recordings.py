@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,14 +63,20 @@ def medallion(spark: SparkSession, data_dir: str) -> DataFrame:
     Each layer is written under a fresh work folder; the gold table is returned.
     """
     root = work_dir(spark, "heart_medallion")
+    update = uuid.uuid4().hex
     bronze = add_lineage(readings(spark, data_dir))
     bronze.write.parquet(f"{root}/bronze")
     checked = quality.expect_drop(spark.read.parquet(f"{root}/bronze"), rules())
     to_silver(checked.rows, patients(spark, data_dir)).write.parquet(f"{root}/silver")
-    tables.write_text_file(spark, f"{root}/silver/_expectations.json",
-                           '{"positive_heartrate": {"dropped_records": %d}}' % checked.failed()["positive_heartrate"])
-    to_gold(spark.read.parquet(f"{root}/silver")).write.parquet(f"{root}/gold")
-    return spark.read.parquet(f"{root}/gold")
+    silver = spark.read.parquet(f"{root}/silver")
+    to_gold(silver).write.parquet(f"{root}/gold")
+    gold = spark.read.parquet(f"{root}/gold")
+    log = f"{root}/_event_log"
+    quality.log_flow_progress(spark, log, "heart_monitor", "heart_silver", update,
+                              silver.select(F.count(F.lit(1))).first()[0], checked, dataset="heart_silver")
+    quality.log_flow_progress(spark, log, "heart_monitor", "heart_gold", update,
+                              gold.select(F.count(F.lit(1))).first()[0])
+    return gold
 
 
 def gold_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,8 +65,8 @@ def medallion(spark: SparkSession, data_dir: str, city: str = GOLD_CITY) -> Data
     sales_orders(spark, data_dir).write.parquet(f"{root}/bronze")
     checked = to_silver(spark.read.parquet(f"{root}/bronze"), customer_lookup(spark, data_dir))
     checked.rows.write.parquet(f"{root}/silver")
-    dropped = checked.failed()["valid_order_number"]
-    tables.write_text_file(spark, f"{root}/silver/_expectations.json",
-                           '{"valid_order_number": {"dropped_records": %d}}' % dropped)
-    to_gold(spark.read.parquet(f"{root}/silver"), city).write.parquet(f"{root}/gold")
+    silver = spark.read.parquet(f"{root}/silver")
+    quality.log_flow_progress(spark, f"{root}/_event_log", "retail_orders", "sales_orders_cleaned", root,
+                              silver.select(F.count(F.lit(1))).first()[0], checked)
+    to_gold(silver, city).write.parquet(f"{root}/gold")
     return spark.read.parquet(f"{root}/gold")

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater import tables
-from tidewater.operators import quality
 from tidewater.plans import recordings as heart
 from tidewater.plans import retail
 from tidewater.streaming import autoload, ingest, runner
