@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tidewater import tables
+
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, schema: T.StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
@@ -33,6 +37,11 @@ def run_then_stop(writer: DataStreamWriter, path: str | None = None,
     return query
 
 
+def save_progress(spark: SparkSession, path: str, progress: list[dict]) -> None:
+    """Keep a run's per-batch progress as JSON lines beside the table it fed."""
+    tables.write_text_file(spark, path, "\n".join(json.dumps(p) for p in progress))
+
+
 def batch_progress(query: StreamingQuery) -> list[dict]:
     """Per-batch id, input rows and duration, as reported by the query."""
     return [{"batch_id": p["batchId"], "input_rows": p["numInputRows"],
