@@ -221,3 +221,17 @@ def test_bronze_and_quarantine_from_one_pass(spark, small):
     raw = tables.load(spark, small, "envelopes")
     assert_same_bag(spark_rows(bronze), spark_rows(env.bronze_events(raw)))
     assert_same_bag(spark_rows(clickstream.read_quarantine(spark, out)), spark_rows(env.quarantine(raw)))
+
+
+def test_merge_jobs_report_their_counts(spark, small):
+    result = users.upsert_emails_result(spark, small)
+    path = os.path.join(spark.conf.get("spark.checkpoint.dir"), "upsert-metrics")
+    counts = result.write(path)
+    target = users.clean(spark, small).count()
+    assert spark.read.parquet(path).count() == target + counts["num_inserted"]
+    with open(os.path.join(path.replace("file:", ""), "_merge_metrics.json")) as f:
+        assert '"num_updated"' in f.read()
+    inserted = purchases.insert_new_orders_result(spark, small)
+    n = inserted.table.count()
+    assert inserted.counts()["num_inserted"] == n - sales.orders(spark, small).filter(
+        "transaction_timestamp < 1772323200000000").count()

@@ -10,6 +10,7 @@ aliases ``t`` (target) and ``s`` (source).
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -65,6 +66,17 @@ class MergeResult:
         got = self.metrics.get
         return {k: int(got[k] or 0) for k in ("num_inserted", "num_updated", "num_deleted")}
 
+    def write(self, path: str) -> dict[str, int]:
+        """Write the merged table to ``path`` and keep its counts beside it as ``_merge_metrics.json``."""
+        self.table.write.mode("errorifexists").parquet(path)
+        counts = self.counts()
+        spark = self.table.sparkSession
+        jpath = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_merge_metrics.json")
+        out = jpath.getFileSystem(spark._jsc.hadoopConfiguration()).create(jpath, True)
+        out.write(bytearray(json.dumps(counts).encode("utf-8")))
+        out.close()
+        return counts
+
 
 def merge(target: DataFrame, source: DataFrame, on: Sequence[str],
           clauses: Sequence[WhenMatchedUpdate | WhenMatchedDelete | WhenNotMatchedInsert],

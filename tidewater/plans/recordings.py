@@ -153,7 +153,7 @@ def repair_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair rejected readings with their absolute value and insert those missing from silver on (mrn, time)."""
     result = repair_result(spark, data_dir)
     path = work_dir(spark, "heart_silver_repaired")
-    result.table.write.parquet(path)
+    result.write(path)
     return spark.read.parquet(path)
 
 
