@@ -9,6 +9,10 @@ from tidewater.plans import (catalog, clickstream, customers, pings, pipeline_lo
                              sales, user_history, users, warehouse)
 
 CASES = {
+    "clickstream_envelope_ingest": (clickstream.ingest_bronze, clickstream.BRONZE_EVENTS_SQL),
+    "envelope_flatten_events": (clickstream.flatten_events, clickstream.FLATTENED_EVENTS_SQL),
+    "geo_json_tuple": (clickstream.geo_json_tuple, clickstream.GEO_JSON_SQL),
+    "users_jdbc_roundtrip": (users.jdbc_roundtrip, users.JDBC_ROUNDTRIP_SQL),
     "events_pivot_counts": (clickstream.event_counts_by_user, clickstream.EVENT_COUNTS_BY_USER_SQL),
     "top_revenue_events": (clickstream.top_revenue_events, clickstream.TOP_REVENUE_EVENTS_SQL),
     "envelope_json_path_filter": (clickstream.purchases_by_json_path, clickstream.PURCHASES_BY_JSON_PATH_SQL),

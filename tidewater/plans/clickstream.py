@@ -212,3 +212,48 @@ EXACT_DAILY_USERS_SQL = _DISTINCT_VALID_EVENTS_SQL + """
 SELECT CAST(make_timestamp(event_timestamp) AS DATE) AS event_date, count(DISTINCT user_id) AS approx_users
 FROM ev WHERE user_id IS NOT NULL GROUP BY 1
 """
+
+_ITEMS_TYPE = ('[{"coupon":"VARCHAR","item_id":"VARCHAR","item_name":"VARCHAR","item_revenue_in_usd":"DOUBLE",'
+               '"price_in_usd":"DOUBLE","quantity":"BIGINT"}]')
+
+_BRONZE_SELECT = f"""
+  SELECT topic, "partition", "offset", TRY(decode(key)) AS key, make_timestamp(ts_ms * 1000) AS arrival_time,
+         txt->>'$.user_id' AS user_id, txt->>'$.device' AS device, txt->>'$.event_name' AS event_name,
+         TRY_CAST(txt->>'$.event_timestamp' AS BIGINT) AS event_timestamp,
+         TRY_CAST(txt->>'$.event_previous_timestamp' AS BIGINT) AS event_previous_timestamp,
+         TRY_CAST(txt->>'$.user_first_touch_timestamp' AS BIGINT) AS user_first_touch_timestamp,
+         txt->>'$.traffic_source' AS traffic_source, txt->>'$.geo.city' AS city, txt->>'$.geo.state' AS state,
+         TRY_CAST(txt->>'$.ecommerce.purchase_revenue_in_usd' AS DOUBLE) AS purchase_revenue_in_usd,
+         TRY_CAST(txt->>'$.ecommerce.total_item_quantity' AS BIGINT) AS total_item_quantity,
+         TRY_CAST(txt->>'$.ecommerce.unique_items' AS BIGINT) AS unique_items,
+         from_json(txt->'$.items', '{_ITEMS_TYPE}') AS items
+"""
+
+BRONZE_EVENTS_SQL = """
+WITH m AS (
+  SELECT topic, "partition", "offset", any_value(key) AS key, any_value("timestamp") AS ts_ms,
+         any_value(value) AS value
+  FROM envelopes GROUP BY topic, "partition", "offset"
+), d AS (SELECT *, TRY(decode(value)) AS raw FROM m),
+t AS (SELECT *, CASE WHEN TRY(json_type(raw)) = 'OBJECT' THEN raw END AS txt FROM d)
+""" + _BRONZE_SELECT + " FROM t WHERE txt IS NOT NULL"
+
+FLATTENED_EVENTS_SQL = f"""
+WITH b AS ({BRONZE_EVENTS_SQL}),
+x AS (SELECT b.* EXCLUDE (items), unnest(items) AS it FROM b WHERE len(items) > 0)
+SELECT x.* EXCLUDE (it), it.coupon AS items_coupon, it.item_id AS items_item_id, it.item_name AS items_item_name,
+       it.item_revenue_in_usd AS items_item_revenue_in_usd, it.price_in_usd AS items_price_in_usd,
+       it.quantity AS items_quantity FROM x
+UNION ALL
+SELECT b.* EXCLUDE (items), NULL, NULL, NULL, NULL, NULL, NULL FROM b WHERE items IS NULL OR len(items) = 0
+"""
+
+GEO_JSON_SQL = f"""
+WITH b AS ({BRONZE_EVENTS_SQL}),
+g AS (SELECT topic, "partition", "offset", city, state,
+        CASE WHEN city IS NULL AND state IS NULL THEN NULL ELSE
+          '{{' || concat_ws(',', CASE WHEN city IS NOT NULL THEN '"city":' || to_json(city) END,
+                                 CASE WHEN state IS NOT NULL THEN '"state":' || to_json(state) END) || '}}' END
+        AS geo_json FROM b)
+SELECT topic, "partition", "offset", geo_json, city, state FROM g
+"""
