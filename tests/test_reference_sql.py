@@ -51,6 +51,7 @@ CASES = {
     "purchase_date_constraint": (purchases.date_constraint, purchases.DATE_CONSTRAINT_SQL),
     "purchases_partitioned_by_date": (purchases.partitioned_by_date, purchases.PARTITIONED_BY_DATE_SQL),
     "purchases_json_roundtrip": (purchases.json_roundtrip, purchases.JSON_ROUNDTRIP_SQL),
+    "append_schema_enforced": (purchases.append_with_schema, purchases.APPEND_WITH_SCHEMA_SQL),
     "recordings_quarantine": (recordings.quarantined, recordings.QUARANTINED_SQL),
     "recordings_expect_drop": (recordings.expect_drop_rows, recordings.PASSING_SQL),
     "recordings_expect_warn": (recordings.expect_warn_rows, recordings.READINGS_SQL),
