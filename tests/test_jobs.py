@@ -235,3 +235,138 @@ def test_merge_jobs_report_their_counts(spark, small):
     n = inserted.table.count()
     assert inserted.counts()["num_inserted"] == n - sales.orders(spark, small).filter(
         "transaction_timestamp < 1772323200000000").count()
+
+
+def test_change_feed_apply_matches_sequential_python(spark, small):
+    state = {}
+    for r in users.clean(spark, small).select("user_id", "email", "updated").collect():
+        state[r.user_id] = (r.email, r.updated)
+    feed = {}
+    for r in tables.load(spark, small, "user_updates").collect():
+        feed[(r.user_id, r.version)] = r
+    for _, change in sorted(feed.items(), key=lambda kv: kv[0][1]):
+        key = change.user_id
+        if change.type == "update" and key in state:
+            state[key] = (change.email, change.updated)
+        elif change.type == "delete" and key in state:
+            del state[key]
+        elif change.type == "insert" and key not in state:
+            state[key] = (change.email, change.updated)
+    expected = [(k, e, u) for k, (e, u) in state.items()]
+    assert_same_bag(spark_rows(users.cdc_apply(spark, small)), spark_rows(spark.createDataFrame(
+        expected, "user_id string, email string, updated timestamp")))
+
+
+def _python_fields_by_name(spark, data_dir):
+    rows = tables.load(spark, data_dir, "customer_files").collect()
+    by_file: dict[str, list] = {}
+    for r in rows:
+        by_file.setdefault(r.file_name, []).append((r.line_number, r.line))
+    out = []
+    for name, lines in by_file.items():
+        lines.sort()
+        header = next(csv.reader([lines[0][1]]))
+        for number, line in lines[1:]:
+            if line == "" or line.count('"') % 2:
+                continue
+            fields = next(csv.reader([line]))
+            if len(fields) == len(header):
+                out.append((name, number, dict(zip(header, fields))))
+    return out
+
+
+def _exact_int(text, bits):
+    import re
+    return bool(re.fullmatch(r"-?(0|[1-9][0-9]*)", text)) and -(2 ** (bits - 1)) <= int(text) < 2 ** (bits - 1)
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "sf0.1"])
+def test_infer_types_matches_python(spark, sf):
+    import re
+    values: dict[str, list] = {}
+    for _, _, cells in _python_fields_by_name(spark, sf_dir(sf)):
+        for k, v in cells.items():
+            values.setdefault(k, [])
+            if v != "":
+                values[k].append(v)
+    expected = []
+    for col, vals in values.items():
+        if vals and all(v in ("true", "false") for v in vals):
+            kind = "boolean"
+        elif vals and all(_exact_int(v, 32) for v in vals):
+            kind = "int"
+        elif vals and all(_exact_int(v, 64) for v in vals):
+            kind = "bigint"
+        elif vals and all(re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)", v) for v in vals):
+            kind = "double"
+        else:
+            kind = "string"
+        expected.append((col, kind))
+    assert_same_bag(spark_rows(customers.infer_types(spark, sf_dir(sf))), expected)
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "sf0.1"])
+def test_safe_numbers_match_python(spark, sf):
+    import re
+
+    def parse(text):
+        if text is None or not re.fullmatch(r"[+-]?[0-9]+", text):
+            return None
+        n = int(text)
+        return n if -(2 ** 31) <= n < 2 ** 31 else None
+    expected = [(f, n, parse(c.get("postcode")), parse(c.get("units_purchased")))
+                for f, n, c in _python_fields_by_name(spark, sf_dir(sf))]
+    assert_same_bag(spark_rows(customers.safe_numbers(spark, sf_dir(sf))), expected)
+
+
+def test_restricted_view_has_only_public_columns(spark, big):
+    view = customers.restricted_view(spark, big, view_name="customers_ca_check")
+    assert view.columns == ["customer_id", "city", "postcode", "region", "loyalty_segment"]
+    typed = [r for r in _python_typed_rows(spark, big) if r[6] == "CA"]
+    expected = [(r[2], r[7], r[8], r[12], r[20]) for r in typed]
+    assert_same_bag(spark_rows(spark.table("customers_ca_check")), expected)
+
+
+def test_retail_gold_matches_python(spark, big):
+    from tidewater.plans import retail
+    latest: dict[int, tuple] = {}
+    for r in _python_typed_rows(spark, big):
+        cid = r[2]
+        if cid is None:
+            continue
+        rank = (r[17] is not None, r[17] or 0, r[0], r[1])
+        if cid not in latest or rank > latest[cid][0]:
+            latest[cid] = (rank, r[5], r[7])
+    import datetime as dt
+    totals: dict[tuple, list] = {}
+    for o in tables.load(spark, big, "sales_orders").collect():
+        if o.order_number is None:
+            continue
+        match = None
+        if o.customer_id.isdigit() and int(o.customer_id) in latest and latest[int(o.customer_id)][1] == o.customer_name:
+            match = latest[int(o.customer_id)]
+        if match is None or match[2] != "Los Angeles":
+            continue
+        day = (dt.datetime.fromtimestamp(int(o.order_datetime), dt.timezone.utc).date()
+               if o.order_datetime is not None else None)
+        for p in o.ordered_products:
+            key = ("Los Angeles", day, o.customer_id, o.customer_name, p.curr)
+            t = totals.setdefault(key, [0, 0, 0, False])
+            if p.price is not None:
+                t[0] += p.price
+                t[3] = True
+            t[1] += p.qty or 0
+            t[2] += 1 if p.id is not None else 0
+    expected = [(*k, v[0] if v[3] else None, v[1], v[2]) for k, v in totals.items()]
+    got = retail.medallion(spark, big)
+    assert_same_bag(spark_rows(got), expected)
+
+
+def test_streamed_left_enrich_equals_batch(spark, small):
+    from tidewater.plans import retail
+    from tidewater.streaming import jobs
+    streamed = jobs.sales_orders_left_enrich(spark, small)
+    batch = retail.enrich(retail.sales_orders(spark, small), retail.customer_lookup(spark, small)).select(
+        "order_number", "customer_id", "customer_name",
+        retail.order_datetime(F.col("order_datetime")).alias("order_datetime"), "state", "city")
+    assert_same_bag(spark_rows(streamed), spark_rows(batch))

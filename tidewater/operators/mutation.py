@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tidewater import tables
+
 
 def update_where(df: DataFrame, condition: Column, assignments: dict[str, Column]) -> DataFrame:
     """``UPDATE t SET c = e WHERE p``: assignments read pre-update values and keep the column type."""
@@ -70,11 +72,7 @@ class MergeResult:
         """Write the merged table to ``path`` and keep its counts beside it as ``_merge_metrics.json``."""
         self.table.write.mode("errorifexists").parquet(path)
         counts = self.counts()
-        spark = self.table.sparkSession
-        jpath = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_merge_metrics.json")
-        out = jpath.getFileSystem(spark._jsc.hadoopConfiguration()).create(jpath, True)
-        out.write(bytearray(json.dumps(counts).encode("utf-8")))
-        out.close()
+        tables.write_text_file(self.table.sparkSession, f"{path}/_merge_metrics.json", json.dumps(counts))
         return counts
 
 
