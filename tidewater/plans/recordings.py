@@ -267,7 +267,8 @@ WINDOW w AS (PARTITION BY device_id ORDER BY time, heartrate NULLS FIRST, mrn NU
 """
 
 OVERWRITE_PARTITIONS_SQL = """
-WITH r AS (SELECT device_id, mrn, time, heartrate, CAST(to_timestamp(floor(time)) AS DATE) AS date FROM recordings),
+WITH r AS (SELECT device_id, mrn, time, heartrate,
+                  CAST(make_timestamp(CAST(floor(time) AS BIGINT) * 1000000) AS DATE) AS date FROM recordings),
      b AS (SELECT * FROM r WHERE heartrate > 0 AND date BETWEEN DATE '2026-03-01' AND DATE '2026-03-07')
 SELECT * FROM r WHERE date NOT IN (SELECT DISTINCT date FROM b)
 UNION ALL SELECT * FROM b
