@@ -40,6 +40,12 @@ def build_session(master: str | None = None, app_name: str = "tidewater",
     return spark
 
 
+def use_utc(spark: SparkSession) -> None:
+    """Pin the session time zone to UTC: dates, hours and clock times here are UTC calendar values."""
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 

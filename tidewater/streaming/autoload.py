@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater import tables
+from tidewater.session import use_utc
 from tidewater.sources import csv_lines as csv
 from tidewater.streaming import runner
 
@@ -113,6 +114,7 @@ def parse_files(spark: SparkSession, files: DataFrame, landing_dir: str, columns
 
 
 def _file_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None) -> DataFrame:
+    use_utc(spark)
     reader = (spark.readStream.format("text").option("wholetext", "true").option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

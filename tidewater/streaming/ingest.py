@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.session import use_utc
 from tidewater.sources import envelopes as env
 from tidewater.streaming import runner
 
@@ -20,6 +21,7 @@ BRONZE_STREAM_COLUMNS = ["topic", "partition", "offset", "user_id", "event_name"
 def landed_json(spark: SparkSession, landing_dir: str, schema: T.StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of JSON-lines files under ``landing_dir`` read with a declared schema (binary as base64)."""
+    use_utc(spark)
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

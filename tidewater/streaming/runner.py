@@ -9,11 +9,13 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidewater import tables
+from tidewater.session import use_utc
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, schema: T.StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream over one input table's files (``<name>.parquet`` under ``data_dir``)."""
+    use_utc(spark)
     reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

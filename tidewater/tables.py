@@ -14,9 +14,12 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.session import use_utc
+
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read input table ``name`` from ``data_dir``."""
+    """Read input table ``name`` from ``data_dir`` (the session computes in UTC from here on)."""
+    use_utc(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
