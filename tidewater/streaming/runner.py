@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -22,9 +23,32 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, schema: T.Struct
     return reader.parquet(data_dir)
 
 
+@contextmanager
+def _state_partitions():
+    """Create new stream state with one partition per core of the cluster.
+
+    The number of state partitions is fixed in a stream's checkpoint when it
+    first starts; later restarts keep it. Sizing it by the cluster's default
+    parallelism scales with executors instead of a fixed shuffle setting.
+    """
+    spark = SparkSession.getActiveSession()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def _start(writer: DataStreamWriter, path: str | None) -> StreamingQuery:
+    with _state_partitions():
+        return writer.start(path) if path else writer.start()
+
+
 def drain(writer: DataStreamWriter, path: str | None = None) -> StreamingQuery:
     """Run a stream until all available input is processed, then stop (``availableNow``)."""
-    query = writer.trigger(availableNow=True).start(path) if path else writer.trigger(availableNow=True).start()
+    query = _start(writer.trigger(availableNow=True), path)
     query.awaitTermination()
     return query
 
@@ -32,8 +56,7 @@ def drain(writer: DataStreamWriter, path: str | None = None) -> StreamingQuery:
 def run_then_stop(writer: DataStreamWriter, path: str | None = None,
                   interval: str = "1 second") -> StreamingQuery:
     """Run on a fixed processing-time trigger until current input is processed, then stop it."""
-    query = writer.trigger(processingTime=interval).start(path) if path else \
-        writer.trigger(processingTime=interval).start()
+    query = _start(writer.trigger(processingTime=interval), path)
     query.processAllAvailable()
     query.stop()
     return query
