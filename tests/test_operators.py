@@ -255,3 +255,23 @@ def test_runs_match_python_with_hot_key(spark):
                 expected.append((key, seq[start][3], seq[start][1], seq[i - 1][1], i - start))
                 start = i
     assert_same_bag(spark_rows(got.select("k", "s", "start", "end", "n")), expected)
+
+
+def test_version_by_version_merges_equal_one_pass(spark, tmp_path):
+    from tidewater import tables
+    # made-up users and change feed with every kind of change, including no-op ones
+    target = spark.createDataFrame([("u1", "a"), ("u2", "b"), ("u3", None)], "user_id string, email string")
+    feed = spark.createDataFrame([
+        ("u1", "a2", "update", 1), ("u4", "d", "insert", 1), ("u9", "x", "update", 1),
+        ("u2", None, "delete", 2), ("u1", "dup", "insert", 2), ("u4", "d2", "update", 3),
+        ("u2", "b3", "insert", 3), ("u3", None, "delete", 3), ("u3", "c4", "insert", 4),
+    ], "user_id string, email string, type string, version int")
+    table = tables.VersionedTable(spark, str(tmp_path / "users"))
+    table.commit(target)
+    report = mutation.apply_versions(table, feed, "user_id", "version", "type")
+    fast, per_version = mutation.apply_changes(target, feed, "user_id", "version", "type", ["email"])
+    assert sorted(spark_rows(table.read())) == sorted(spark_rows(fast))
+    assert [r["version"] for r in report] == [1, 2, 3, 4]
+    slow = {r["version"]: (r["num_inserted"], r["num_updated"], r["num_deleted"]) for r in report}
+    quick = {r[0]: (r[1], r[2], r[3]) for r in spark_rows(per_version)}
+    assert {v: c for v, c in slow.items() if c != (0, 0, 0)} == quick

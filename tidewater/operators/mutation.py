@@ -201,3 +201,32 @@ def apply_changes(target: DataFrame, changes: DataFrame, key: str, sequence: str
     cols = [F.when(F.col("__l").isNotNull(), F.col(f"__l.{c}")).otherwise(F.col(c)).alias(c) if c in value_cols
             else F.col(c) for c in target.columns]
     return kept.select(*cols), per_version
+
+
+def change_clauses(kind: str = "type") -> list:
+    """Merge clauses of a change feed: update and delete present keys, insert absent ones."""
+    return [
+        WhenMatchedUpdate(condition=f"s.{kind} = 'update'"),
+        WhenMatchedDelete(condition=f"s.{kind} = 'delete'"),
+        WhenNotMatchedInsert(condition=f"s.{kind} = 'insert'"),
+    ]
+
+
+def apply_versions(table: tables.VersionedTable, changes: DataFrame, key: str, sequence: str, kind: str,
+                   applied_through: int | None = None) -> list[dict]:
+    """Apply each change-feed version after ``applied_through`` as its own merge and commit.
+
+    For feeds that arrive a few versions at a time: every version is one
+    atomic commit of the table (a new version folder published only when
+    complete), with its inserted, updated and deleted counts. Replaying a long
+    feed at once is cheaper with ``apply_changes``, which gives the same table.
+    """
+    pending = changes if applied_through is None else changes.filter(F.col(sequence) > applied_through)
+    versions = [r[0] for r in pending.select(sequence).distinct().orderBy(sequence).collect()]
+    report = []
+    for v in versions:
+        batch = pending.filter(F.col(sequence) == v)
+        result = merge(table.read(), batch, [key], change_clauses(kind))
+        table.commit(result.table)
+        report.append({sequence: v, **result.counts()})
+    return report
