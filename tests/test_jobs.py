@@ -370,3 +370,16 @@ def test_streamed_left_enrich_equals_batch(spark, small):
         "order_number", "customer_id", "customer_name",
         retail.order_datetime(F.col("order_datetime")).alias("order_datetime"), "state", "city")
     assert_same_bag(spark_rows(streamed), spark_rows(batch))
+
+
+def test_restore_makes_new_version_equal_old_state(spark, small):
+    from tidewater.operators import history as h
+    hist = user_history.user_history(spark, small)
+    restore = h.restore_rows(hist, user_history.SPEC, 20, F.current_timestamp())
+    new_version = restore.select(F.max("version")).first()[0]
+    after = hist.unionByName(restore.select(*hist.columns))
+    restored = h.as_of_version(after, user_history.SPEC, new_version).drop("version")
+    assert_same_bag(spark_rows(restored), spark_rows(h.as_of_version(hist, user_history.SPEC, 20).drop("version")))
+    for v in (10, 20, 40):
+        assert_same_bag(spark_rows(h.as_of_version(after, user_history.SPEC, v)),
+                        spark_rows(h.as_of_version(hist, user_history.SPEC, v)))
