@@ -383,3 +383,37 @@ def test_restore_makes_new_version_equal_old_state(spark, small):
     for v in (10, 20, 40):
         assert_same_bag(spark_rows(h.as_of_version(after, user_history.SPEC, v)),
                         spark_rows(h.as_of_version(hist, user_history.SPEC, v)))
+
+
+def test_late_arrivals_match_python(spark, small):
+    import datetime as dt
+    import pyarrow.parquet as pq
+    table = pq.read_table(os.path.join(small, "recordings.parquet")).to_pylist()
+    latest: dict = {}
+    per_day: dict = {}
+    for row in table:
+        device, t = row["device_id"], row["time"]
+        prev = latest.get(device)
+        day = dt.datetime.fromtimestamp(math.floor(t), dt.timezone.utc).date()
+        stats = per_day.setdefault(day, [0, 0, None])
+        stats[0] += 1
+        if prev is not None and prev > t:
+            stats[1] += 1
+            stats[2] = max(stats[2] or 0.0, prev - t)
+        latest[device] = t if prev is None else max(prev, t)
+    expected = [(d, n, late, None if gap is None else round(gap, 6)) for d, (n, late, gap) in per_day.items()]
+    assert_same_bag(spark_rows(recordings.late_arrivals(spark, small)), expected)
+
+
+def test_running_max_before_equals_window(spark):
+    import random
+    from pyspark.sql.window import Window
+    from tidewater.operators import sequences
+    rnd = random.Random(5)
+    rows = [("hot" if rnd.random() < 0.5 else f"k{rnd.randint(0, 5)}", i, rnd.choice([None, float(rnd.randint(0, 99))]))
+            for i in range(3000)]
+    df = spark.createDataFrame(rows, "k string, pos int, v double")
+    got = sequences.running_max_before(df, ["k"], ["pos"], "v", F.floor(F.col("pos") / 100), "m")
+    w = Window.partitionBy("k").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
+    want = df.withColumn("m", F.max("v").over(w))
+    assert_same_bag(spark_rows(got), spark_rows(want))

@@ -70,6 +70,25 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Column | str | Sequen
     return out_df if keep_slice else out_df.drop(_SLICE)
 
 
+def running_max_before(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: Column | str,
+                       bucket: Column, out: str) -> DataFrame:
+    """Maximum of ``value`` over the key's earlier rows along ``order`` (NULL for the first row).
+
+    Equals ``max(value) OVER (PARTITION BY keys ORDER BY order ROWS BETWEEN
+    UNBOUNDED PRECEDING AND 1 PRECEDING)``; ``order`` should be total.
+    """
+    value = F.col(value) if isinstance(value, str) else value
+    df = _with_slice(df, keys, bucket).withColumn("__v", value)
+    local = Window.partitionBy(_SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    df = df.withColumn("__local", F.max("__v").over(local))
+    tops = _per_slice(df, keys, F.max("__v").alias("__bm"))
+    before = Window.partitionBy(_ENTITY).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    carry = tops.select(_SLICE, F.max("__bm").over(before).alias("__carry"))
+    joined = df.join(carry, _SLICE, "left")
+    best = F.greatest(F.col("__carry"), F.col("__local"))
+    return joined.withColumn(out, best).drop(_SLICE, "__v", "__local", "__carry")
+
+
 def row_number(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], bucket: Column,
                out: str, keep_slice: bool = False) -> DataFrame:
     """1-based position per key along ``order`` (which should be total), as ``row_number()`` would give."""

@@ -192,6 +192,29 @@ def percentiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> Da
         "device_id", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
 
 
+ARRIVAL_SLICE_ROWS = 100_000
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings per UTC day that arrived after a later reading of the same device, and by how much.
+
+    Arrival order is the table's storage order: file, then row position in the
+    file (``_metadata.row_index``). A reading is late when an earlier-arrived
+    reading of its device has a later time; its lateness is the gap in seconds.
+    The daily maximum sizes the late-data cutoff of the heart-rate streams.
+    """
+    r = tables.load(spark, data_dir, "recordings").select(
+        *READING_COLUMNS, F.col("_metadata.file_path").alias("__file"),
+        F.col("_metadata.row_index").alias("__row"))
+    slice_of = F.struct(F.col("__file"), F.floor(F.col("__row") / ARRIVAL_SLICE_ROWS).alias("__n"))
+    seen = sequences.running_max_before(r, ["device_id"], ["__file", "__row"], "time", slice_of, "__latest")
+    lateness = F.when(F.col("__latest") > F.col("time"), F.col("__latest") - F.col("time"))
+    return (seen.withColumn("__late", lateness)
+            .groupBy(reading_date().alias("date"))
+            .agg(F.count(F.lit(1)).alias("readings"), F.count("__late").alias("late_readings"),
+                 F.max("__late").alias("max_lateness_seconds")))
+
+
 def reading_date() -> Column:
     return F.to_date(F.timestamp_seconds(F.floor("time")))
 
