@@ -171,6 +171,9 @@ def test_zorder_reads_fewer_files(spark, small):
     lo, hi = 10, 12
     pred = (F.col("lo_device_id") <= hi) & (F.col("hi_device_id") >= lo)
     assert layout.files_touched(clustered, pred, ["device_id"]) < layout.files_touched(plain.read(), pred, ["device_id"])
+    t0 = readings.agg(F.min("time")).first()[0]
+    in_day = (F.col("lo_time") <= t0 + 86400) & (F.col("hi_time") >= t0)
+    assert layout.files_touched(clustered, in_day, ["time"]) < layout.files_touched(plain.read(), in_day, ["time"])
     assert_same_bag(spark_rows(clustered), spark_rows(readings))
 
 
