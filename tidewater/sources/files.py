@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from tidewater.sources import csv_lines
 
 
-def _qualified_path(spark: SparkSession, root: str) -> str:
+def qualified_path(spark: SparkSession, root: str) -> str:
+    """The path part of a folder's fully qualified URI, as file listings report it."""
     p = spark._jvm.org.apache.hadoop.fs.Path(root)
     fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
     return fs.makeQualified(p).toUri().getPath().rstrip("/")
 
 
 def relative_to(spark: SparkSession, path_col: str, root: str):
-    return F.regexp_extract(F.col(path_col), re.escape(_qualified_path(spark, root)) + r"/(.*)$", 1)
+    return F.regexp_extract(F.col(path_col), re.escape(qualified_path(spark, root)) + r"/(.*)$", 1)
 
 
 def inventory(spark: SparkSession, root: str) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from tidewater import tables
 from tidewater.session import use_utc
 from tidewater.sources import csv_lines as csv
+from tidewater.sources import files
 from tidewater.streaming import runner
 
 RESCUE_COLUMN = "_rescued_data"
@@ -39,16 +40,9 @@ def _schema_file(checkpoint_dir: str) -> str:
     return f"{checkpoint_dir.rstrip('/')}/_schema.json"
 
 
-def _local_path(spark: SparkSession, root: str) -> str:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(root)
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.makeQualified(p).toUri().getPath().rstrip("/")
-
-
 def relative_path(spark: SparkSession, path: Column, root: str) -> Column:
     """A file path relative to the landing root."""
-    return F.regexp_extract(path, re.escape(_local_path(spark, root)) + r"/(.*)$", 1)
+    return F.regexp_extract(path, re.escape(files.qualified_path(spark, root)) + r"/(.*)$", 1)
 
 
 def discover_columns(spark: SparkSession, landing_dir: str) -> list[str]:
