@@ -420,3 +420,19 @@ def test_running_max_before_equals_window(spark):
     w = Window.partitionBy("k").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
     want = df.withColumn("m", F.max("v").over(w))
     assert_same_bag(spark_rows(got), spark_rows(want))
+
+
+def test_stream_expectation_fails_the_batch(spark, small, tmp_path):
+    from tidewater.streaming import pipelines, runner
+    table = tables.VersionedTable(spark, str(tmp_path / "checked"))
+    readings = runner.table_stream(spark, small, "recordings", recordings.readings(spark, small).schema)
+    writer = (readings.writeStream.foreachBatch(pipelines.fail_on_violation(table, recordings.rules()))
+              .option("checkpointLocation", str(tmp_path / "ck")))
+    with pytest.raises(Exception, match="positive_heartrate"):
+        runner.drain(writer)
+    assert not table.exists()
+    good = runner.table_stream(spark, small, "recordings", recordings.readings(spark, small).schema).filter(
+        "heartrate > 0")
+    runner.drain(good.writeStream.foreachBatch(pipelines.fail_on_violation(table, recordings.rules()))
+                 .option("checkpointLocation", str(tmp_path / "ck2")))
+    assert table.read().count() == recordings.readings(spark, small).filter("heartrate > 0").count()

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater import tables
+from tidewater.operators import quality
 from tidewater.plans import recordings as heart
 from tidewater.plans import retail
 from tidewater.streaming import autoload, ingest, runner
@@ -31,6 +32,18 @@ def replace_each_batch(table: tables.VersionedTable):
     return write
 
 
+def fail_on_violation(table: tables.VersionedTable, rules: dict):
+    """A ``foreachBatch`` sink that appends each batch only if no row violates a rule.
+
+    Each batch is staged, its violations counted, and published only when clean;
+    a violating batch raises, so the stream stops with that batch uncommitted
+    and the table unchanged.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        quality.write_or_fail(batch, rules, table)
+    return write
+
+
 class HeartStreams:
     """Bronze, silver and gold hops of the heart-rate pipeline over landed JSON reading files."""
 
