@@ -74,3 +74,14 @@ def test_first_field_and_file_lines(spark):
     files = spark.createDataFrame([("p", "h\nr1\n\nr3\n")], "path string, content string")
     lines = csv_lines.file_lines(files).collect()
     assert [(r.line_number, r.line) for r in lines] == [(1, "h"), (2, "r1"), (3, ""), (4, "r3")]
+
+
+def test_read_lines_numbers_each_file(spark, tmp_path):
+    from tidewater.sources import files
+    # made-up landed files, one ending with a blank line
+    (tmp_path / "a").mkdir()
+    (tmp_path / "a" / "one.csv").write_text("h1,h2\n1,2\n\n", encoding="utf-8")
+    (tmp_path / "two.csv").write_text("h1,h2\n3,4\n", encoding="utf-8")
+    rows = sorted((r.file_name, r.line_number, r.line) for r in files.read_lines(spark, str(tmp_path)).collect())
+    assert rows == [("a/one.csv", 1, "h1,h2"), ("a/one.csv", 2, "1,2"), ("a/one.csv", 3, ""),
+                    ("two.csv", 1, "h1,h2"), ("two.csv", 2, "3,4")]

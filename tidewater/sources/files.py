@@ -36,7 +36,7 @@ def read_lines(spark: SparkSession, root: str) -> DataFrame:
 
     Files are read whole (one task per file), which is what line numbers need.
     """
-    whole = spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(root)
+    whole = spark.read.option("recursiveFileLookup", "true").text(root, wholetext=True)
     files = whole.select(relative_to(spark, "_metadata.file_path", root).alias("path"),
                          F.col("value").alias("content"))
     return csv_lines.file_lines(files)

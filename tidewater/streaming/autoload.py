@@ -56,11 +56,27 @@ def discover_columns(spark: SparkSession, landing_dir: str) -> list[str]:
     return [n or "" for n in names]
 
 
-def saved_schema(spark: SparkSession, landing_dir: str, checkpoint_dir: str, hints: dict[str, str]) -> dict:
-    """The saved column list and hints, discovered and saved on the first run."""
+def infer_hints(spark: SparkSession, landing_dir: str) -> dict[str, str]:
+    """Column types inferred from the files landed so far, in one batch pass (non-string types only)."""
+    whole = (spark.read.option("recursiveFileLookup", "true").text(landing_dir, wholetext=True)
+             .select(F.col("_metadata.file_path").alias("path"), "value"))
+    lines = csv.file_lines(whole.withColumnRenamed("value", "content"))
+    good = csv.data_lines(lines).filter(~F.col("malformed"))
+    return {r["column_name"]: r["data_type"] for r in csv.infer_types(good).collect()
+            if r["data_type"] != "string" and r["column_name"]}
+
+
+def saved_schema(spark: SparkSession, landing_dir: str, checkpoint_dir: str, hints: dict[str, str],
+                 infer: bool = False) -> dict:
+    """The saved column list and hints, discovered (and, with ``infer``, typed) and saved on the first run.
+
+    Explicit hints win over inferred types.
+    """
     text = tables.read_text_file(spark, _schema_file(checkpoint_dir))
     if text:
         return json.loads(text)
+    if infer:
+        hints = {**infer_hints(spark, landing_dir), **hints}
     schema = {"columns": discover_columns(spark, landing_dir), "hints": hints}
     tables.write_text_file(spark, _schema_file(checkpoint_dir), json.dumps(schema))
     return schema
@@ -117,7 +133,8 @@ def _file_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: i
 
 def ingest(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
            hints: dict[str, str] | None = None, evolve: bool = False,
-           max_files_per_trigger: int | None = None, load_time: Column | None = None) -> list[dict]:
+           max_files_per_trigger: int | None = None, load_time: Column | None = None,
+           infer: bool = False) -> list[dict]:
     """Ingest every landed file not seen before into ``table_dir``; returns per-batch progress.
 
     Rows carry ``file_name`` (relative to the landing root), ``line_number``, the
@@ -126,7 +143,7 @@ def ingest(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir
     set and a file brings new columns.
     """
     hints = dict(hints or {})
-    schema = saved_schema(spark, landing_dir, checkpoint_dir, hints)
+    schema = saved_schema(spark, landing_dir, checkpoint_dir, hints, infer=infer)
     columns, hints = schema["columns"], schema["hints"]
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -171,7 +188,8 @@ def table_schema(spark: SparkSession, checkpoint_dir: str) -> T.StructType | Non
         return None
     saved = json.loads(text)
     fields = [T.StructField("file_name", T.StringType()), T.StructField("line_number", T.IntegerType())]
-    hint_types = {"int": T.IntegerType(), "bigint": T.LongType(), "double": T.DoubleType()}
+    hint_types = {"int": T.IntegerType(), "bigint": T.LongType(), "double": T.DoubleType(),
+                  "boolean": T.BooleanType()}
     for c in saved["columns"]:
         fields.append(T.StructField(c, hint_types.get(saved["hints"].get(c), T.StringType())))
     return T.StructType(fields)
