@@ -25,6 +25,8 @@ CASES = {
     "users_delete_where": (users.delete_before, users.DELETE_BEFORE_SQL),
     "users_by_parameter": (users.by_domain, users.BY_DOMAIN_SQL),
     "users_upsert_emails": (users.upsert_emails, users.UPSERT_EMAILS_SQL),
+    "user_cdc_apply": (users.cdc_apply, users.CDC_APPLY_SQL),
+    "users_deep_clone_sync": (user_history.deep_clone_sync, users.CDC_APPLY_SQL),
     "user_history_as_of_version": (user_history.as_of_version, user_history.AS_OF_VERSION_SQL),
     "user_history_as_of_timestamp": (user_history.as_of_timestamp, user_history.AS_OF_TIMESTAMP_SQL),
     "user_change_history": (user_history.change_history, user_history.CHANGE_HISTORY_SQL),
