@@ -178,7 +178,7 @@ ev AS (
 """
 
 EVENT_COUNTS_BY_USER_SQL = _DISTINCT_VALID_EVENTS_SQL + "SELECT user_id, " + ", ".join(
-    f"NULLIF(count_if(event_name = '{n}'), 0) AS {n}" for n in env.EVENT_NAMES
+    f"CAST(NULLIF(count_if(event_name = '{n}'), 0) AS BIGINT) AS {n}" for n in env.EVENT_NAMES
 ) + " FROM ev WHERE user_id IS NOT NULL GROUP BY user_id"
 
 TOP_REVENUE_EVENTS_SQL = _DISTINCT_VALID_EVENTS_SQL + """

@@ -54,7 +54,7 @@ def expectation_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reference SQL (DuckDB) over the input tables registered as views by name.
 FLOW_METRICS_SQL = """
 SELECT origin.pipeline_name AS pipeline_name, origin.flow_name AS flow_name, date_trunc('hour', "timestamp" AT TIME ZONE 'UTC') AS hour,
-       sum(CAST(details->>'$.flow_progress.metrics.num_output_rows' AS BIGINT)) AS output_rows, count(*) AS completions
+       CAST(sum(CAST(details->>'$.flow_progress.metrics.num_output_rows' AS BIGINT)) AS BIGINT) AS output_rows, count(*) AS completions
 FROM pipeline_events
 WHERE event_type = 'flow_progress' AND details->>'$.flow_progress.status' = 'COMPLETED'
 GROUP BY 1, 2, 3
@@ -65,7 +65,7 @@ WITH e AS (
   SELECT unnest(from_json(details->'$.flow_progress.data_quality.expectations',
     '[{"name":"VARCHAR","dataset":"VARCHAR","passed_records":"BIGINT","failed_records":"BIGINT"}]')) AS x
   FROM pipeline_events WHERE event_type = 'flow_progress')
-SELECT x.dataset AS dataset, x.name AS name, sum(x.passed_records) AS passed, sum(x.failed_records) AS failed,
+SELECT x.dataset AS dataset, x.name AS name, CAST(sum(x.passed_records) AS BIGINT) AS passed, CAST(sum(x.failed_records) AS BIGINT) AS failed,
        count(*) AS runs
 FROM e GROUP BY 1, 2
 """

@@ -261,10 +261,11 @@ SELECT mrn, name, CAST(time AS DATE) AS date, avg(heartrate) AS avg_heartrate FR
 QUALITY_METRICS_SQL = """
 WITH r AS (SELECT r.*, p.mrn IS NOT NULL AS known FROM recordings r
            LEFT JOIN (SELECT DISTINCT mrn FROM patients) p ON r.mrn = p.mrn)
-SELECT 'positive_heartrate' AS rule, count_if(heartrate > 0) AS passed,
-       count_if(NOT coalesce(heartrate > 0, false)) AS failed FROM r
-UNION ALL SELECT 'known_patient', count_if(known), count_if(NOT known) FROM r
-UNION ALL SELECT 'recent_time', count_if(time >= 1769904000), count_if(NOT coalesce(time >= 1769904000, false)) FROM r
+SELECT 'positive_heartrate' AS rule, CAST(count_if(heartrate > 0) AS BIGINT) AS passed,
+       CAST(count_if(NOT coalesce(heartrate > 0, false)) AS BIGINT) AS failed FROM r
+UNION ALL SELECT 'known_patient', CAST(count_if(known) AS BIGINT), CAST(count_if(NOT known) AS BIGINT) FROM r
+UNION ALL SELECT 'recent_time', CAST(count_if(time >= 1769904000) AS BIGINT),
+                 CAST(count_if(NOT coalesce(time >= 1769904000, false)) AS BIGINT) FROM r
 """
 
 REPAIR_BACKFILL_SQL = _SILVER_SQL + """

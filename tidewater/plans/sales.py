@@ -197,7 +197,7 @@ FROM i JOIN products p ON it.item_id = p.item_id
 ITEM_QUANTITY_PIVOT_SQL = _DISTINCT_ORDERS_SQL + """
 , i AS (SELECT order_id, unnest(items) AS it FROM o)
 SELECT o.order_id, """ + ", ".join(
-    f"sum(i.it.quantity) FILTER (WHERE i.it.item_id = '{v}') AS {reshape.column_name_for(v)}"
+    f"CAST(sum(i.it.quantity) FILTER (WHERE i.it.item_id = '{v}') AS BIGINT) AS {reshape.column_name_for(v)}"
     for v in CATALOGUE_ITEM_IDS) + """
 FROM o LEFT JOIN i USING (order_id) GROUP BY o.order_id
 """
@@ -210,7 +210,8 @@ FROM o
 """
 
 FLAG_TOTALS_SQL = f"""
-SELECT count(*) AS orders, count_if(mattress) AS mattress_orders, count_if(pillow) AS pillow_orders
+SELECT count(*) AS orders, CAST(count_if(mattress) AS BIGINT) AS mattress_orders,
+       CAST(count_if(pillow) AS BIGINT) AS pillow_orders
 FROM ({FLAGS_SQL})
 """
 
@@ -255,12 +256,12 @@ UNION ALL SELECT 'except', email FROM (SELECT email FROM a EXCEPT SELECT email F
 
 CLICKPATHS_SQL = clickstream._DISTINCT_VALID_EVENTS_SQL + """
 , counts AS (SELECT user_id, """ + ", ".join(
-    f"NULLIF(count_if(event_name = '{n}'), 0) AS {n}" for n in clickstream.env.EVENT_NAMES) + """
+    f"CAST(NULLIF(count_if(event_name = '{n}'), 0) AS BIGINT) AS {n}" for n in clickstream.env.EVENT_NAMES) + """
   FROM ev WHERE user_id IS NOT NULL GROUP BY user_id),
 o AS (SELECT * FROM purchases QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY order_id) = 1),
 i AS (SELECT order_id, unnest(items) AS it FROM o),
 piv AS (SELECT o.order_id, """ + ", ".join(
-    f"sum(i.it.quantity) FILTER (WHERE i.it.item_id = '{v}') AS {reshape.column_name_for(v)}"
+    f"CAST(sum(i.it.quantity) FILTER (WHERE i.it.item_id = '{v}') AS BIGINT) AS {reshape.column_name_for(v)}"
     for v in CATALOGUE_ITEM_IDS) + """
   FROM o LEFT JOIN i USING (order_id) GROUP BY o.order_id),
 u AS (SELECT DISTINCT email, user_id FROM app_users WHERE email IS NOT NULL AND user_id IS NOT NULL)
@@ -272,7 +273,7 @@ FROM o JOIN u ON o.email = u.email JOIN piv ON piv.order_id = o.order_id JOIN co
 
 DAILY_CATEGORY_REVENUE_SQL = _DISTINCT_ORDERS_SQL + """
 , i AS (SELECT order_id, CAST(make_timestamp(transaction_timestamp) AS DATE) AS order_date, unnest(items) AS it FROM o)
-SELECT order_date, p.category, sum(it.item_revenue_in_usd) AS revenue, sum(it.quantity) AS units,
+SELECT order_date, p.category, sum(it.item_revenue_in_usd) AS revenue, CAST(sum(it.quantity) AS BIGINT) AS units,
        count(DISTINCT order_id) AS orders
 FROM i LEFT JOIN products p ON i.it.item_id = p.item_id GROUP BY 1, 2
 """

@@ -166,9 +166,9 @@ AS_OF_TIMESTAMP_SQL = (f"{_HISTORY_SQL}, "
 CHANGE_HISTORY_SQL = _HISTORY_SQL + """
 , p AS (SELECT version, commit_time, type, lag(type) OVER (PARTITION BY user_id ORDER BY version) AS pt FROM h)
 SELECT version, max(commit_time) AS commit_time,
-       count_if((pt IS NULL OR pt = 'delete') AND type <> 'delete') AS num_inserted,
-       count_if(pt IS NOT NULL AND pt <> 'delete' AND type <> 'delete') AS num_updated,
-       count_if(pt IS NOT NULL AND pt <> 'delete' AND type = 'delete') AS num_deleted
+       CAST(count_if((pt IS NULL OR pt = 'delete') AND type <> 'delete') AS BIGINT) AS num_inserted,
+       CAST(count_if(pt IS NOT NULL AND pt <> 'delete' AND type <> 'delete') AS BIGINT) AS num_updated,
+       CAST(count_if(pt IS NOT NULL AND pt <> 'delete' AND type = 'delete') AS BIGINT) AS num_deleted
 FROM p GROUP BY version
 """
 
