@@ -217,7 +217,7 @@ _ITEMS_TYPE = ('[{"coupon":"VARCHAR","item_id":"VARCHAR","item_name":"VARCHAR","
                '"price_in_usd":"DOUBLE","quantity":"BIGINT"}]')
 
 _BRONZE_SELECT = f"""
-  SELECT topic, "partition", "offset", TRY(decode(key)) AS key, make_timestamp(ts_ms * 1000) AS arrival_time,
+  SELECT topic, "partition", "offset", TRY(decode(key)) AS key, make_timestamp(ts_ms * 1000) AT TIME ZONE 'UTC' AS arrival_time,
          txt->>'$.user_id' AS user_id, txt->>'$.device' AS device, txt->>'$.event_name' AS event_name,
          TRY_CAST(txt->>'$.event_timestamp' AS BIGINT) AS event_timestamp,
          TRY_CAST(txt->>'$.event_previous_timestamp' AS BIGINT) AS event_previous_timestamp,

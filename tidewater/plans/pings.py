@@ -41,7 +41,8 @@ def threshold_alert(spark: SparkSession, data_dir: str, threshold: int = ALERT_T
 
 # Reference SQL (DuckDB) over the input tables registered as views by name.
 TUMBLING_SQL = """
-SELECT user_id, time_bucket(INTERVAL '3 minutes', time AT TIME ZONE 'UTC') + INTERVAL '3 minutes' AS window_end,
+SELECT user_id,
+       (time_bucket(INTERVAL '3 minutes', time AT TIME ZONE 'UTC') + INTERVAL '3 minutes') AT TIME ZONE 'UTC' AS window_end,
        avg(ping) AS avg_ping, count(*) AS pings
 FROM pings GROUP BY user_id, time_bucket(INTERVAL '3 minutes', time AT TIME ZONE 'UTC')
 """

@@ -53,7 +53,7 @@ def expectation_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB) over the input tables registered as views by name.
 FLOW_METRICS_SQL = """
-SELECT origin.pipeline_name AS pipeline_name, origin.flow_name AS flow_name, date_trunc('hour', "timestamp" AT TIME ZONE 'UTC') AS hour,
+SELECT origin.pipeline_name AS pipeline_name, origin.flow_name AS flow_name, date_trunc('hour', "timestamp" AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS hour,
        CAST(sum(CAST(details->>'$.flow_progress.metrics.num_output_rows' AS BIGINT)) AS BIGINT) AS output_rows, count(*) AS completions
 FROM pipeline_events
 WHERE event_type = 'flow_progress' AND details->>'$.flow_progress.status' = 'COMPLETED'

@@ -250,12 +250,14 @@ FIX_NEGATIVE_SQL = ("SELECT device_id, mrn, time, CASE WHEN heartrate < 0 THEN -
 
 _SILVER_SQL = """
 WITH s AS (
-  SELECT r.device_id, r.mrn, make_timestamp(CAST(floor(r.time) AS BIGINT) * 1000000) AS time, r.heartrate, p.name
+  SELECT r.device_id, r.mrn, make_timestamp(CAST(floor(r.time) AS BIGINT) * 1000000) AT TIME ZONE 'UTC' AS time,
+         r.heartrate, p.name
   FROM recordings r JOIN patients p ON r.mrn = p.mrn WHERE r.heartrate > 0)
 """
 
 GOLD_SQL = _SILVER_SQL + """
-SELECT mrn, name, CAST(time AS DATE) AS date, avg(heartrate) AS avg_heartrate FROM s GROUP BY mrn, name, CAST(time AS DATE)
+SELECT mrn, name, CAST(time AT TIME ZONE 'UTC' AS DATE) AS date, avg(heartrate) AS avg_heartrate
+FROM s GROUP BY mrn, name, CAST(time AT TIME ZONE 'UTC' AS DATE)
 """
 
 QUALITY_METRICS_SQL = """
@@ -270,8 +272,8 @@ UNION ALL SELECT 'recent_time', CAST(count_if(time >= 1769904000) AS BIGINT),
 
 REPAIR_BACKFILL_SQL = _SILVER_SQL + """
 , rep AS (
-  SELECT r.device_id, r.mrn, make_timestamp(CAST(floor(r.time) AS BIGINT) * 1000000) AS time, abs(r.heartrate) AS heartrate,
-         p.name
+  SELECT r.device_id, r.mrn, make_timestamp(CAST(floor(r.time) AS BIGINT) * 1000000) AT TIME ZONE 'UTC' AS time,
+         abs(r.heartrate) AS heartrate, p.name
   FROM recordings r JOIN patients p ON r.mrn = p.mrn WHERE r.heartrate <= 0)
 SELECT * FROM s
 UNION ALL
