@@ -436,3 +436,20 @@ def test_stream_expectation_fails_the_batch(spark, small, tmp_path):
     runner.drain(good.writeStream.foreachBatch(pipelines.fail_on_violation(table, recordings.rules()))
                  .option("checkpointLocation", str(tmp_path / "ck2")))
     assert table.read().count() == recordings.readings(spark, small).filter("heartrate > 0").count()
+
+
+def test_own_event_log_feeds_the_log_reports(spark, small, tmp_path):
+    from tidewater.plans import pipeline_log
+    checked = recordings.expect_drop(spark, small)
+    kept = checked.rows.count()
+    report = checked.report()["positive_heartrate"]
+    assert report["dropped_records"] + kept == report["input_rows"]
+    log = str(tmp_path / "log")
+    quality.log_flow_progress(spark, log, "heart_monitor", "heart_silver", "u1", kept, checked)
+    quality.log_flow_progress(spark, log, "heart_monitor", "heart_silver", "u2", kept, checked)
+    folder = str(tmp_path / "events")
+    spark.read.parquet(log).write.parquet(os.path.join(folder, "pipeline_events.parquet"))
+    totals = spark_rows(pipeline_log.expectation_totals(spark, folder))
+    assert totals == [("heart_silver", "positive_heartrate", 2 * kept, 2 * report["dropped_records"], 2)]
+    flows = spark_rows(pipeline_log.flow_metrics(spark, folder).select("flow_name", "output_rows", "completions"))
+    assert sum(r[2] for r in flows) == 2 and sum(r[1] for r in flows) == 2 * kept
