@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater import tables
+from tidewater.functions import scalar
 from tidewater.operators import layout, mutation, quality, sequences
 from tidewater.session import work_dir
 
@@ -35,7 +36,7 @@ def patients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reading_time(seconds: Column) -> Column:
     """Epoch seconds (with milliseconds) as a UTC timestamp truncated to whole seconds."""
-    return F.timestamp_seconds(F.floor(seconds))
+    return scalar.epoch_seconds_to_timestamp(seconds)
 
 
 def add_lineage(df: DataFrame, load_time: Column | None = None) -> DataFrame:
