@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import exact_dedup, mixing, packing, toxicity
+from tidewater.llm import (code_length, exact_dedup, html_extract, license_scan, mixing, packing, shingle_join, toxicity,
+                           vector_search)
 from tidewater.llm.staging import count_words, stage
 from tidewater.tables import load
 
@@ -45,3 +46,32 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.train(docs, labels)
     fold = docs.select("doc_id", "text", toxicity.held_out("doc_id", 4).alias("held_out"))
     return toxicity.score(fold, model).select("doc_id", "held_out", "score", "predicted", "offending")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document the group of near duplicates that it belongs to."""
+    return shingle_join.near_duplicates(load(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best matches of every twentieth embedding among all others."""
+    vectors = stage(vector_search.quantised(load(spark, data_dir, "embeddings"), 64), "vectors")
+    return vector_search.top_k(vectors, vectors.where("id % 20 = 0"), 20)
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License phrases and notices of every document."""
+    found = license_scan.scan(load(spark, data_dir, "documents"))
+    return found.withColumnsRenamed({"n_phrases": "n_base", "phrase_labels": "base_labels"})
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document by a model that has not seen the held-out seventh."""
+    docs = load(spark, data_dir, "documents")
+    held_out = toxicity.held_out("doc_id", 7)
+    return code_length.score(docs, docs.where(~held_out)).withColumn("held_out", held_out)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return html_extract.extract(load(spark, data_dir, "pages"))
