@@ -42,8 +42,8 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     ended, upto = [], FIRST_BYTES
     while True:
         split = active.withColumn("lead", F.substring("bytes", 1, upto))
-        # Only groups of two or more are written, so the join knows their true size: it needs no shuffle while
-        # they are few, and can split the rows of a large group otherwise.
+        # Groups are written before the join, whose two sides then are plain shuffles: rows of a large group
+        # can be split among tasks. The hint keeps the join alike at every size.
         groups = stage(split.groupBy("length", "lead").agg(F.count(F.lit(1)).alias("group_size"),
                                                            F.max(f"row.`{id_col}`").alias("keep_id"))
                        .where("group_size > 1"), "radix-groups")
@@ -51,7 +51,7 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         keep = F.when(F.col("group_size").isNull(), F.col(f"row.`{id_col}`")).otherwise(F.col("keep_id")).alias("keep_id")
         again = F.col("group_size").isNotNull() & (F.col("length") > upto)
         text = F.col("text") if keep_text else F.lit(None).cast("string")
-        parts = stage(split.join(groups, ["length", "lead"], "left").select(
+        parts = stage(split.join(groups.hint("merge"), ["length", "lead"], "left").select(
             "row", "length", size, keep, again.alias("again"), text.alias("text"),
             F.when(again, F.col("bytes")).alias("bytes")), "radix")
         ended.append(parts.where(~F.col("again")))
