@@ -115,8 +115,10 @@ def fit(texts: list[str | None], labels: np.ndarray, steps: int = 150, rate: flo
     if not 0 < toxic < 1:
         return Model(weights, 30.0 if toxic else -30.0)
     numbers = Numbers()
-    words, lengths, counts = sentence_words(texts, numbers, np.int64)
-    parts = np.array([features(w) for w in numbers] or np.zeros((0, 4)), np.int64).reshape(-1, 4)
+    # A few texts at a time: split texts take many times the memory of their word numbers.
+    found = [sentence_words(texts[i:i + 256], numbers, np.int32) for i in range(0, len(texts), 256)]
+    words, lengths, counts = (np.concatenate(part) for part in zip(*found))
+    parts = np.array([features(w) for w in numbers] or np.zeros((0, 4)), np.int32).reshape(-1, 4)
     seen = np.bincount(words, minlength=len(numbers))
     common = np.bincount(parts.ravel(), np.repeat(seen, 4), BUCKETS) >= MIN_SENTENCES
     bias = float(np.log(toxic / counts.mean()))
