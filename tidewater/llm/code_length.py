@@ -94,20 +94,22 @@ class ContextTree:
     """Chances of a 1 and weights of every node."""
 
     def __init__(self, tables: np.ndarray, parents: np.ndarray):
-        zeros, ones = tables[:, 0].astype(float), tables[:, 1].astype(float)
-        self.seen = zeros + ones > 0
-        self.chance = ((ones + 0.5) / (zeros + ones + 1)).astype(np.float32)
-        self.own = np.ones(self.chance.shape, np.float32)
+        self.seen = np.zeros((DEPTH + 1, SLOTS), bool)
+        self.chance = np.zeros((DEPTH + 1, SLOTS), np.float32)
+        self.own = np.ones((DEPTH + 1, SLOTS), np.float32)
         longer = np.zeros(SLOTS)
         for d in range(DEPTH, -1, -1):
-            estimate = (_log_gamma(zeros[d] + 0.5) + _log_gamma(ones[d] + 0.5) - np.log(np.pi)
-                        - _log_gamma(zeros[d] + ones[d] + 1))
+            zeros, ones = tables[d].astype(float)
+            self.seen[d] = zeros + ones > 0
+            self.chance[d] = (ones + 0.5) / (zeros + ones + 1)
+            estimate = (_log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - np.log(np.pi)
+                        - _log_gamma(zeros + ones + 1))
             if d < DEPTH:
                 both = np.logaddexp(estimate, longer)
                 self.own[d] = np.exp(estimate - both)
                 estimate = both - np.log(2)
             if d:
-                longer = np.bincount(parents[d][self.seen[d]], estimate[self.seen[d]], SLOTS)
+                longer = np.bincount(parents[d][self.seen[d]].astype(np.int64), estimate[self.seen[d]], SLOTS)
 
     def log10(self, words: list[bytes]) -> np.ndarray:
         """Log probability of each word; longer contexts take part as far as the corpus has them."""
@@ -173,7 +175,7 @@ def train(vocabulary: DataFrame) -> ContextTree:
     for row in vocabulary.select("word", "n").mapInArrow(fill, schema).groupBy("chunk").applyInPandas(add, schema).collect():
         flat[row["chunk"]] = np.frombuffer(row["counts"], np.float32)
     flat = flat.reshape(-1, SLOTS)
-    return ContextTree(flat[:2 * (DEPTH + 1)].reshape(DEPTH + 1, 2, SLOTS), flat[2 * (DEPTH + 1):].astype(np.int64))
+    return ContextTree(flat[:2 * (DEPTH + 1)].reshape(DEPTH + 1, 2, SLOTS), flat[2 * (DEPTH + 1):])
 
 
 class WordScores:

@@ -344,7 +344,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     docs = docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), F.col(f"`{text_col}`").alias("text"))
     alone = stage(unlinkable(docs), "unlinkable")
-    rest = stage(shingled(docs.join(alone, "doc_id", "left_anti")), "shingled")
+    rest = stage(shingled(docs.join(alone.hint("merge"), "doc_id", "left_anti")), "shingled")
     named = rest.where("doc_id IS NOT NULL AND n_shingles > 0")
     sets = stage(named.groupBy("digest").agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"),
                                              F.first("shingles").alias("shingles")), "distinct-sets")
