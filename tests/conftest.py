@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import datetime as dt
-import math
 import os
 import tempfile
-from decimal import Decimal
 
 import duckdb
 import pytest
 
+from testpaths import data_root, sf_dir
 from tidewater.session import build_session
 
 TABLES = ["envelopes", "purchases", "app_users", "user_updates", "products", "recordings", "patients",
@@ -18,14 +16,6 @@ TABLES = ["envelopes", "purchases", "app_users", "user_updates", "products", "re
           "lineitem", "part", "supplier", "nation", "region"]
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def sf_dir(sf: str = "sf0.01") -> str:
-    return os.path.join(data_root(), sf)
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="tidewater-tests-")
@@ -62,50 +52,3 @@ def duck(data_dir):
         if os.path.exists(path):
             con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     return con
-
-
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6) if abs(v) < 1e12 else float(f"{v:.12g}")
-    if isinstance(v, Decimal):
-        return _norm(float(v))
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(_norm(x) for x in v.values())
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, (bytes, bytearray)):
-        return bytes(v)
-    if isinstance(v, bool):
-        return v
-    if isinstance(v, int):
-        return v
-    return v
-
-
-def spark_rows(df) -> list[tuple]:
-    return [tuple(_norm(x) for x in r) for r in df.collect()]
-
-
-def duck_rows(con, sql: str) -> list[tuple]:
-    return [tuple(_norm(x) for x in r) for r in con.sql(sql).fetchall()]
-
-
-def as_bag(rows: list[tuple]) -> list[tuple]:
-    return sorted(rows, key=repr)
-
-
-def assert_same_bag(actual: list[tuple], expected: list[tuple]) -> None:
-    assert len(actual) == len(expected), f"row count {len(actual)} != {len(expected)}"
-    a, e = as_bag(actual), as_bag(expected)
-    for x, y in zip(a, e):
-        assert x == y, f"first differing row:\n spark  {x}\n oracle {y}"

@@ -9,7 +9,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_bag, sf_dir, spark_rows
+from rowbags import assert_same_bag, spark_rows
+from testpaths import sf_dir
 from tidewater import tables
 from tidewater.operators import constraints, history, layout, quality
 from tidewater.plans import (catalog, customers, purchases, recordings, sales, user_history, users)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from conftest import spark_rows
+from rowbags import spark_rows
 from tidewater.operators import mutation
 
 keys = st.one_of(st.none(), st.integers(min_value=0, max_value=6))

@@ -9,39 +9,40 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from conftest import assert_same_bag, spark_rows
+from rowbags import assert_same_bag, spark_rows
 from tidewater.operators import cleaning, constraints, history, mutation, reshape, sequences
 
 
-# All names and values in these fixtures are made up for the tests.
+PARCELS = "code string, depot string, kg double"
+
+
 @pytest.fixture(scope="module")
-def students(spark):
-    return spark.createDataFrame(
-        [(1, "Yve", 1.0), (2, "Omar", 2.5), (3, "Elia", 3.3), (4, "Ted", 4.7), (5, "Tiffany", 5.5), (6, "Vini", 6.3)],
-        "id int, name string, value double")
-
-
-def test_students_update_delete_merge(spark, students):
-    bumped = mutation.update_where(students, F.col("name").like("T%"), {"value": F.col("value") + 1})
-    trimmed = mutation.delete_where(bumped, F.col("value") > 6)
-    feed = spark.createDataFrame(
-        [(2, "Omar", 15.2, "update"), (3, "", None, "delete"), (7, "Blue", 7.7, "insert"),
-         (11, "Diya", 8.8, "update")], "id int, name string, value double, type string")
-    result = mutation.merge(trimmed, feed, ["id"], [
-        mutation.WhenMatchedUpdate(condition="s.type = 'update'"),
-        mutation.WhenMatchedDelete(condition="s.type = 'delete'"),
-        mutation.WhenNotMatchedInsert(condition="s.type = 'insert'"),
+def parcels(spark):
+    return spark.createDataFrame([("p-1", "north", 4.0), ("p-2", None, 12.5), ("p-3", "south", None)], PARCELS)
+
+
+def test_unknown_conditions_leave_rows_alone(spark, parcels):
+    heavier = mutation.update_where(parcels, F.col("kg") > 4, {"depot": F.lit("freight")})
+    assert sorted(r.depot or "" for r in heavier.collect()) == ["freight", "north", "south"]
+    assert sorted(r.code for r in mutation.delete_where(parcels, F.col("kg") < 10).collect()) == ["p-2", "p-3"]
+
+
+def test_merge_applies_the_clause_of_each_row(spark, parcels):
+    scans = spark.createDataFrame([("p-1", "lost", None), ("p-3", "weighed", 2.25), ("p-8", "weighed", 1.0), ("p-9", "lost", None)],
+                                  "code string, event string, kg double")
+    merged = mutation.merge(parcels, scans, ["code"], [
+        mutation.WhenMatchedDelete(condition="s.event = 'lost'"),
+        mutation.WhenMatchedUpdate(set={"kg": "s.kg"}, condition="s.event = 'weighed'"),
+        mutation.WhenNotMatchedInsert(condition="s.event = 'weighed'"),
     ])
-    rows = sorted((r.id, r.value) for r in result.table.collect())
-    assert rows == [(1, 1.0), (2, 15.2), (4, 5.7), (7, 7.7)]
-    counts = result.counts()
-    assert counts["num_inserted"] + counts["num_updated"] + counts["num_deleted"] == 3
+    assert sorted((r.code, r.kg) for r in merged.table.collect()) == [("p-2", 12.5), ("p-3", 2.25), ("p-8", 1.0)]
+    assert merged.counts() == {"num_inserted": 1, "num_updated": 1, "num_deleted": 1}
 
 
-def test_merge_rejects_ambiguous_source(spark, students):
-    source = spark.createDataFrame([(1, "a", 9.0), (1, "b", 8.0)], "id int, name string, value double")
+def test_merge_rejects_ambiguous_source(spark, parcels):
+    twice = parcels.where("code = 'p-1'").union(parcels.where("code = 'p-1'"))
     with pytest.raises(ValueError):
-        mutation.merge(students, source, ["id"], [mutation.WhenMatchedUpdate()])
+        mutation.merge(parcels, twice, ["code"], [mutation.WhenMatchedUpdate()])
 
 
 def test_merge_null_keys_never_match(spark):
@@ -51,86 +52,41 @@ def test_merge_null_keys_never_match(spark):
     assert sorted(spark_rows(out.table), key=repr) == sorted([(None, 1), (1, 20), (None, 10)], key=repr)
 
 
-BEANS = "name string, color string, grams float, delicious boolean"
-
-
-def test_beans_versions(spark):
-    v1 = spark.createDataFrame([("black", "black", 500.0, True), ("lentils", "brown", 1000.0, True),
-                                ("jelly", "rainbow", 42.5, False)], BEANS)
-    v2 = v1.unionByName(spark.createDataFrame([("pinto", "brown", 1.5, True), ("green", "green", 178.3, True),
-                                               ("beanbag chair", "white", 40000.0, False)], BEANS))
-    assert v2.count() == 6
-    v3 = mutation.update_where(v2, F.col("name") == "jelly", {"delicious": F.lit(True)})
-    v4 = mutation.update_where(v3, F.col("name") == "pinto", {"grams": F.lit(1500)})
-    assert int(v4.agg(F.sum("grams")).first()[0]) == 43220
-    v5 = mutation.delete_where(v4, ~F.col("delicious"))
-    assert v5.count() == 5
-    new = spark.createDataFrame([("black", "black", 60.5, True), ("lentils", "green", 500.0, True),
-                                 ("kidney", "red", 387.2, True), ("castor", "brown", 25.0, False)], BEANS)
-    v6 = mutation.merge(v5, new, ["name", "color"], [
-        mutation.WhenMatchedUpdate(set={"grams": "t.grams + s.grams"}),
-        mutation.WhenNotMatchedInsert(condition="s.delicious"),
-    ])
-    assert v6.table.count() == 7
-    assert v6.counts() == {"num_inserted": 2, "num_updated": 1, "num_deleted": 0}
-    # Versions as a history keyed by name and color; restoring version 5 gives its 5 rows back.
-    keyed = [(i, df.select(F.concat_ws("/", "name", "color").alias("k"), "grams", "delicious"))
-             for i, df in enumerate([v1, v2, v3, v4, v5, v6.table], start=1)]
-    rows = None
-    spec = history.HistorySpec(key="k", values=["grams", "delicious"])
-    prev = None
-    for version, state in keyed:
-        changes = (state.withColumn("type", F.lit("update")) if prev is None else
-                   history.diff_states(prev, state, "k", spec.values)
-                   .filter(F.col("change") == "added").drop("change").withColumn("type", F.lit("update"))
-                   .unionByName(prev.join(state.select("k"), "k", "left_anti").withColumn("type", F.lit("delete"))))
-        stamped = changes.withColumn("version", F.lit(version)).withColumn(
-            "commit_time", F.lit(dt.datetime(2026, 2, 1) + dt.timedelta(days=version)))
-        rows = stamped if rows is None else rows.unionByName(stamped)
-        prev = state
-    restore = history.restore_rows(rows, spec, 5, F.lit(dt.datetime(2026, 3, 1)))
-    after = history.as_of_version(rows.unionByName(restore.select(*rows.columns)), spec, 7)
-    assert after.count() == 5
-    assert_same_bag(spark_rows(after.drop("version")), spark_rows(history.as_of_version(rows, spec, 5).drop("version")))
-
-
-def test_seat_swap_offsets(spark):
-    seats = spark.createDataFrame([(1, "Abbot"), (2, "Doris"), (3, "Emerson"), (4, "Green"), (5, "Jeames")],
-                                  "id int, Name string")
-    by3 = dict(spark_rows(sequences.swap_by_offset(seats, "id", "Name", 3)))
-    assert [by3[i] for i in range(1, 6)] == ["Green", "Doris", "Emerson", "Abbot", "Jeames"]
-    by1 = dict(spark_rows(sequences.swap_by_offset(seats, "id", "Name", 1)))
-    assert [by1[i] for i in range(1, 6)] == ["Doris", "Abbot", "Green", "Emerson", "Jeames"]
-
-
-def test_result_streaks(spark):
-    days = ["Won", "Won", "Won", "Lost", "Lost", "Lost", "Won"]
-    df = spark.createDataFrame([(1, f"2020-06-0{i + 1}", s) for i, s in enumerate(days)],
-                               "team int, Event_Date string, Event_Status string")
-    out = sequences.runs(df, ["team"], ["Event_Date"], "Event_Status", "Event_Date", F.lit(0))
-    got = sorted(((r.Event_Status, r.start, r.end) for r in out.collect()), key=lambda x: x[1], reverse=True)
-    assert got == [("Won", "2020-06-07", "2020-06-07"), ("Lost", "2020-06-04", "2020-06-06"),
-                   ("Won", "2020-06-01", "2020-06-03")]
-
-
-def test_championship_unpivot_counts(spark):
-    wins = spark.createDataFrame([(2017, 2, 1, 1, 2), (2018, 3, 1, 3, 2), (2019, 3, 1, 1, 3)],
-                                 "year long, wimbledon long, french_open long, us_open long, au_open long")
-    stacked = reshape.unpivot(wins, ["year"], ["wimbledon", "french_open", "us_open", "au_open"], "event", "player")
-    counts = dict(spark_rows(stacked.groupBy("player").count()))
-    assert counts == {1: 5, 2: 3, 3: 4}
-
-
-def test_union_by_name_and_append_alignment(spark):
-    a = spark.createDataFrame([(1, 2, 3)], "col0 int, col1 int, col2 int")
-    b = spark.createDataFrame([(4, 5, 6)], "col1 int, col2 int, col3 int")
-    assert sorted(spark_rows(a.unionByName(b, allowMissingColumns=True)), key=repr) == \
-        sorted([(1, 2, 3, None), (None, 4, 5, 6)], key=repr)
+def test_restore_undoes_every_kind_of_later_change(spark):
+    spec = history.HistorySpec(key="code", values=["depot"])
+    when = lambda version: dt.datetime(2026, 2, version)
+    log = [("kept", "a", "insert", 1), ("moved", "a", "insert", 1), ("gone", "a", "insert", 1), ("moved", "b", "update", 2),
+           ("gone", None, "delete", 2), ("new", "c", "insert", 3)]
+    rows = spark.createDataFrame([(*r, when(r[3])) for r in log],
+                                 "code string, depot string, type string, version int, commit_time timestamp")
+    undo = history.restore_rows(rows, spec, 1, F.lit(when(20)))
+    assert {r.code for r in undo.collect()} == {"moved", "gone", "new"}
+    after = history.as_of_version(rows.unionByName(undo.select(*rows.columns)), spec, 4)
+    assert sorted((r.code, r.depot) for r in after.collect()) == [("gone", "a"), ("kept", "a"), ("moved", "a")]
+
+
+@pytest.mark.parametrize("offset", [1, 2, 5])
+def test_odd_rows_take_later_values_and_even_rows_earlier_ones(spark, offset):
+    n = 11
+    df = spark.createDataFrame([(i, f"bay {i * i}") for i in range(1, n + 1)], "id int, load string")
+    partner = {i: i + offset if i % 2 else i - offset for i in range(1, n + 1)}
+    want = {i: f"bay {(j if 1 <= j <= n else i) ** 2}" for i, j in partner.items()}
+    assert dict(spark_rows(sequences.swap_by_offset(df, "id", "load", offset))) == want
+
+
+def test_unpivot_keeps_missing_values_countable(spark):
+    shifts = spark.createDataFrame([("mon", "kim", "ada"), ("tue", None, "kim")], "day string, early string, late string")
+    stacked = reshape.unpivot(shifts, ["day"], ["early", "late"], "shift", "who")
+    assert dict(spark_rows(stacked.where("who IS NOT NULL").groupBy("who").count())) == {"ada": 1, "kim": 2}
+
+
+def test_append_alignment_needs_leave_to_add_columns(spark):
+    stored = spark.createDataFrame([("p-1", 4.0)], "code string, kg double")
+    extra = spark.createDataFrame([("cold", "p-2")], "zone string, code string")
     with pytest.raises(constraints.ConstraintViolation):
-        constraints.align_for_append(a.schema, b)
-    schema, aligned = constraints.align_for_append(a.schema, b, evolve=True)
-    assert schema.fieldNames() == ["col0", "col1", "col2", "col3"]
-    assert spark_rows(aligned) == [(None, 4, 5, 6)]
+        constraints.align_for_append(stored.schema, extra)
+    schema, aligned = constraints.align_for_append(stored.schema, extra, evolve=True)
+    assert schema.fieldNames() == ["code", "kg", "zone"] and spark_rows(aligned) == [("p-2", None, "cold")]
 
 
 def test_generated_and_check_constraints(spark):

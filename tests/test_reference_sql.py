@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_bag, duck_rows, spark_rows
+from rowbags import assert_same_bag, duck_rows, spark_rows
 from tidewater.plans import (catalog, clickstream, customers, pings, pipeline_log, purchases, recordings,
                              sales, user_history, users, warehouse)
 
