@@ -168,7 +168,8 @@ def test_zorder_reads_fewer_files(spark, small):
     readings = recordings.readings(spark, small)
     plain = tables.VersionedTable(spark, os.path.join(spark.conf.get("spark.checkpoint.dir"), "plain-readings"))
     plain.commit(readings.repartition(16))
-    clustered = recordings.zorder_cluster(spark, small)
+    size = os.path.getsize(os.path.join(small, "recordings.parquet"))
+    clustered = recordings.zorder_cluster(spark, small, target_bytes=math.ceil(size / 16))
     lo, hi = 10, 12
     pred = (F.col("lo_device_id") <= hi) & (F.col("hi_device_id") >= lo)
     assert layout.files_touched(clustered, pred, ["device_id"]) < layout.files_touched(plain.read(), pred, ["device_id"])
@@ -423,20 +424,33 @@ def test_running_max_before_equals_window(spark):
     assert_same_bag(spark_rows(got), spark_rows(want))
 
 
-def test_stream_expectation_fails_the_batch(spark, small, tmp_path):
+def test_stream_expectation_appends_clean_batches_only(spark, tmp_path):
+    from tidewater.streaming import pipelines
+    root = str(tmp_path / "checked")
+    write = pipelines.fail_on_violation(spark, root, recordings.rules())
+
+    def batch(*rates):
+        return spark.createDataFrame([(r,) for r in rates], "heartrate double")
+
+    write(batch(61.0, 62.0), 0)
+    write(batch(63.0), 1)
+    with pytest.raises(quality.ExpectationFailed, match="positive_heartrate"):
+        write(batch(64.0, -1.0), 2)
+    assert sorted(r[0] for r in pipelines.checked_batches(spark, root).collect()) == [61.0, 62.0, 63.0]
+    write(batch(63.0), 1)  # replayed after a failure
+    write(batch(64.0), 2)  # repaired at the source
+    assert sorted(r[0] for r in pipelines.checked_batches(spark, root).collect()) == [61.0, 62.0, 63.0, 64.0]
+
+
+def test_stream_with_a_violation_stops_and_publishes_nothing(spark, small, tmp_path):
     from tidewater.streaming import pipelines, runner
-    table = tables.VersionedTable(spark, str(tmp_path / "checked"))
+    root = str(tmp_path / "checked")
     readings = runner.table_stream(spark, small, "recordings", recordings.readings(spark, small).schema)
-    writer = (readings.writeStream.foreachBatch(pipelines.fail_on_violation(table, recordings.rules()))
-              .option("checkpointLocation", str(tmp_path / "ck")))
     with pytest.raises(Exception, match="positive_heartrate"):
-        runner.drain(writer)
-    assert not table.exists()
-    good = runner.table_stream(spark, small, "recordings", recordings.readings(spark, small).schema).filter(
-        "heartrate > 0")
-    runner.drain(good.writeStream.foreachBatch(pipelines.fail_on_violation(table, recordings.rules()))
-                 .option("checkpointLocation", str(tmp_path / "ck2")))
-    assert table.read().count() == recordings.readings(spark, small).filter("heartrate > 0").count()
+        runner.drain(readings.writeStream.foreachBatch(pipelines.fail_on_violation(spark, root, recordings.rules()))
+                     .option("checkpointLocation", str(tmp_path / "ck")))
+    with pytest.raises(FileNotFoundError):
+        pipelines.checked_batches(spark, root)
 
 
 def test_own_event_log_feeds_the_log_reports(spark, small, tmp_path):

@@ -125,12 +125,15 @@ def purge_split(history: DataFrame, spec: HistorySpec, cutoff: Column) -> tuple[
 
 
 class HistoryTable:
-    """A history table stored under a folder, with its retention cutoff recorded beside it.
+    """A history table stored under a folder, with its retention cutoff recorded beside its rows.
 
     Reading a version committed before the cutoff raises instead of returning
-    partial data.
+    partial data. Rows and cutoff are published together, and a cutoff stays in
+    force for every later write, since purged rows do not come back.
     """
 
+    RETENTION_FILE = "_retention.json"
+
     def __init__(self, spark: SparkSession, root: str, spec: HistorySpec):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -138,14 +141,19 @@ class HistoryTable:
         self.table = tables.VersionedTable(spark, f"{self.root}/rows")
 
     def write(self, history: DataFrame, cutoff: str | None = None) -> None:
-        self.table.commit(history)
-        tables.write_text_file(self.spark, f"{self.root}/_retention.json", json.dumps({"cutoff": cutoff}))
+        """Replace the rows. ``cutoff`` (UTC, 'yyyy-MM-dd HH:mm:ss') moves the retention cutoff forward, never back."""
+        known = [c for c in (self.cutoff(), cutoff) if c is not None]
+        staged = self.table.stage(history)
+        tables.write_text_file(self.spark, f"{staged}/{self.RETENTION_FILE}",
+                               json.dumps({"cutoff": max(known, default=None)}))
+        self.table.publish(staged)
 
     def rows(self) -> DataFrame:
         return self.table.read()
 
     def cutoff(self) -> str | None:
-        meta = tables.read_text_file(self.spark, f"{self.root}/_retention.json")
+        path = self.table.current_path()
+        meta = tables.read_text_file(self.spark, f"{path}/{self.RETENTION_FILE}") if path else None
         return json.loads(meta)["cutoff"] if meta else None
 
     def purge(self, now: str, retain_hours: float, override: bool = False, dry_run: bool = False) -> DataFrame:
@@ -159,6 +167,10 @@ class HistoryTable:
         self.write(kept, cutoff_text)
         return self.rows()
 
+    def current(self) -> DataFrame:
+        """The latest state, readable whatever was purged: the last row of every key is always kept."""
+        return _latest(self.rows(), self.spec)
+
     def as_of_version(self, n: int) -> DataFrame:
         """State at version ``n``; raises when that version was committed before the retention cutoff."""
         cutoff = self.cutoff()

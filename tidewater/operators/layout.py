@@ -38,13 +38,17 @@ def table_detail(spark: SparkSession, path: str) -> DataFrame:
     ).withColumn("num_rows", num_rows)
 
 
+def file_count(spark: SparkSession, path: str, target_bytes: int = TARGET_FILE_BYTES) -> int:
+    """How many files of about ``target_bytes`` hold the Parquet data under ``path``."""
+    total = data_files(spark, path).agg(F.sum("length")).first()[0] or 0
+    return max(1, math.ceil(total / target_bytes))
+
+
 def compact(table: tables.VersionedTable, target_bytes: int = TARGET_FILE_BYTES) -> str:
     """Rewrite the current version into about ``ceil(total bytes / target)`` files; rows are unchanged."""
     spark = table.spark
     current = table.current_path()
-    total = data_files(spark, current).agg(F.sum("length")).first()[0] or 0
-    n = max(1, math.ceil(total / target_bytes))
-    return table.commit(spark.read.parquet(current).repartition(n))
+    return table.commit(spark.read.parquet(current).repartition(file_count(spark, current, target_bytes)))
 
 
 def _interleave(a: Column, b: Column, bits: int) -> Column:

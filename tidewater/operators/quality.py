@@ -46,9 +46,17 @@ class Checked:
         return {r: {name: n, "input_rows": total} for r, n in self.failed().items()}
 
 
-def _observe(df: DataFrame, rules: dict[str, Column]) -> tuple[DataFrame, Observation]:
-    obs = Observation()
-    aggs = [F.count(F.lit(1)).alias("input_rows")]
+def _passes_all(rules: dict[str, Column]) -> Column:
+    keep = F.lit(True)
+    for rule in rules.values():
+        keep = keep & passes(rule)
+    return keep
+
+
+def _observe(df: DataFrame, rules: dict[str, Column], metric: str = "failed_records") -> tuple[DataFrame, Observation]:
+    """Observe, under the rules' names, the input rows, the rows breaking any rule (``metric``) and each rule's."""
+    obs = Observation(",".join(rules))
+    aggs = [F.count(F.lit(1)).alias("input_rows"), F.count_if(~_passes_all(rules)).alias(metric)]
     aggs += [F.count_if(~passes(rule)).alias(f"failed_{name}") for name, rule in rules.items()]
     return df.observe(obs, *aggs), obs
 
@@ -61,11 +69,8 @@ def expect_warn(df: DataFrame, rules: dict[str, Column]) -> Checked:
 
 def expect_drop(df: DataFrame, rules: dict[str, Column]) -> Checked:
     """Keep only rows passing every rule; count the dropped rows per rule."""
-    observed, obs = _observe(df, rules)
-    keep = F.lit(True)
-    for rule in rules.values():
-        keep = keep & passes(rule)
-    return Checked(observed.filter(keep), obs, tuple(rules), "drop")
+    observed, obs = _observe(df, rules, "dropped_records")
+    return Checked(observed.filter(_passes_all(rules)), obs, tuple(rules), "drop")
 
 
 def quarantine(df: DataFrame, rule: Column) -> DataFrame:

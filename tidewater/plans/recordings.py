@@ -94,7 +94,7 @@ def expect_drop(spark: SparkSession, data_dir: str) -> quality.Checked:
 
 
 def expect_drop_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings passing heartrate > 0; the dropped count is observed as ``failed_positive_heartrate``."""
+    """Readings passing heartrate > 0; ``dropped_records`` is observed under ``positive_heartrate``."""
     return expect_drop(spark, data_dir).rows
 
 
@@ -103,7 +103,7 @@ def expect_warn(spark: SparkSession, data_dir: str) -> quality.Checked:
 
 
 def expect_warn_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All readings; violations of heartrate > 0 are observed as ``failed_positive_heartrate``."""
+    """All readings; ``failed_records`` is observed under ``positive_heartrate``."""
     return expect_warn(spark, data_dir).rows
 
 
@@ -232,8 +232,12 @@ def overwrite_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*READING_COLUMNS, "date")
 
 
-def zorder_cluster(spark: SparkSession, data_dir: str, num_files: int = 16) -> DataFrame:
-    """Rewrite the readings clustered on (device_id, time) by Z-order; returns the rewritten table."""
+def zorder_cluster(spark: SparkSession, data_dir: str, target_bytes: int = layout.TARGET_FILE_BYTES) -> DataFrame:
+    """Rewrite the readings clustered on (device_id, time) by Z-order; returns the rewritten table.
+
+    The number of files follows from the size of the readings table.
+    """
+    num_files = layout.file_count(spark, f"{data_dir.rstrip('/')}/recordings.parquet", target_bytes)
     table = tables.VersionedTable(spark, work_dir(spark, "readings_clustered"))
     table.commit(layout.zorder_layout(readings(spark, data_dir), ["device_id", "time"], num_files))
     return table.read()

@@ -9,9 +9,6 @@ from tidewater import tables
 from tidewater.operators import reshape
 from tidewater.plans import clickstream
 
-# The product catalogue is a fixed lookup; this bounds what may be broadcast
-# or turned into pivot headings.
-MAX_CATALOGUE_ITEMS = 1000
 # The shop's catalogue item ids in their published order (pivot column order).
 CATALOGUE_ITEM_IDS = ["MAT-PLUSH-K", "MAT-PLUSH-Q", "MAT-FIRM-K", "MAT-FIRM-Q", "MAT-FIRM-T", "PIL-DOWN-S",
                       "PIL-DOWN-K", "PIL-FOAM-S", "TOP-GEL-Q", "TOP-GEL-K", "SHT-LINEN-Q", "BLK-WOOL-K"]
@@ -25,7 +22,7 @@ def orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.bounded_broadcast(tables.load(spark, data_dir, "products"), MAX_CATALOGUE_ITEMS)
+    return tables.load(spark, data_dir, "products")
 
 
 def catalogue_item_ids(spark: SparkSession, data_dir: str) -> list[str]:
@@ -33,10 +30,7 @@ def catalogue_item_ids(spark: SparkSession, data_dir: str) -> list[str]:
 
     Known ids keep the catalogue's published order; any other id follows, sorted.
     """
-    rows = (tables.load(spark, data_dir, "products").select("item_id").distinct()
-            .limit(MAX_CATALOGUE_ITEMS + 1).collect())
-    if len(rows) > MAX_CATALOGUE_ITEMS:
-        raise ValueError("catalogue too large to pivot on")
+    rows = catalogue(spark, data_dir).select("item_id").distinct().collect()
     ids = {r[0] for r in rows if r[0] is not None}
     known = [i for i in CATALOGUE_ITEM_IDS if i in ids]
     return known + sorted(ids - set(known))

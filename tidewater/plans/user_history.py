@@ -49,16 +49,14 @@ def snapshot_diff(spark: SparkSession, data_dir: str, a: int = DIFF_FROM, b: int
 def restore_version(spark: SparkSession, data_dir: str, n: int = RESTORE_TO) -> DataFrame:
     """Commit a new version that returns the users to version ``n``; returns the appended rows.
 
-    The new history (old rows plus the restore rows) is written as a new table
-    version; earlier versions read as before.
+    Only the restore rows are written. The history continues as its old rows
+    plus these, so earlier versions read as before. There are no rows when the
+    users already equal version ``n``.
     """
-    hist = user_history(spark, data_dir)
-    restore = h.restore_rows(hist, SPEC, n, F.current_timestamp())
-    table = tables.VersionedTable(spark, work_dir(spark, "user_history_restored"))
-    path = table.commit(hist.unionByName(restore))
-    latest = spark.read.parquet(path)
-    top = latest.select(F.max("version")).scalar()
-    return latest.filter(F.col("version") == top).select("user_id", "email", "updated", "type", "version")
+    restore = h.restore_rows(user_history(spark, data_dir), SPEC, n, F.current_timestamp())
+    appended = tables.VersionedTable(spark, work_dir(spark, "user_history_restored"))
+    appended.commit(restore)
+    return appended.read().select("user_id", "email", "updated", "type", "version")
 
 
 def retention_purge(spark: SparkSession, data_dir: str, now: str = PURGE_NOW,
@@ -70,33 +68,48 @@ def retention_purge(spark: SparkSession, data_dir: str, now: str = PURGE_NOW,
     return table.purge(now, retain_hours, override=override, dry_run=dry_run).select(*HISTORY_COLUMNS)
 
 
-def sync_clone(clone: tables.VersionedTable, source: DataFrame) -> dict[str, int]:
-    """Bring a clone up to date with its source by rewriting only the rows that differ.
+class SyncedClone:
+    """An independent copy of a table that is brought up to date by writing only the rows that differ.
 
-    Rows are compared whole, as bags (NULL equals NULL, repeats counted), so
-    sources with repeated keys sync exactly. Returns the rows removed and added.
+    The clone is kept as additions and removals: each sync appends one row per
+    distinct differing row, with the change in its number of copies. Rows are
+    compared whole, as bags (NULL equals NULL), so repeated rows sync exactly.
+    The first sync writes the full copy.
     """
-    current = clone.read().select(*source.columns)
-    removed = current.exceptAll(source)
-    added = source.exceptAll(current)
-    table_path = clone.commit(current.exceptAll(removed).unionByName(added))
-    counts = {"removed": removed.count(), "added": added.count()}
-    tables.write_text_file(clone.spark, f"{table_path}/_sync.json",
-                           '{"removed": %d, "added": %d}' % (counts["removed"], counts["added"]))
-    return counts
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.changes = tables.VersionedTable(spark, root)
+
+    def sync(self, source: DataFrame) -> dict[str, int]:
+        """Make the clone equal ``source``; returns the rows removed and added."""
+        signed = source.withColumn("__copies", F.lit(1).cast("long"))
+        if self.changes.exists():
+            signed = signed.unionByName(self.changes.read_all().withColumn("__copies", -F.col("__copies")))
+        differing = (signed.groupBy(*source.columns).agg(F.sum("__copies").alias("__copies"))
+                     .filter(F.col("__copies") != 0))
+        written = source.sparkSession.read.parquet(self.changes.commit(differing))
+        added = F.sum(F.greatest("__copies", F.lit(0)))
+        removed = F.sum(F.greatest(-F.col("__copies"), F.lit(0)))
+        row = written.agg(F.coalesce(removed, F.lit(0)), F.coalesce(added, F.lit(0))).first()
+        return {"removed": row[0], "added": row[1]}
+
+    def read(self) -> DataFrame:
+        changes = self.changes.read_all()
+        columns = [c for c in changes.columns if c != "__copies"]
+        kept = changes.groupBy(*columns).agg(F.sum("__copies").alias("__copies")).filter(F.col("__copies") > 0)
+        return kept.withColumn("__copy", F.explode(F.sequence(F.lit(1).cast("long"), "__copies"))).select(*columns)
 
 
 def deep_clone_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clone the cleaned users, change the source with the change feed, then rerun the clone to sync it.
 
     The clone is an independent copy: later source edits do not reach it until
-    the rerun, which rewrites only the differing rows.
+    the rerun, which writes only the differing rows.
     """
-    source = users.clean(spark, data_dir).select("user_id", "email", "updated")
-    clone = tables.VersionedTable(spark, work_dir(spark, "users_clone"))
-    clone.commit(source)
+    clone = SyncedClone(spark, work_dir(spark, "users_clone"))
+    clone.sync(users.clean(spark, data_dir).select("user_id", "email", "updated"))
     changed_source, _ = users.cdc_apply_result(spark, data_dir)
-    sync_clone(clone, changed_source)
+    clone.sync(changed_source.select("user_id", "email", "updated"))
     return clone.read()
 
 

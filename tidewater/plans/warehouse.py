@@ -75,9 +75,10 @@ def award_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily winners per priority stacked into rows, counted per customer, with customer names.
 
     The winner of a date and priority is the customer of its highest-priced
-    order (ties to the smallest customer key).
+    order (ties to the smallest customer key). Orders without a date belong to no day.
     """
-    orders = tables.load(spark, data_dir, "orders").filter(F.col("o_orderpriority").isin(AWARD_PRIORITIES))
+    orders = tables.load(spark, data_dir, "orders").filter(
+        F.col("o_orderpriority").isin(AWARD_PRIORITIES) & F.col("o_orderdate").isNotNull())
     rank = F.struct(F.col("o_totalprice"), -F.col("o_custkey"))
     winners = (orders.groupBy(F.to_date("o_orderdate").alias("order_date"))
                .pivot("o_orderpriority", AWARD_PRIORITIES).agg(F.max_by("o_custkey", rank)))
@@ -141,7 +142,7 @@ AWARD_COUNTS_SQL = """
 WITH w AS (
   SELECT o_custkey, row_number() OVER (PARTITION BY CAST(o_orderdate AS DATE), o_orderpriority
                                       ORDER BY o_totalprice DESC NULLS LAST, o_custkey ASC NULLS LAST) AS rn
-  FROM orders WHERE o_orderpriority IN ('1-URGENT', '2-HIGH', '3-MEDIUM', '4-NOT SPECIFIED'))
+  FROM orders WHERE o_orderpriority IN ('1-URGENT', '2-HIGH', '3-MEDIUM', '4-NOT SPECIFIED') AND o_orderdate IS NOT NULL)
 SELECT c.c_custkey, c.c_name, count(*) AS wins FROM w JOIN customer c ON w.o_custkey = c.c_custkey
 WHERE rn = 1 GROUP BY 1, 2
 """

@@ -76,11 +76,14 @@ def value_text(value: Column) -> Column:
 def is_valid_message(text: Column) -> Column:
     """True when the text is valid UTF-8 holding exactly one JSON object.
 
-    ``json_object_keys`` is NULL for invalid JSON and for any JSON value that is
-    not an object, so no full parse is needed to decide validity.
+    Spark's JSON functions ignore whatever follows the first value. The text is
+    therefore also read inside an array and inside an object: anything after
+    the value breaks one of the two or adds an element.
     """
+    in_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    in_object = F.size(F.json_object_keys(F.concat(F.lit('{"m":'), text, F.lit("}")))) == 1
     return F.coalesce(
-        text.isNotNull() & F.is_valid_utf8(text) & F.json_object_keys(text).isNotNull(),
+        F.is_valid_utf8(text) & text.rlike(r"^[ \t\r\n]*+\{") & in_array & in_object,
         F.lit(False),
     )
 
@@ -161,8 +164,11 @@ def events(envelopes: DataFrame, columns: list[str] | None = None) -> DataFrame:
 
 
 def distinct_messages(envelopes: DataFrame) -> DataFrame:
-    """One row per message: repeated deliveries are identical rows, so any copy will do."""
-    return envelopes.dropDuplicates(MESSAGE_KEY)
+    """One row per message: repeated deliveries are identical rows, so whole rows are compared.
+
+    That plans as a hash aggregation, where keeping the first row of each key would sort.
+    """
+    return envelopes.distinct()
 
 
 def bronze_events(envelopes: DataFrame) -> DataFrame:

@@ -165,16 +165,19 @@ def ingest(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir
 
 
 def ingest_evolving(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
-                    max_restarts: int = 5, **kwargs) -> list[dict]:
-    """Run ``ingest`` with evolution, restarting from the checkpoint after each schema change."""
-    progress: list[dict] = []
-    for _ in range(max_restarts + 1):
+                    **kwargs) -> list[dict]:
+    """Run ``ingest`` with evolution, restarting from the checkpoint after each schema change.
+
+    Restarts go on for as long as each one widens the saved schema.
+    """
+    while True:
+        before = tables.read_text_file(spark, _schema_file(checkpoint_dir))
         try:
-            return progress + ingest(spark, landing_dir, table_dir, checkpoint_dir, evolve=True, **kwargs)
+            return ingest(spark, landing_dir, table_dir, checkpoint_dir, evolve=True, **kwargs)
         except Exception as err:  # the stream wraps the batch error
-            if "SchemaChanged" not in str(err) and not isinstance(err, SchemaChanged):
+            widened = tables.read_text_file(spark, _schema_file(checkpoint_dir)) != before
+            if "SchemaChanged" not in str(err) or not widened:
                 raise
-    raise RuntimeError("schema kept changing; too many restarts")
 
 
 def read_table(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -32,18 +32,30 @@ def replace_each_batch(table: tables.VersionedTable):
     return write
 
 
-def fail_on_violation(table: tables.VersionedTable, rules: dict):
+def fail_on_violation(spark: SparkSession, root: str, rules: dict):
     """A ``foreachBatch`` sink that appends each batch only if no row violates a rule.
 
-    Each batch is staged, its violations counted, and published only when clean;
-    a violating batch raises, so the stream stops with that batch uncommitted
-    and the table unchanged.
+    Each batch is staged in its own folder under ``root``, its violations
+    counted, and published only when clean; a violating batch raises, so the
+    stream stops with that batch uncommitted and the table unchanged. A batch
+    replayed after a failure replaces its earlier attempt. Read the table with
+    ``checked_batches``.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        quality.write_or_fail(batch, rules, table)
+        quality.write_or_fail(batch, rules, tables.VersionedTable(spark, f"{root}/batch={batch_id:012d}"))
     return write
 
 
+def checked_batches(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of all batches that ``fail_on_violation`` has published under ``root``."""
+    batches = [tables.VersionedTable(spark, f"{root}/{name}").current_path()
+               for name in tables.list_dirs(spark, root)]
+    published = [path for path in batches if path]
+    if not published:
+        raise FileNotFoundError(f"no published batch under {root}")
+    return spark.read.parquet(*published)
+
+
 class HeartStreams:
     """Bronze, silver and gold hops of the heart-rate pipeline over landed JSON reading files."""
 
@@ -163,13 +175,25 @@ def ping_windows(pings: DataFrame, out_dir: str, checkpoint_dir: str, window: st
                  late_cutoff: str = "10 minutes") -> list[dict]:
     """Mean ping per user per window on a stream; rows later than the cutoff behind event time are dropped.
 
-    Append mode emits each window once, after the watermark passes its end.
+    Each batch writes the windows it changed to a folder of its own, so windows
+    still open when the input ends are there too. Read them with ``latest_windows``.
     """
     agg = (pings.withWatermark("time", late_cutoff)
            .groupBy("user_id", F.window("time", window).alias("w"))
            .agg(F.avg("ping").alias("avg_ping"), F.count(F.lit(1)).alias("pings"))
            .select("user_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                    "avg_ping", "pings"))
-    writer = (agg.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint_dir).option("path", out_dir))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+
+    writer = (agg.writeStream.outputMode("update").foreachBatch(write)
+              .option("checkpointLocation", checkpoint_dir))
     return runner.batch_progress(runner.drain(writer))
+
+
+def latest_windows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """One row per user and window written by ``ping_windows``: its values after the last batch that changed it."""
+    values = F.max_by(F.struct("avg_ping", "pings"), "batch")
+    return (spark.read.parquet(out_dir).groupBy("user_id", "window_start", "window_end").agg(values.alias("v"))
+            .select("user_id", "window_start", "window_end", "v.*"))

@@ -24,39 +24,35 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, schema: T.Struct
 
 
 @contextmanager
-def _state_partitions():
-    """Create new stream state with one partition per core of the cluster.
+def _state_partitions(count: int | None):
+    """Create new stream state with ``count`` partitions (the session's shuffle partitions when None).
 
-    The number of state partitions is fixed in a stream's checkpoint when it
-    first starts; later restarts keep it. Sizing it by the cluster's default
-    parallelism scales with executors instead of a fixed shuffle setting.
+    The number is fixed in a stream's checkpoint when it first starts, so it
+    should suit the largest cluster the stream will run on.
     """
     spark = SparkSession.getActiveSession()
     key = "spark.sql.shuffle.partitions"
     before = spark.conf.get(key)
-    spark.conf.set(key, str(spark.sparkContext.defaultParallelism))
+    spark.conf.set(key, str(count or before))
     try:
         yield
     finally:
         spark.conf.set(key, before)
 
 
-def _start(writer: DataStreamWriter, path: str | None) -> StreamingQuery:
-    with _state_partitions():
-        return writer.start(path) if path else writer.start()
-
-
-def drain(writer: DataStreamWriter, path: str | None = None) -> StreamingQuery:
+def drain(writer: DataStreamWriter, path: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Run a stream until all available input is processed, then stop (``availableNow``)."""
-    query = _start(writer.trigger(availableNow=True), path)
+    with _state_partitions(state_partitions):
+        query = writer.trigger(availableNow=True).start(path)
     query.awaitTermination()
     return query
 
 
-def run_then_stop(writer: DataStreamWriter, path: str | None = None,
-                  interval: str = "1 second") -> StreamingQuery:
+def run_then_stop(writer: DataStreamWriter, path: str | None = None, interval: str = "1 second",
+                  state_partitions: int | None = None) -> StreamingQuery:
     """Run on a fixed processing-time trigger until current input is processed, then stop it."""
-    query = _start(writer.trigger(processingTime=interval), path)
+    with _state_partitions(state_partitions):
+        query = writer.trigger(processingTime=interval).start(path)
     query.processAllAvailable()
     query.stop()
     return query

@@ -11,8 +11,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.session import use_utc
 
@@ -23,32 +22,6 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Hint a broadcast only when ``df`` is proven to hold at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. Larger inputs are returned
-    unhinted so the planner (and adaptive execution) choose a shuffle join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def bounded_values(df: DataFrame, column: str, max_values: int, order_by: Column | str | None = None) -> list:
-    """Distinct values of a column that defines an output schema (pivot headings).
-
-    Raises when there are more than ``max_values``: the schema would not be
-    bounded. Only the distinct values reach the driver.
-    """
-    vals = df.select(column).distinct()
-    if order_by is not None:
-        vals = vals.orderBy(order_by)
-    rows = vals.limit(max_values + 1).collect()
-    if len(rows) > max_values:
-        raise ValueError(f"{column} has more than {max_values} distinct values")
-    return [r[0] for r in rows]
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -136,3 +109,10 @@ class VersionedTable:
         if path is None:
             raise FileNotFoundError(f"no committed version under {self.root}")
         return self.spark.read.parquet(path)
+
+    def read_all(self) -> DataFrame:
+        """The rows of all committed versions together, for tables whose versions hold only what was added."""
+        versions = self._committed()
+        if not versions:
+            raise FileNotFoundError(f"no committed version under {self.root}")
+        return self.spark.read.parquet(*[f"{self.root}/{name}" for name in versions])
