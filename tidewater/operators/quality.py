@@ -53,9 +53,13 @@ def _passes_all(rules: dict[str, Column]) -> Column:
     return keep
 
 
-def _observe(df: DataFrame, rules: dict[str, Column], metric: str = "failed_records") -> tuple[DataFrame, Observation]:
-    """Observe, under the rules' names, the input rows, the rows breaking any rule (``metric``) and each rule's."""
-    obs = Observation(",".join(rules))
+def _observe(df: DataFrame, rules: dict[str, Column], metric: str = "failed_records",
+             name: str | None = None) -> tuple[DataFrame, Observation]:
+    """Observe the input rows, the rows breaking any rule (as ``metric``) and the rows breaking each rule.
+
+    Names must differ within one plan, so only reported expectations pass one.
+    """
+    obs = Observation(name)
     aggs = [F.count(F.lit(1)).alias("input_rows"), F.count_if(~_passes_all(rules)).alias(metric)]
     aggs += [F.count_if(~passes(rule)).alias(f"failed_{name}") for name, rule in rules.items()]
     return df.observe(obs, *aggs), obs
@@ -63,13 +67,13 @@ def _observe(df: DataFrame, rules: dict[str, Column], metric: str = "failed_reco
 
 def expect_warn(df: DataFrame, rules: dict[str, Column]) -> Checked:
     """Keep every row; count the violations of each rule."""
-    observed, obs = _observe(df, rules)
+    observed, obs = _observe(df, rules, "failed_records", ",".join(rules))
     return Checked(observed, obs, tuple(rules), "warn")
 
 
 def expect_drop(df: DataFrame, rules: dict[str, Column]) -> Checked:
     """Keep only rows passing every rule; count the dropped rows per rule."""
-    observed, obs = _observe(df, rules, "dropped_records")
+    observed, obs = _observe(df, rules, "dropped_records", ",".join(rules))
     return Checked(observed.filter(_passes_all(rules)), obs, tuple(rules), "drop")
 
 
