@@ -121,10 +121,9 @@ def user_event_cart_history(spark: SparkSession, data_dir: str) -> DataFrame:
     user's rows are reduced before the shuffle.
     """
     events = bronze(spark, data_dir, ["user_id", "event_name", "items"]).filter(F.col("user_id").isNotNull())
-    names = events.select("user_id", F.lit("event").alias("kind"), F.col("event_name").alias("value"))
-    items = events.select("user_id", F.lit("item").alias("kind"),
-                          F.explode("items.item_id").alias("value"))
-    both = names.unionByName(items)
+    name = F.struct(F.lit("event").alias("kind"), F.col("event_name").alias("value"))
+    items = F.transform("items.item_id", lambda i: F.struct(F.lit("item").alias("kind"), i.alias("value")))
+    both = events.select("user_id", F.inline(F.concat(F.array(name), F.coalesce(items, F.array()))))
     return both.groupBy("user_id").agg(
         F.array_sort(F.collect_set(F.when(F.col("kind") == "event", F.col("value")))).alias("event_history"),
         F.array_sort(F.collect_set(F.when(F.col("kind") == "item", F.col("value")))).alias("cart_history"),
