@@ -127,3 +127,23 @@ def test_context_tree_is_a_distribution():
     tree = code_length.ContextTree(tables, parents)
     total = sum(10 ** tree.log10([bytes([c])])[0] for c in range(256) if c != 32) + 10 ** tree.log10([b""])[0]
     assert total < 1.0001 and tree.log10([b"abc"])[0] > tree.log10([b"abx"])[0]
+
+
+def test_texts_score_the_sum_of_their_words(spark, monkeypatch):
+    rows = [(1, "The cat the dog", True), (2, "the bird", False), (3, None, True), (4, "", False), (4, "", False),
+            (None, "cat " * 500, None), (5, "x" * 3000, True)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, learn boolean")
+
+    def scores():
+        found = code_length.score(docs, docs["learn"]).collect()
+        return sorted((r.doc_id or 0, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 6), round(r.score, 6)) for r in found)
+
+    frequent = scores()
+    # Counts: "the" 2, cat 1, dog 1, the long word 1, end 3: 8 tokens, 5 different ones.
+    assert [r[:4] for r in frequent] == [(0, 501, 501, 8), (1, 5, 5, 8), (2, 3, 2, 8), (3, 1, 1, 8), (4, 1, 1, 8), (4, 1, 1, 8), (5, 2, 2, 8)]
+    assert frequent[2][4] == round(float(np.log10(3 * 1 * 4 / 14**3)), 6)
+    monkeypatch.setattr(code_length, "FREQUENT_WORDS", 1)
+    assert scores() == frequent
+    assert code_length.score(docs.limit(0), docs["learn"]).count() == 0
+    untaught = code_length.score(docs.where("doc_id = 4"), docs["learn"]).first()
+    assert untaught.train_tokens == 0 and untaught.n_known == 0

@@ -21,7 +21,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.staging import stage
@@ -30,7 +30,8 @@ DEPTH = 6
 #: Slots of the node table of each context length.
 SLOTS = 2**20
 CHUNK = 2**16
-FREQUENT_WORDS = 2**17
+#: Words of at most so many bytes, and so many of them, are looked up in each task.
+FREQUENT_WORDS, FREQUENT_BYTES = 2**17, 64
 CACHED_WORDS = 2**19
 _BATCH = 2**14
 
@@ -123,8 +124,8 @@ class ContextTree:
         return np.add.reduceat(total, np.cumsum([0, *(len(w) + 1 for w in words[:-1])]))
 
 
-def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``word`` and ``n`` over all texts, end tokens included."""
+def count_words(docs: DataFrame, learn: Column, text_col: str = "text") -> DataFrame:
+    """``word`` of all texts, end tokens included, and ``n``, its count where ``learn`` holds."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter[bytes] = Counter()
@@ -134,15 +135,16 @@ def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
                                                pa.array(list(found.values()), pa.int64())], ["word", "n"])
 
         for batch in batches:
-            for text in batch.column(0):
-                found.update(words_of(text.as_py()))
+            for text, counts in zip(*batch.columns):
+                words = words_of(text.as_py())
+                found.update(words if counts.as_py() else dict.fromkeys(words, 0))
                 if len(found) > CACHED_WORDS:
                     yield rows()
                     found.clear()
         yield rows()
 
-    return (docs.select(F.col(f"`{text_col}`")).mapInArrow(count, "word binary, n long")
-            .groupBy("word").agg(F.sum("n").alias("n")))
+    return (docs.select(F.col(f"`{text_col}`"), F.coalesce(learn, F.lit(False)).alias("learn"))
+            .mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")))
 
 
 def train(vocabulary: DataFrame) -> ContextTree:
@@ -178,53 +180,48 @@ def train(vocabulary: DataFrame) -> ContextTree:
     return ContextTree(flat[:2 * (DEPTH + 1)].reshape(DEPTH + 1, 2, SLOTS), flat[2 * (DEPTH + 1):])
 
 
-class WordScores:
-    """Model scores and frequent words' counts of the words met so far, up to a bound."""
-
-    def __init__(self, tree: ContextTree, frequent: np.ndarray, counts: np.ndarray):
-        self.tree, self.frequent, self.counts = tree, frequent, counts
-        self.number: dict[bytes, int] = {}
-        self.values = np.zeros((CACHED_WORDS, 2))
-        self.keys = np.zeros(CACHED_WORDS, np.int64)
-
-    def look_up(self, words: list[bytes]) -> np.ndarray:
-        """Numbers of ``words``, at most ``CACHED_WORDS`` different ones, in ``values`` (score, count or NaN) and ``keys``."""
-        new = [w for w in set(words) if w not in self.number]
-        if len(self.number) + len(new) > CACHED_WORDS:
-            self.number.clear()
-            new = list(set(words))
-        for i in range(0, len(new), _BATCH):
-            part = new[i:i + _BATCH]
-            at = slice(len(self.number), len(self.number) + len(part))
-            keys = np.fromiter(map(xxhash.xxh3_64_intdigest, part), _U64, len(part)).view(np.int64)
-            near = np.minimum(np.searchsorted(self.frequent, keys), max(len(self.frequent) - 1, 0))
-            known = self.frequent[near] == keys if len(self.frequent) else np.zeros(len(part), bool)
-            self.values[at, 0], self.keys[at] = self.tree.log10(part), keys
-            self.values[at, 1] = np.where(known, self.counts[near] if len(self.frequent) else 0, np.nan)
-            self.number.update(zip(part, range(at.start, at.stop)))
-        return np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
-
-
-def score(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_words(vocabulary: DataFrame, tree: ContextTree) -> DataFrame:
+    """Add a 64-bit ``key``, which stands for the word in joins, and its log10 probability ``score``."""
+    shared = vocabulary.sparkSession.sparkContext.broadcast(tree)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(0, batch.num_rows, _BATCH):
+                part = batch.slice(i, _BATCH)
+                words = part.column(0).to_pylist()
+                keys = np.fromiter(map(xxhash.xxh3_64_intdigest, words), _U64, len(words)).view(np.int64)
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(keys), pa.array(shared.value.log10(words))],
+                                                 ["word", "n", "key", "score"])
+
+    return vocabulary.select("word", "n").mapInArrow(add, "word binary, n long, key long, score double")
+
+
+def score(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``, ``score`` and ``bits_per_byte`` per row.
 
     ``score`` is the log10 probability of the text under a context tree trained on
-    ``training``, ``base_score`` that of add-one unigrams. NULL texts are empty and
-    consist of the end token. Repeated rows give a row each. Without training
-    texts nothing is known and every decision has an even chance.
+    the rows where ``learn`` holds, ``base_score`` that of add-one unigrams. Every
+    word of the corpus is scored once. NULL texts are empty and consist of the end
+    token. Repeated rows give a row each. Without training texts nothing is known
+    and every decision has an even chance. An empty table gives an empty result.
     """
-    vocabulary = stage(_with_keys(count_words(training, text_col)), "word-counts")
-    tokens, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    tree = train(vocabulary)
-    top = vocabulary.select("key", "n").orderBy(F.desc("n"), "key").limit(FREQUENT_WORDS).toPandas().sort_values("key")
-    shared = docs.sparkSession.sparkContext.broadcast((tree, top["key"].to_numpy(), top["n"].to_numpy(float)))
+    counted = stage(count_words(docs, learn, text_col), "word-counts")
+    known = counted.where("n > 0")
+    tokens, distinct = known.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
+    vocabulary = stage(score_words(counted, train(known)), "word-scores")
+    # Both bounds together bound what is sent to the tasks.
+    top = (vocabulary.where(F.octet_length("word") <= FREQUENT_BYTES).orderBy(F.desc("n"), "key").limit(FREQUENT_WORDS)
+           .select("word", "n", "score").collect())
+    shared = docs.sparkSession.sparkContext.broadcast(
+        ([bytes(r["word"]) for r in top], np.array([[r["n"] > 0, np.log10(r["n"] + 1), r["score"]] for r in top]).reshape(-1, 3)))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordScores(*shared.value)
+        words, values = shared.value
+        number = {word: i for i, word in enumerate(words)}
         for batch in batches:
             for i in range(0, batch.num_rows, 64):
                 part = batch.slice(i, 64)
-                out = [_score_text(text.as_py(), known) for text in part.column(1)]
+                out = [_score_text(text.as_py(), number, values) for text in part.column(1)]
                 columns = list(zip(*out))
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), *(pa.array(c, t) for c, t in zip(columns, (
@@ -234,9 +231,10 @@ def score(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col
     rows = stage(docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), F.col(f"`{text_col}`").alias("text"))
                  .mapInArrow(add, "doc_id long, n_tokens long, n_bytes long, n_known long, logs double, score double, "
                                   "rare array<long>").withColumn("row", F.monotonically_increasing_id()), "scored")
-    rare = (rows.select("row", F.explode("rare").alias("key")).join(vocabulary.select("key", "n"), "key")
+    # The hint keeps the join alike at every size.
+    rare = (rows.select("row", F.explode("rare").alias("key")).join(vocabulary.select("key", "n", "score").hint("merge"), "key")
             .select("row", F.lit(None).cast("long").alias("doc_id"), F.lit(0).alias("n_tokens"), F.lit(0).alias("n_bytes"),
-                    F.lit(1).alias("n_known"), F.log10(F.col("n") + 1).alias("logs"), F.lit(0.0).alias("score")))
+                    (F.col("n") > 0).cast("int").alias("n_known"), F.log10(F.col("n") + 1).alias("logs"), "score"))
     names = ("doc_id", "n_tokens", "n_bytes", "n_known", "logs", "score")
     total = rows.select("row", *names).union(rare).groupBy("row").agg(
         F.max("doc_id").alias("doc_id"), *[F.sum(c).alias(c) for c in names[1:]])
@@ -245,26 +243,11 @@ def score(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col
                         "score", (-F.col("score") * float(np.log2(10)) / F.col("n_bytes")).alias("bits_per_byte"))
 
 
-def _with_keys(words: DataFrame) -> DataFrame:
-    """Add the 64-bit ``key`` that stands for a word in joins."""
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = np.fromiter((xxhash.xxh3_64_intdigest(w) for w in batch.column(0).to_pylist()), _U64, batch.num_rows)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(keys.view(np.int64))], ["word", "n", "key"])
-
-    return words.mapInArrow(add, "word binary, n long, key long")
-
-
-def _score_text(text: str | None, known: WordScores) -> tuple[int, int, int, float, float, list[int]]:
+def _score_text(text: str | None, number: dict[bytes, int], values: np.ndarray) -> tuple[int, int, int, float, float, list[int]]:
+    """Tokens, bytes, then known words, base logarithms and score of the frequent words, and the keys of all others."""
     words = words_of(text)
-    n_known, logs, score, rare = 0, 0.0, 0.0, []
-    for i in range(0, len(words), _BATCH):
-        at = known.look_up(words[i:i + _BATCH])
-        counts = known.values[at, 1]
-        frequent = ~np.isnan(counts)
-        n_known += int(frequent.sum())
-        logs += float(np.log10(counts[frequent] + 1).sum())
-        score += float(known.values[at, 0].sum())
-        rare += known.keys[at[~frequent]].tolist()
-    return len(words), sum(map(len, words)) + len(words), n_known, logs, score, rare
+    at = np.fromiter((number.get(w, -1) for w in words), np.int64, len(words))
+    known, logs, score = values[at[at >= 0]].sum(axis=0).tolist()
+    rare = [xxhash.xxh3_64_intdigest(words[i]) for i in np.flatnonzero(at < 0)]
+    return (len(words), sum(map(len, words)) + len(words), int(known), logs, score,
+            np.array(rare, _U64).view(np.int64).tolist())

@@ -69,7 +69,7 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document by a model that has not seen the held-out seventh."""
     docs = load(spark, data_dir, "documents")
     held_out = toxicity.held_out("doc_id", 7)
-    return code_length.score(docs, docs.where(~held_out)).withColumn("held_out", held_out)
+    return code_length.score(docs, ~held_out).withColumn("held_out", held_out)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
