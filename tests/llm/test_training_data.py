@@ -124,7 +124,7 @@ def test_toxic_sentences_are_found_from_document_labels():
 def test_context_tree_is_a_distribution():
     tables, parents = np.zeros((code_length.DEPTH + 1, 2, code_length.SLOTS)), np.zeros((code_length.DEPTH + 1, code_length.SLOTS), int)
     code_length.count_nodes([b"abc", b"abd", b""], np.array([5, 3, 4]), tables, parents)
-    tree = code_length.ContextTree(tables, parents)
+    tree = code_length.ContextTree(lambda d: (tables[d], parents[d]))
     total = sum(10 ** tree.log10([bytes([c])])[0] for c in range(256) if c != 32) + 10 ** tree.log10([b""])[0]
     assert total < 1.0001 and tree.log10([b"abc"])[0] > tree.log10([b"abx"])[0]
 

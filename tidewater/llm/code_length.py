@@ -15,12 +15,13 @@ looked up in each task; all other words are joined with the table of counts.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -94,13 +95,15 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
 class ContextTree:
     """Chances of a 1 and weights of every node."""
 
-    def __init__(self, tables: np.ndarray, parents: np.ndarray):
+    def __init__(self, level: Callable[[int], tuple[np.ndarray, np.ndarray]]):
+        """``level`` gives the counts of both bits and the parents' slots of one context length; the longest comes first."""
         self.seen = np.zeros((DEPTH + 1, SLOTS), bool)
         self.chance = np.zeros((DEPTH + 1, SLOTS), np.float32)
         self.own = np.ones((DEPTH + 1, SLOTS), np.float32)
         longer = np.zeros(SLOTS)
         for d in range(DEPTH, -1, -1):
-            zeros, ones = tables[d].astype(float)
+            counts, parents = level(d)
+            zeros, ones = counts.astype(float)
             self.seen[d] = zeros + ones > 0
             self.chance[d] = (ones + 0.5) / (zeros + ones + 1)
             estimate = (_log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - np.log(np.pi)
@@ -110,7 +113,7 @@ class ContextTree:
                 self.own[d] = np.exp(estimate - both)
                 estimate = both - np.log(2)
             if d:
-                longer = np.bincount(parents[d][self.seen[d]].astype(np.int64), estimate[self.seen[d]], SLOTS)
+                longer = np.bincount(parents[self.seen[d]].astype(np.int64), estimate[self.seen[d]], SLOTS)
 
     def log10(self, words: list[bytes]) -> np.ndarray:
         """Log probability of each word; longer contexts take part as far as the corpus has them."""
@@ -172,17 +175,25 @@ def train(vocabulary: DataFrame) -> ContextTree:
             total = join(total, np.frombuffer(part, np.float32))
         return pd.DataFrame({"chunk": rows["chunk"].iloc[:1], "counts": [total.astype(np.float32).tobytes()]})
 
-    flat = np.zeros((3 * (DEPTH + 1) * SLOTS // CHUNK, CHUNK), np.float32)
     schema = "chunk int, counts binary"
-    for row in vocabulary.select("word", "n").mapInArrow(fill, schema).groupBy("chunk").applyInPandas(add, schema).collect():
-        flat[row["chunk"]] = np.frombuffer(row["counts"], np.float32)
-    flat = flat.reshape(-1, SLOTS)
-    return ContextTree(flat[:2 * (DEPTH + 1)].reshape(DEPTH + 1, 2, SLOTS), flat[2 * (DEPTH + 1):])
+    nodes = stage(vocabulary.select("word", "n").mapInArrow(fill, schema).groupBy("chunk").applyInPandas(add, schema), "nodes")
+    chunks = SLOTS // CHUNK
 
+    def level(d: int) -> tuple[np.ndarray, np.ndarray]:
+        # One context length at a time keeps the driver's memory low.
+        flat, begins = np.zeros((3 * chunks, CHUNK), np.float32), (2 * d * chunks, counted + d * chunks)
+        own = F.col("chunk").between(begins[0], begins[0] + 2 * chunks - 1) | F.col("chunk").between(begins[1], begins[1] + chunks - 1)
+        for row in nodes.where(own).collect():
+            at = row["chunk"] - begins[0] if row["chunk"] < counted else row["chunk"] - begins[1] + 2 * chunks
+            flat[at] = np.frombuffer(row["counts"], np.float32)
+        flat = flat.reshape(3, SLOTS)
+        return flat[:2], flat[2]
 
-def score_words(vocabulary: DataFrame, tree: ContextTree) -> DataFrame:
+    return ContextTree(level)
+
+
+def score_words(vocabulary: DataFrame, tree: Broadcast[ContextTree]) -> DataFrame:
     """Add a 64-bit ``key``, which stands for the word in joins, and its log10 probability ``score``."""
-    shared = vocabulary.sparkSession.sparkContext.broadcast(tree)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -190,7 +201,7 @@ def score_words(vocabulary: DataFrame, tree: ContextTree) -> DataFrame:
                 part = batch.slice(i, _BATCH)
                 words = part.column(0).to_pylist()
                 keys = np.fromiter(map(xxhash.xxh3_64_intdigest, words), _U64, len(words)).view(np.int64)
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(keys), pa.array(shared.value.log10(words))],
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(keys), pa.array(tree.value.log10(words))],
                                                  ["word", "n", "key", "score"])
 
     return vocabulary.select("word", "n").mapInArrow(add, "word binary, n long, key long, score double")
@@ -208,11 +219,15 @@ def score(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str
     counted = stage(count_words(docs, learn, text_col), "word-counts")
     known = counted.where("n > 0")
     tokens, distinct = known.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    vocabulary = stage(score_words(counted, train(known)), "word-scores")
+    send = docs.sparkSession.sparkContext.broadcast
+    tree = send(train(known))
+    vocabulary = stage(score_words(counted, tree), "word-scores")
+    # The written table does not need the tree again.
+    tree.destroy()
     # Both bounds together bound what is sent to the tasks.
     top = (vocabulary.where(F.octet_length("word") <= FREQUENT_BYTES).orderBy(F.desc("n"), "key").limit(FREQUENT_WORDS)
            .select("word", "n", "score").collect())
-    shared = docs.sparkSession.sparkContext.broadcast(
+    shared = send(
         ([bytes(r["word"]) for r in top], np.array([[r["n"] > 0, np.log10(r["n"] + 1), r["score"]] for r in top]).reshape(-1, 3)))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,6 +246,7 @@ def score(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str
     rows = stage(docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), F.col(f"`{text_col}`").alias("text"))
                  .mapInArrow(add, "doc_id long, n_tokens long, n_bytes long, n_known long, logs double, score double, "
                                   "rare array<long>").withColumn("row", F.monotonically_increasing_id()), "scored")
+    shared.destroy()
     # The hint keeps the join alike at every size.
     rare = (rows.select("row", F.explode("rare").alias("key")).join(vocabulary.select("key", "n", "score").hint("merge"), "key")
             .select("row", F.lit(None).cast("long").alias("doc_id"), F.lit(0).alias("n_tokens"), F.lit(0).alias("n_bytes"),
