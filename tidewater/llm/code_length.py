@@ -225,8 +225,9 @@ def score(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str
     # The written table does not need the tree again.
     tree.destroy()
     # Both bounds together bound what is sent to the tasks.
-    top = (vocabulary.where(F.octet_length("word") <= FREQUENT_BYTES).orderBy(F.desc("n"), "key").limit(FREQUENT_WORDS)
-           .select("word", "n", "score").collect())
+    ranked = vocabulary.where(F.octet_length("word") <= FREQUENT_BYTES).orderBy(F.desc("n"), "key").limit(FREQUENT_WORDS)
+    # Written first, so that executors merge the tasks' lists and the driver gets the final one only.
+    top = stage(ranked.select("word", "n", "score"), "frequent-words").collect()
     shared = send(
         ([bytes(r["word"]) for r in top], np.array([[r["n"] > 0, np.log10(r["n"] + 1), r["score"]] for r in top]).reshape(-1, 3)))
 
