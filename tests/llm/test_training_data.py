@@ -22,6 +22,18 @@ def test_near_duplicates_chain_and_ignore_empty_texts(spark):
     assert found[5] == (56, 3) and found[3][1] == 3 and found[9][1] == 3
 
 
+def test_near_duplicates_count_every_link(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "BLOCK", 8)
+    words = [f"w{i}" for i in range(80)]
+    # Each text differs from the first in its last words, so that some pairs link and others do not.
+    texts = [" ".join(words[:80 - i] + [f"x{i}"] * i) for i in range(30)] + [" ".join(words)] * 3 + ["a b", "A  B", "", None]
+    sets = [set(s.tolist()) for s in shingle_join.shingle_sets(texts)]
+    found = shingle_join.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    want = {i: sum(i != j and 4 * len(a & b) >= 3 * len(a | b) > 0 for j, b in enumerate(sets)) for i, a in enumerate(sets)}
+    assert len(found) == len(texts) and {r.doc_id: r.n_links for r in found} == want
+    assert len({r.component_id for r in found if r.doc_id < 33}) == 1
+
+
 def test_tree_finds_what_all_pairs_connect():
     draw = np.random.default_rng(1)
     bases = [draw.integers(0, 2**63, 80).astype(np.uint64) for _ in range(12)]
@@ -37,7 +49,11 @@ def test_tree_finds_what_all_pairs_connect():
 
     pairs = [(i, j) for i in group for j in group[i + 1:]
              if 4 * len(np.intersect1d(sets[i], sets[j])) >= 3 * len(np.union1d(sets[i], sets[j]))]
-    assert joined(shingle_join.tree_links(sets)) == joined(pairs)
+    links = shingle_join.tree_links(sets)
+    assert joined(links) == joined(pairs)
+    assert sorted(tuple(sorted(link)) for link in links) == pairs
+    across = shingle_join.tree_links(sets, 50)
+    assert sorted(tuple(sorted(link)) for link in across) == [(i, j) for i, j in pairs if i < 50 <= j]
 
 
 def test_search_block_equals_brute_force():

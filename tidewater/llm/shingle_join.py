@@ -250,11 +250,14 @@ class Node:
         self.items, self.children = items, children
 
 
-def build_tree(sets: list[np.ndarray]) -> Node:
-    """A signature tree over non-empty sets; those with the same smallest shingles are neighbours."""
+def build_tree(sets: list[np.ndarray], members: range) -> Node:
+    """A signature tree over some of the non-empty ``sets``; those with the same smallest shingles are neighbours.
+
+    All trees over the same ``sets`` have bitmaps of one width.
+    """
     width = 1 << max(10, (2 * max(map(len, sets))).bit_length())
     nodes = []
-    for i in sorted(range(len(sets)), key=lambda i: tuple(sets[i][:2].tolist())):
+    for i in sorted(members, key=lambda i: tuple(sets[i][:2].tolist())):
         flags = np.zeros(width, bool)
         flags[(sets[i] & _U64(width - 1)).astype(np.int64)] = True
         bits, n = int.from_bytes(np.packbits(flags).tobytes(), "big"), len(sets[i])
@@ -282,76 +285,106 @@ def may_link(a: Node, b: Node) -> bool:
     return most * (NUMERATOR + DENOMINATOR) >= NUMERATOR * (a.low + b.low)
 
 
-def tree_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
-    """Links that connect exactly what all links among ``sets`` connect, found by a dual traversal.
+def tree_links(sets: list[np.ndarray], first: int = 0) -> list[tuple[int, int]]:
+    """All links among ``sets``, each once, found by a dual traversal.
 
-    Nodes that earlier links have joined already are not compared again.
+    With ``first``, only those between the first so many sets and the others.
     """
-    root, links, parent = build_tree(sets), [], list(range(len(sets)))
-
-    def find(i: int) -> int:
-        while parent[i] != i:
-            parent[i] = i = parent[parent[i]]
-        return i
-
-    todo = [(root, root)]
+    if first:
+        todo = [(build_tree(sets, range(first)), build_tree(sets, range(first, len(sets))))]
+    else:
+        todo = [(build_tree(sets, range(len(sets))),) * 2]
+    near: list[list[int]] = [[] for _ in sets]
     while todo:
         a, b = todo.pop()
         if a is b:
-            # Pairs within a child are popped, and so joined, before those between children.
-            todo += [(x, y) for i, x in enumerate(a.children) for y in a.children[i + 1:]] + [(x, x) for x in a.children]
+            todo += [(x, y) for i, x in enumerate(a.children) for y in a.children[i:]]
         elif may_link(a, b):
-            first = find(a.items[0])
-            if all(find(i) == first for i in a.items) and all(find(i) == first for i in b.items):
-                continue
             if a.children or b.children:
                 wide, other = (a, b) if len(a.items) >= len(b.items) else (b, a)
                 todo += [(x, other) for x in wide.children]
-                continue
-            i, j = a.items[0], b.items[0]
-            common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-            if common * (NUMERATOR + DENOMINATOR) >= NUMERATOR * (len(sets[i]) + len(sets[j])):
-                parent[find(j)] = find(i)
-                links.append((i, j))
+            else:
+                near[a.items[0]].append(b.items[0])
+    places = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    own = np.split(places, np.cumsum([len(s) for s in sets])[:-1])
+    links, marked = [], np.zeros(len(places), bool)
+    for i, others in enumerate(near):
+        marked[own[i]] = True
+        links += [(i, j) for j in others if np.count_nonzero(marked[own[j]]) * (NUMERATOR + DENOMINATOR)
+                  >= NUMERATOR * (len(own[i]) + len(own[j]))]
+        marked[own[i]] = False
     return links
 
 
 def join_blocks(sets: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Links ``a``, ``b`` within blocks. Large blocks are dealt into chunks, and each pair of chunks is one task."""
+    """For each set ``id`` with links in a tile, how many documents they lead to, and an edge ``a``, ``b`` between documents.
+
+    Large blocks are dealt into chunks, and each pair of chunks is one tile and
+    one task. Links within a chunk count in its tile with itself only. The edges
+    of a tile connect what its links connect.
+    """
     sizes = blocks.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("chunks"))
     chunk = F.pmod(F.xxhash64("id"), F.col("chunks"))
     tiles = F.transform(F.sequence(F.lit(0), F.col("chunks") - 1),
                         lambda i: F.struct(F.least(i, chunk).alias("i"), F.greatest(i, chunk).alias("j")))
-    placed = blocks.join(sizes, "component").select("id", "component", F.explode(tiles).alias("tile"))
+    side = F.when(F.col("tile.i") == F.col("tile.j"), 0).when(F.col("tile.i") == chunk, 1).otherwise(2)
+    placed = (blocks.join(sizes, "component").select("id", "component", "chunks", F.explode(tiles).alias("tile"))
+              .select("id", "component", "tile", side.alias("side")))
 
     def join(rows: pd.DataFrame) -> pd.DataFrame:
-        ids = rows["id"].to_numpy()
-        links = tree_links([np.frombuffer(s, _U64) for s in rows["shingles"]])
-        return pd.DataFrame({"a": [ids[i] for i, _ in links], "b": [ids[j] for _, j in links]})
-
-    return (placed.join(sets.select("id", "shingles"), "id").groupBy("component", "tile")
-            .applyInPandas(join, "a long, b long"))
+        rows = rows.sort_values("side")
+        sides, ids, docs, copies = (rows[c].to_numpy() for c in ("side", "id", "doc_id", "copies"))
+        first = int((sides == 1).sum())
+        if sides[0] and first in (0, len(rows)):
+            return pd.DataFrame({"id": [], "a": [], "b": [], "n_links": []})
+        counts, parent = np.zeros(len(rows), np.int64), list(range(len(rows)))
+
+        def find(i: int) -> int:
+            while parent[i] != i:
+                parent[i] = i = parent[parent[i]]
+            return i
+
+        links = tree_links([np.frombuffer(s, _U64) for s in rows["shingles"]], first)
+        for i, j in links:
+            parent[find(j)] = find(i)
+        if links:
+            i, j = np.array(links).T
+            np.add.at(counts, i, copies[j])
+            np.add.at(counts, j, copies[i])
+        some = np.flatnonzero(counts)
+        heads = docs[[find(i) for i in some.tolist()]] if len(some) else docs[:0]
+        return pd.DataFrame({"id": ids[some], "a": docs[some], "b": heads, "n_links": counts[some]})
+
+    return (placed.join(sets.select("id", "doc_id", "copies", "shingles"), "id").groupBy("component", "tile")
+            .applyInPandas(join, "id long, a long, b long, n_links long"))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` of every row.
+    """``doc_id``, ``n_shingles``, ``component_id`` and ``n_links`` of every row.
 
     ``component_id`` is the smallest id that links lead to, the document's own
-    included. Documents without words link with nothing. Equal sets are compared
+    included. ``n_links`` is the number of other rows whose text links with the
+    row's own. Documents without words link with nothing. Equal sets are compared
     once, however many documents have them. Rows that repeat an id are one node
-    and keep a row each. A row without an id has no component. An empty table
-    gives an empty result.
+    and keep a row each. A row without an id has no component and no links. An
+    empty table gives an empty result.
     """
     docs = docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), F.col(f"`{text_col}`").alias("text"))
     alone = stage(unlinkable(docs), "unlinkable")
     rest = stage(shingled(docs.join(alone.hint("merge"), "doc_id", "left_anti")), "shingled")
     named = rest.where("doc_id IS NOT NULL AND n_shingles > 0")
-    sets = stage(named.groupBy("digest").agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"),
-                                             F.first("shingles").alias("shingles")), "distinct-sets")
+    sets = stage(named.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"),
+                                             F.first("n_shingles").alias("n_shingles"), F.first("shingles").alias("shingles"))
+                 .withColumn("id", F.monotonically_increasing_id()), "distinct-sets")
     blocks = stage(components(block_links(sets)), "blocks")
-    links = join_blocks(sets, blocks)
-    same = named.join(sets.select("digest", "id"), "digest").select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
-    joined = components(links.union(same))
-    found = rest.select("doc_id", "n_shingles").join(joined.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
-    return alone.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")).union(found)
+    links = stage(join_blocks(sets, blocks), "links")
+    counts = links.groupBy("id").agg(F.sum("n_links").alias("others"))
+    linked = sets.select("id", "digest", "copies", F.col("doc_id").alias("head")).join(counts, "id", "left").select(
+        "digest", "head", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"))
+    members = stage(named.select("doc_id", "n_shingles", "digest").join(linked, "digest").drop("digest"), "members")
+    joined = components(links.select("a", "b").union(members.select(F.col("doc_id").alias("a"), F.col("head").alias("b"))))
+    wordless = rest.where("doc_id IS NULL OR n_shingles = 0").select("doc_id", "n_shingles", F.lit(0).cast("long").alias("n_links"))
+    found = (members.select("doc_id", "n_shingles", "n_links").union(wordless)
+             .join(joined.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"), "n_links"))
+    return alone.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"), F.lit(0).cast("long").alias("n_links")).union(found)
