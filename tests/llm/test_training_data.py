@@ -34,6 +34,14 @@ def test_near_duplicates_count_every_link(spark, monkeypatch):
     assert len({r.component_id for r in found if r.doc_id < 33}) == 1
 
 
+def test_near_duplicates_keep_each_text_of_a_repeated_id(spark):
+    text = lambda name, n=60: " ".join(f"{name}{i}" for i in range(n))
+    rows = [(5, text("a")), (5, text("b")), (2, text("b")), (7, text("c", 90)), (7, text("d")), (9, text("d")), (None, text("e"))]
+    found = shingle_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_shingles, r.component_id or 0, r.n_links) for r in found) == [
+        (0, 56, 0, 0), (2, 56, 2, 1), (5, 56, 2, 0), (5, 56, 2, 1), (7, 56, 7, 1), (7, 86, 7, 0), (9, 56, 7, 1)]
+
+
 def test_tree_finds_what_all_pairs_connect():
     draw = np.random.default_rng(1)
     bases = [draw.integers(0, 2**63, 80).astype(np.uint64) for _ in range(12)]

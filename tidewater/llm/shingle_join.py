@@ -22,6 +22,7 @@ from hashlib import blake2b
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -125,9 +126,10 @@ def _batches(table: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
 
 
 def unlinkable(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``n_shingles`` of documents of which over a quarter of the shingles occur nowhere else.
+    """``row_key`` and ``n_alone``, the number of shingles, of rows of which over a quarter of the shingles occur nowhere else.
 
-    An overlap of three quarters of the set is then out of reach.
+    An overlap of three quarters of the set is then out of reach. Rows with equal
+    keys have equal texts, so none of them is in the result.
     """
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     buckets = size // BUCKET_BYTES + 1
@@ -153,16 +155,14 @@ def unlinkable(docs: DataFrame) -> DataFrame:
         order = np.argsort(owners, kind="stable")
         starts, _ = _runs(owners[order])
         if not len(starts):
-            return pd.DataFrame({"doc_id": [], "n_shingles": []})
-        size = np.maximum.reduceat(sizes[order], starts)
-        # An id whose rows differ in size repeats; it is left to the next step.
-        alone = (DENOMINATOR * np.add.reduceat(unique[order], starts) > (DENOMINATOR - NUMERATOR) * size) & (
-            size == np.minimum.reduceat(sizes[order], starts))
-        return pd.DataFrame({"doc_id": owners[order][starts][alone], "n_shingles": size[alone]})
-
-    return (docs.where("doc_id IS NOT NULL").mapInArrow(deal, _DEALT)
+            return pd.DataFrame({"row_key": [], "n_alone": []})
+        size = sizes[order][starts]
+        alone = DENOMINATOR * np.add.reduceat(unique[order], starts) > (DENOMINATOR - NUMERATOR) * size
+        return pd.DataFrame({"row_key": owners[order][starts][alone], "n_alone": size[alone]})
+
+    return (docs.where("doc_id IS NOT NULL").select("row_key", "text").mapInArrow(deal, _DEALT)
             .groupBy("bucket").applyInPandas(count_unique, "part int, owners binary, sizes binary, counts binary")
-            .groupBy("part").applyInPandas(decide, "doc_id long, n_shingles long"))
+            .groupBy("part").applyInPandas(decide, "row_key long, n_alone long"))
 
 
 def _schema(ddl: str) -> pa.Schema:
@@ -179,15 +179,21 @@ def _by_part(owners: np.ndarray, parts: int, **columns: np.ndarray) -> pd.DataFr
 
 
 def shingled(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles``, a ``digest`` of the set and its packed ``shingles``."""
+    """``doc_id``, ``n_shingles``, a ``digest`` of the set and its packed ``shingles``.
+
+    Rows with ``n_alone`` keep that number and need no set: their ``digest`` is
+    NULL, as it is without words.
+    """
+    docs = docs.select("doc_id", F.when(F.col("n_alone").isNull(), F.col("text")).alias("text"), "n_alone")
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in _batches(batch, 1024):
                 sets = [s.tobytes() for s in shingle_sets(part.column(1).to_pylist())]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array([len(s) // 8 for s in sets], pa.int64()),
-                     pa.array([blake2b(s, digest_size=16).digest() for s in sets], pa.binary()), pa.array(sets, pa.binary())],
+                    [part.column(0), pc.coalesce(part.column(2), pa.array([len(s) // 8 for s in sets], pa.int64())),
+                     pa.array([blake2b(s, digest_size=16).digest() if s else None for s in sets], pa.binary()),
+                     pa.array(sets, pa.binary())],
                     ["doc_id", "n_shingles", "digest", "shingles"])
 
     return docs.mapInArrow(add, "doc_id long, n_shingles long, digest binary, shingles binary")
@@ -370,9 +376,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     empty table gives an empty result.
     """
     docs = docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), F.col(f"`{text_col}`").alias("text"))
+    # Ids may repeat with other texts, so the first step tells rows apart by both.
+    docs = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
     alone = stage(unlinkable(docs), "unlinkable")
-    rest = stage(shingled(docs.join(alone.hint("merge"), "doc_id", "left_anti")), "shingled")
-    named = rest.where("doc_id IS NOT NULL AND n_shingles > 0")
+    rows = stage(shingled(docs.join(alone.hint("merge"), "row_key", "left")), "shingled")
+    named = rows.where("doc_id IS NOT NULL AND digest IS NOT NULL")
     sets = stage(named.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"),
                                              F.first("n_shingles").alias("n_shingles"), F.first("shingles").alias("shingles"))
                  .withColumn("id", F.monotonically_increasing_id()), "distinct-sets")
@@ -383,8 +391,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "digest", "head", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"))
     members = stage(named.select("doc_id", "n_shingles", "digest").join(linked, "digest").drop("digest"), "members")
     joined = components(links.select("a", "b").union(members.select(F.col("doc_id").alias("a"), F.col("head").alias("b"))))
-    wordless = rest.where("doc_id IS NULL OR n_shingles = 0").select("doc_id", "n_shingles", F.lit(0).cast("long").alias("n_links"))
-    found = (members.select("doc_id", "n_shingles", "n_links").union(wordless)
-             .join(joined.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"), "n_links"))
-    return alone.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"), F.lit(0).cast("long").alias("n_links")).union(found)
+    others = rows.where("doc_id IS NULL OR digest IS NULL").select("doc_id", "n_shingles", F.lit(0).cast("long").alias("n_links"))
+    return (members.select("doc_id", "n_shingles", "n_links").union(others)
+            .join(joined.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+            .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"), "n_links"))
