@@ -133,6 +133,21 @@ def test_page_text_without_surroundings():
     assert html_extract.decode(*[(n, trees.log_odds(x)) for n, x in [html_extract.features(html_extract.parse(None))]][0]) == ""
 
 
+def test_unseen_elements_end_where_they_must():
+    def texts(page):
+        return [t for n in html_extract.features(html_extract.parse(page))[0] for _, t in n.texts]
+
+    assert texts("<head><title>x</title><meta charset=utf-8><body><article>one</article>") == ["one"]
+    assert texts("<head><title>x</title><style>y</style><p>one") == ["one"]
+    assert texts("<article>one <svg width='1' /> two<p>three</p></article>") == ["one two", "three"]
+    assert texts("<p>one <svg><svg><path/></svg><text>x</text></svg> two</p>") == ["one two"]
+    assert texts("<svg><foreignObject><div>x</div></foreignObject></svg><p>one") == ["one"]
+    assert texts("<svg><path d=''><p>one</p>") == ["one"]
+    assert texts("<div>one <button><div>x</div>y</button> two</div>") == ["one two"]
+    assert texts("<div><button>x</div><p>one</p>") == ["one"]
+    assert texts("<select><option>x<hr><option>y</select>one") == ["one"]
+
+
 def test_toxic_sentences_are_found_from_document_labels():
     draw = np.random.default_rng(3)
     plain = lambda: " ".join(f"w{i}" for i in draw.integers(0, 50, 8)) + ". "

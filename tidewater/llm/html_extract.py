@@ -28,8 +28,10 @@ LEVELS = 4
 BLOCKS = frozenset("html body main article section div header footer nav aside p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table "
                    "thead tbody tfoot tr td th blockquote pre figure figcaption form fieldset address hr details summary "
                    "dialog menu center".split())
-# Their text is never shown or never prose.
-UNSEEN = ("script", "style", "head", "noscript", "template", "svg", "iframe", "select", "button", "textarea", "object", "canvas")
+# Their text is never shown or never prose. Those of the first kind hold text only, up to their end tag or the page's end.
+# A head needs no rule: all text that may stand in it is in one of these.
+UNSEEN_TEXT = ("script", "style", "title", "noscript", "noframes", "iframe", "textarea")
+UNSEEN = frozenset(("template", "svg", "select", "button", "object", "canvas"))
 CLOSED_BY_NEXT = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
                   "th": {"td", "th", "tr"}}
 #: Words in tags and attributes that name what surrounds an article.
@@ -40,7 +42,7 @@ AROUND = frozenset("nav navbar navigation menu header masthead footer sidebar as
 #: Words that name the article itself.
 WITHIN = frozenset("article main content post entry story body text".split())
 
-_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(" + "|".join(UNSEEN) + r")\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
+_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(" + "|".join(UNSEEN_TEXT) + r")\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
                      r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>", re.DOTALL | re.IGNORECASE)
 _NAMES = re.compile(r"\b(?:class|id|role|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _WORD = re.compile(r"[a-z]+")
@@ -64,8 +66,13 @@ class Node:
 
 
 def parse(html: str | None) -> Node:
-    """The tree of block elements. Inline markup, comments and unseen elements leave no trace; open elements end with the page."""
+    """The tree of block elements. Inline markup, comments and unseen elements leave no trace; open elements end with the page.
+
+    An unseen element without an end tag ends with the element around it, svg and
+    select also before a block.
+    """
     root = Node("page", frozenset(), 0)
+    unseen: list[str] = []
     stack, at, in_link, place, run = [root], 0, False, 0, []
     html = html or ""
 
@@ -79,7 +86,7 @@ def parse(html: str | None) -> Node:
             run.clear()
 
     for mark in _MARKUP.finditer(html):
-        if mark.start() > at:
+        if mark.start() > at and not unseen:
             run.append(html[at:mark.start()])
             if in_link:
                 stack[-1].linked += mark.start() - at
@@ -87,6 +94,29 @@ def parse(html: str | None) -> Node:
         if mark[3] is None:
             continue
         tag = mark[3].lower()
+        if tag in UNSEEN and not mark[2]:
+            if tag in ("select", "button") and tag in unseen:
+                del unseen[unseen.index(tag):]
+            if tag != "svg" or not mark[4].endswith("/"):
+                unseen.append(tag)
+            continue
+        if unseen:
+            if mark[2]:
+                if tag in unseen:
+                    while unseen.pop() != tag:
+                        pass
+                    continue
+                if tag not in BLOCKS or all(n.tag != tag for n in stack[1:]):
+                    continue
+                unseen.clear()
+            elif tag == "hr" or tag not in BLOCKS and tag != "foreignobject":
+                continue
+            else:
+                while unseen and tag in BLOCKS and unseen[-1] in ("svg", "select"):
+                    unseen.pop()
+                if unseen:
+                    unseen.append(tag)
+                    continue
         if tag == "a":
             in_link = not mark[2]
         elif tag == "br":
@@ -107,7 +137,7 @@ def parse(html: str | None) -> Node:
             node = Node(tag, frozenset(_WORD.findall(names)) | {tag}, len(stack), 'data-around' not in mark[4] and stack[-1].truth)
             stack[-1].children.append(node)
             stack.append(node)
-    if at < len(html) and "<" not in html[at:at + 1]:
+    if at < len(html) and "<" not in html[at:at + 1] and not unseen:
         run.append(html[at:])
     flush()
     return root
