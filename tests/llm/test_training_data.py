@@ -7,6 +7,7 @@ import os
 import numpy as np
 
 from tidewater.llm import chat_format, code_length, html_extract, license_scan, mixing, packing, shingle_join, toxicity, vector_search
+from tidewater.llm.staging import stage
 
 WORD_TOKENS = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 
@@ -81,6 +82,14 @@ def test_search_leaves_out_unusable_vectors(spark):
     assert [(r.vec_id, r.score) for r in best] == [(1, 4096), (5, 2048)]
 
 
+def test_search_finds_every_row_of_a_repeated_id(spark):
+    rows = [(0, [1.0, 0.0]), (0, [0.5, 0.0]), (1, [1.0, 0.5]), (1, [0.25, 0.0])]
+    vectors = stage(vector_search.quantised(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), 64), "vectors")
+    best = vector_search.top_k(vectors, vectors.where("id = 0"), 20).collect()
+    assert sorted((r.query_id, r.rank, r.vec_id, r.score) for r in best) == [
+        (0, 1, 0, 2048), (0, 1, 1, 4096), (0, 2, 0, 2048), (0, 2, 1, 2048), (0, 3, 1, 512), (0, 3, 1, 1024)]
+
+
 def test_windows_hold_target_shares():
     left, deficit, share = np.array([900, 90, 10]), np.zeros(3), np.array([0.9, 0.09, 0.01])
     for _ in range(10):

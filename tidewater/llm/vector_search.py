@@ -28,17 +28,18 @@ POSSIBLE = 0.05
 
 
 def quantised(vectors: DataFrame, scale: int, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
-    """``id`` and ``vector`` of whole numbers ``floor(scale * x)``.
+    """``id``, ``vector`` of whole numbers ``floor(scale * x)`` and ``row``, which tells rows of one id apart.
 
     Rows with a NULL id, a NULL or empty vector, or a component that is NULL or not
-    finite are left out. An id that repeats keeps the greatest of its vectors.
+    finite are left out. ``row`` numbers hold for one computation, so write the
+    result before it is searched.
     """
     vector = F.col(f"`{vector_col}`").cast("array<double>")
     finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < F.lit(float("inf")), F.lit(False)))
     return (vectors.select(F.col(f"`{id_col}`").cast("long").alias("id"), vector.alias("vector"))
             .where(F.col("id").isNotNull() & (F.size("vector") > 0) & finite)
-            .groupBy("id").agg(F.max("vector").alias("vector"))
-            .select("id", F.transform("vector", lambda x: F.floor(x * scale).cast("double")).alias("vector")))
+            .select("id", F.transform("vector", lambda x: F.floor(x * scale).cast("double")).alias("vector"),
+                    F.monotonically_increasing_id().alias("row")))
 
 
 def _blocks(vectors: DataFrame, size: int, name: str) -> DataFrame:
@@ -52,23 +53,22 @@ def _blocks(vectors: DataFrame, size: int, name: str) -> DataFrame:
                 lengths = rows.value_lengths().to_numpy()
                 matrix = np.zeros((len(ids), int(lengths.max())))
                 matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = rows.flatten().to_numpy()
-                order = np.argsort(ids, kind="stable")
-                yield pa.RecordBatch.from_pydict({f"{name}_ids": [ids[order].tobytes()], name: [matrix[order].tobytes()]})
+                own = part.column(2).to_numpy()
+                order = np.lexsort((own, ids))
+                yield pa.RecordBatch.from_pydict({f"{name}_ids": [ids[order].tobytes()], f"{name}_rows": [own[order].tobytes()],
+                                                  name: [matrix[order].tobytes()]})
 
-    return vectors.select("id", "vector").mapInArrow(build, f"{name}_ids binary, {name} binary")
+    return vectors.select("id", "vector", "row").mapInArrow(build, f"{name}_ids binary, {name}_rows binary, {name} binary")
 
 
-def search_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray,
+def search_block(queries: np.ndarray, query_rows: np.ndarray, vectors: np.ndarray, rows: np.ndarray,
                  k: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Positions and scores of each query's best ``k`` vectors other than its own, ties to smaller ids.
-
-    ``ids`` must ascend.
-    """
+    """Positions and scores of each query's best ``k`` vectors other than its own row, ties to the first."""
     width = min(queries.shape[1], vectors.shape[1])
     queries, vectors = queries[:, :width], vectors[:, :width]
     impact = np.abs(vectors)
-    scores = np.where(query_ids[:, None] == ids[None, :], -np.inf, 0.0)
-    k = min(k, len(ids))
+    scores = np.where(query_rows[:, None] == rows[None, :], -np.inf, 0.0)
+    k = min(k, len(rows))
     lengths, above = np.linalg.norm(queries, axis=1), np.inf
     for n in range(1, SEGMENTS + 1):
         least = impact.max() / 2**n if n < SEGMENTS else 0.0
@@ -77,14 +77,14 @@ def search_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray
         if n == SEGMENTS:
             break
         missing = lengths[:, None] * (np.linalg.norm(np.where(impact < least, vectors, 0.0), axis=1) * (1 + 1e-9))
-        kth = np.partition(scores - missing, len(ids) - k, axis=1)[:, len(ids) - k]
+        kth = np.partition(scores - missing, len(rows) - k, axis=1)[:, len(rows) - k]
         possible = scores + missing >= kth[:, None]
         if possible.mean() <= POSSIBLE:
             q, v = np.nonzero(possible & (scores > -np.inf))
             scores = np.full_like(scores, -np.inf)
             scores[q, v] = np.einsum("ij,ij->i", queries[q], vectors[v])
             break
-    kth = np.partition(scores, len(ids) - k, axis=1)[:, len(ids) - k]
+    kth = np.partition(scores, len(rows) - k, axis=1)[:, len(rows) - k]
     out = []
     for row, limit in zip(scores, kth):
         found = np.flatnonzero((row >= limit) & (row > -np.inf))
@@ -96,8 +96,9 @@ def search_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` best vectors.
 
-    Both inputs come from :func:`quantised`. A vector is never its own result;
-    with fewer than ``k`` others, all are returned. Ties go to the smaller id.
+    Both inputs come from :func:`quantised`. A row is never its own result,
+    but others with its id can be; with fewer than ``k`` others, all are returned.
+    Each query row has its own ranks. Ties go to the smaller id.
     Missing components of shorter vectors count as 0. Scores are exact while
     they stay below 2**53. An empty side gives an empty result.
     """
@@ -105,20 +106,22 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     # Every block of vectors lies in one slot and every block of queries visits all slots.
     slots = max(index.count(), 1)
     asked = _blocks(queries, QUERY_BLOCK, "queries").withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))))
-    placed = index.withColumn("slot", F.pmod(F.xxhash64("vectors_ids"), F.lit(slots)).cast("int"))
+    placed = index.withColumn("slot", F.pmod(F.xxhash64("vectors_rows"), F.lit(slots)).cast("int"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                ids, query_ids = (np.frombuffer(row[c], np.int64) for c in ("vectors_ids", "queries_ids"))
-                found = search_block(np.frombuffer(row["queries"]).reshape(len(query_ids), -1), query_ids,
-                                     np.frombuffer(row["vectors"]).reshape(len(ids), -1), ids, k)
+                ids, rows, query_ids, query_rows = (np.frombuffer(row[c], np.int64) for c in (
+                    "vectors_ids", "vectors_rows", "queries_ids", "queries_rows"))
+                found = search_block(np.frombuffer(row["queries"]).reshape(len(query_ids), -1), query_rows,
+                                     np.frombuffer(row["vectors"]).reshape(len(ids), -1), rows, k)
+                counts = [len(p) for p, _ in found]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(query_ids, [len(p) for p, _ in found])),
+                    [pa.array(np.repeat(query_ids, counts)), pa.array(np.repeat(query_rows, counts)),
                      pa.array(np.concatenate([ids[p] for p, _ in found])),
-                     pa.array(np.concatenate([s for _, s in found]).astype(np.int64))], ["query_id", "vec_id", "score"])
+                     pa.array(np.concatenate([s for _, s in found]).astype(np.int64))], ["query_id", "query_row", "vec_id", "score"])
 
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (placed.join(asked, "slot").drop("slot").mapInArrow(search, "query_id long, vec_id long, score long")
+    best = Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id")
+    return (placed.join(asked, "slot").drop("slot").mapInArrow(search, "query_id long, query_row long, vec_id long, score long")
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
