@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tidewater.llm.staging import stage
-from tidewater.llm.tokens import WordEncoder
+from tidewater.llm.tokens import as_binary, word_encoder
 
 SEQUENCE = 4096
 WINDOW = 32 * SEQUENCE
@@ -37,14 +37,12 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str = "d
     """One row per document: ``doc_id``, ``source``, ``n_tokens`` and ``ids``, the end id last."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_path)
-        end = np.array([end_id], encoder.dtype).tobytes()
+        encoder = word_encoder(tokenizer_path)
         for batch in batches:
-            for i in range(0, batch.num_rows, 512):
-                part = batch.slice(i, 512)
-                ids = [x + end for x in encoder.encode([t or "" for t in part.column(2).to_pylist()])]
-                counts = pa.array([len(x) // encoder.dtype.itemsize for x in ids], pa.int64())
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), counts, pa.array(ids, pa.binary())],
+            for i in range(0, batch.num_rows, 1024):
+                part = batch.slice(i, 1024)
+                ids, counts = encoder.encode(part.column(2), end_id)
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(counts), as_binary(ids, counts)],
                                                  ["doc_id", "source", "n_tokens", "ids"])
 
     return docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"),

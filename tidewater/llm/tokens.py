@@ -1,15 +1,17 @@
-"""Token ids of whole texts by a public tokenizer file, with a bounded cache of word encodings."""
+"""Token ids of whole texts by a public tokenizer file, with a bounded memory of word encodings."""
 
 from __future__ import annotations
 
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-#: Words whose ids a worker remembers; some 150 bytes each.
+#: Words whose ids a worker remembers at least; some 150 bytes each, and at most twice as many.
 CACHED_WORDS = 2**19
-_BATCH = 64
+_BATCH = 256
 
 
 @lru_cache(maxsize=2)
@@ -18,6 +20,12 @@ def load(path: str) -> Tokenizer:
     return Tokenizer.from_file(path)
 
 
+@lru_cache(maxsize=2)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of a tokenizer file, once per Python worker, so that later tasks find the words of earlier ones."""
+    return WordEncoder(path)
+
+
 class WordEncoder:
     """Encodes texts word by word.
 
@@ -29,30 +37,49 @@ class WordEncoder:
     def __init__(self, path: str):
         self.tokenizer = load(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 2**16 else "<u4")
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as packed integers of ``dtype``."""
-        parts = [t.replace("\n", " ").split(" ") for t in texts]
-        new = {w for p in parts for w in p if w not in self.known}
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known.clear()
-            new = {w for p in parts for w in p}
-        self._learn(list(new))
-        get = self.known.__getitem__
-        return [b"".join(map(get, p)) for p in parts]
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts end to end, each followed by ``end_id``, and the number of ids of each text."""
+        parts = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        words = pc.list_flatten(parts).dictionary_encode()
+        known = self._lookup(words.dictionary.to_pylist())
+        known.append(np.array([end_id], self.dtype).tobytes())
+        sizes = np.fromiter(map(len, known), np.int64, len(known)) // self.dtype.itemsize
+        ends = np.cumsum(pc.list_value_length(parts).to_numpy(zero_copy_only=False))
+        # The last entry of ``known`` is the end id; it goes behind the last word of each text.
+        order = np.insert(words.indices.to_numpy(), ends, len(known) - 1)
+        entries = pa.LargeListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]),
+                                                np.frombuffer(b"".join(known), self.dtype))
+        ids = entries.take(pa.array(order)).flatten().to_numpy()
+        upto = np.cumsum(sizes[order])[ends + np.arange(len(ends))]
+        return ids, np.diff(upto, prepend=0)
+
+    def _lookup(self, words: list[str]) -> list[bytes]:
+        """Ids of each word; words not seen since the memory last filled up make room for new ones."""
+        if len(self.recent) + len(words) > CACHED_WORDS:
+            self.older, self.recent = self.recent, {}
+        recent, older = self.recent, self.older
+        missing = [w for w in words if w not in recent]
+        recent.update((w, older[w]) for w in missing if w in older)
+        self._learn([w for w in missing if w not in recent])
+        return [recent[w] for w in words]
 
     def _learn(self, words: list[str]) -> None:
         # Several words go into one call; offsets tell where each word's ids end.
-        for i in range(0, len(words), _BATCH * 256):
-            groups = [words[j:j + _BATCH] for j in range(i, min(i + _BATCH * 256, len(words)), _BATCH)]
-            for group, out in zip(groups, self.tokenizer.encode_batch([" ".join(g) for g in groups],
-                                                                      add_special_tokens=False)):
-                ids = np.array(out.ids, self.dtype)
-                starts = np.array([a for a, _ in out.offsets], np.int64)
-                ends = np.cumsum([len(w) + 1 for w in group])
-                cuts = np.searchsorted(starts, ends).tolist()
-                begin = 0
-                for word, end in zip(group, cuts):
-                    self.known[word] = ids[begin:end].tobytes()
-                    begin = end
+        groups = [words[i:i + _BATCH] for i in range(0, len(words), _BATCH)]
+        for group, out in zip(groups, self.tokenizer.encode_batch([" ".join(g) for g in groups], add_special_tokens=False)):
+            packed = np.array(out.ids, self.dtype).tobytes()
+            starts = [start for start, _ in out.offsets]
+            ends = np.searchsorted(starts, np.cumsum([len(w) + 1 for w in group])) * self.dtype.itemsize
+            begin = 0
+            for word, end in zip(group, ends.tolist()):
+                self.recent[word] = packed[begin:end]
+                begin = end
+
+
+def as_binary(ids: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """One binary value per text over the ids that ``encode`` returned, without copying them."""
+    offsets = (np.concatenate([[0], np.cumsum(counts)]) * ids.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
