@@ -47,11 +47,11 @@ def test_sequences_are_views_of_the_file(tmp_path):
     file = token_files.SequenceFiles([(path, out.n_sequences), (path, out.n_sequences)])
     assert len(file) == 2 * -(-len(stream) // 16)
     for i in (0, 7, len(file) // 2 - 1, len(file) // 2, len(file) - 1):
-        ids, mask = file[i]
+        ids, mask, _ = file[i]
         at = i % (len(file) // 2) * 16
-        assert ids[mask > 0].tolist() == stream[at:at + 16].tolist() and len(ids) == len(mask) == 16
+        assert ids[:mask.true_count].tolist() == stream[at:at + 16].tolist() and len(ids) == len(mask) == 16
         assert not ids.flags.owndata and not ids.flags.writeable
-    assert sum(np.count_nonzero(file[i][1] == token_files.FIRST) for i in range(len(file))) == 2 * len(docs)
+    assert sum(file[i][2].true_count for i in range(len(file))) == 2 * len(docs)
 
 
 def test_an_empty_table_gives_no_file(spark):

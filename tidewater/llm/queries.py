@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import (code_length, exact_dedup, html_extract, license_scan, mixing, packing, shingle_join, token_files,
-                           toxicity, vector_search)
+from tidewater.llm import (code_length, divergence, exact_dedup, html_extract, license_scan, mixing, packing, shingle_join,
+                           token_files, toxicity, vector_search)
 from tidewater.llm.staging import count_words, stage
 from tidewater.tables import load
 
@@ -81,3 +81,8 @@ def tokens_in_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files and report where each document lies, as read back from them."""
     files = token_files.write(load(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
     return token_files.read_documents(files)
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms that set each apart."""
+    return divergence.audit(load(spark, data_dir, "documents"))

@@ -2,8 +2,9 @@
 
 Documents are laid end to end in the order of their ids and cut into sequences
 of one length. A file holds them as fixed-size lists, so a reader that maps the
-file into memory gets any sequence, and the mask beside it, as a view of the
-file's own bytes. Files follow each other in the order of their documents; each
+file into memory gets any sequence, and the masks beside it, as a view of the
+file's own bytes. Two bits a token make up the masks: ``mask`` is true for
+tokens and false for padding, ``first`` is true where a document begins. Files follow each other in the order of their documents; each
 starts with a whole document, and only its last sequence is padded.
 """
 
@@ -31,8 +32,6 @@ SEQUENCE = 2048
 BATCH = 256
 FILE_CHARACTERS = 2**25
 
-PADDING, TOKEN, FIRST = 0, 1, 2
-
 FILES = "part int, path string, n_docs long, n_tokens long, n_sequences long"
 DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long"
 
@@ -52,38 +51,40 @@ class SequenceWriter:
         files.create_dir(inner.rsplit("/", 1)[0], recursive=True)
         self.length = length
         self.schema = pa.schema([("input_ids", pa.list_(pa.from_numpy_dtype(dtype), length)),
-                                 ("mask", pa.list_(pa.uint8(), length)), ("doc_ids", pa.list_(pa.int64()))])
+                                 ("mask", pa.list_(pa.bool_(), length)), ("first", pa.list_(pa.bool_(), length)),
+                                 ("doc_ids", pa.list_(pa.int64()))])
         self.sink = files.open_output_stream(inner)
         self.out = pa.ipc.new_file(self.sink, self.schema)
-        self.ids, self.mask, self.docs = np.empty(0, dtype), np.empty(0, np.uint8), []
+        self.ids, self.first, self.docs = np.empty(0, dtype), np.empty(0, bool), []
         self.n_docs = self.n_tokens = self.n_sequences = 0
 
     def add(self, doc_ids: list[int | None], ids: np.ndarray, counts: np.ndarray) -> None:
         """Append documents given by their ids, their tokens end to end and their numbers of tokens."""
-        mask = np.full(len(ids), TOKEN, np.uint8)
-        mask[np.cumsum(counts) - counts] = FIRST
-        self.ids, self.mask = np.concatenate([self.ids, ids]), np.concatenate([self.mask, mask])
+        first = np.zeros(len(ids), bool)
+        first[np.cumsum(counts) - counts] = True
+        self.ids, self.first = np.concatenate([self.ids, ids]), np.concatenate([self.first, first])
         self.docs += doc_ids
         self.n_docs, self.n_tokens = self.n_docs + len(doc_ids), self.n_tokens + len(ids)
         whole = len(self.ids) // (BATCH * self.length) * BATCH * self.length
         for at in range(0, whole, BATCH * self.length):
-            self._write(self.ids[at:at + BATCH * self.length], self.mask[at:at + BATCH * self.length])
-        self.ids, self.mask = self.ids[whole:], self.mask[whole:]
-
-    def _write(self, ids: np.ndarray, mask: np.ndarray) -> None:
-        begun = np.count_nonzero(mask.reshape(-1, self.length) == FIRST, axis=1)
+            self._write(self.ids[at:at + BATCH * self.length], self.first[at:at + BATCH * self.length])
+        self.ids, self.first = self.ids[whole:], self.first[whole:]
+
+    def _write(self, ids: np.ndarray, first: np.ndarray) -> None:
+        gap = -len(ids) % self.length
+        mask = np.arange(len(ids) + gap) < len(ids)
+        ids, first = np.pad(ids, (0, gap)), np.pad(first, (0, gap))
+        begun = np.count_nonzero(first.reshape(-1, self.length), axis=1)
         offsets = np.concatenate([[0], np.cumsum(begun)])
         docs, self.docs = self.docs[:offsets[-1]], self.docs[offsets[-1]:]
         self.out.write_batch(pa.RecordBatch.from_arrays([
-            pa.FixedSizeListArray.from_arrays(pa.array(ids), self.length),
-            pa.FixedSizeListArray.from_arrays(pa.array(mask), self.length),
+            *[pa.FixedSizeListArray.from_arrays(pa.array(values), self.length) for values in (ids, mask, first)],
             pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(docs, pa.int64()))], schema=self.schema))
         self.n_sequences += len(begun)
 
     def close(self) -> None:
         if len(self.ids):
-            gap = np.zeros(-len(self.ids) % self.length, np.uint8)
-            self._write(np.concatenate([self.ids, gap.astype(self.ids.dtype)]), np.concatenate([self.mask, gap]))
+            self._write(self.ids, self.first)
         self.out.close()
         self.sink.close()
 
@@ -91,8 +92,8 @@ class SequenceWriter:
 class SequenceFile:
     """Random access to the sequences of one file.
 
-    A local file is mapped into memory: ``file[i]`` then returns views of its
-    bytes and reads nothing else.
+    A local file is mapped into memory: ``file[i]`` then returns the ids, ``mask``
+    and ``first`` of a sequence as views of its bytes and reads nothing else.
     """
 
     def __init__(self, path: str):
@@ -100,21 +101,15 @@ class SequenceFile:
         source = pa.memory_map(inner) if isinstance(files, fs.LocalFileSystem) else files.open_input_file(inner)
         self.reader = pa.ipc.open_file(source)
 
-    def batch(self, i: int) -> tuple[np.ndarray, np.ndarray, list[list[int | None]]]:
-        """Ids and masks of the i-th batch, one sequence a row, and the documents that begin in each sequence."""
-        batch = self.reader.get_batch(i)
-        ids, mask = (batch.column(k).flatten().to_numpy().reshape(batch.num_rows, -1) for k in (0, 1))
-        return ids, mask, batch.column(2).to_pylist()
-
     def __len__(self) -> int:
         last = self.reader.num_record_batches - 1
         return 0 if last < 0 else last * BATCH + self.reader.get_batch(last).num_rows
 
-    def __getitem__(self, i: int) -> tuple[np.ndarray, np.ndarray]:
+    def __getitem__(self, i: int) -> tuple[np.ndarray, pa.BooleanArray, pa.BooleanArray]:
         if not 0 <= i < len(self):
             raise IndexError(i)
-        ids, mask, _ = self.batch(i // BATCH)
-        return ids[i % BATCH], mask[i % BATCH]
+        ids, mask, first = (column[i % BATCH].values for column in self.reader.get_batch(i // BATCH).columns[:3])
+        return ids.to_numpy(), mask, first
 
 
 class SequenceFiles:
@@ -128,7 +123,7 @@ class SequenceFiles:
     def __len__(self) -> int:
         return self.ends[-1] if self.ends else 0
 
-    def __getitem__(self, i: int) -> tuple[np.ndarray, np.ndarray]:
+    def __getitem__(self, i: int) -> tuple[np.ndarray, pa.BooleanArray, pa.BooleanArray]:
         if not 0 <= i < len(self):
             raise IndexError(i)
         k = bisect_right(self.ends, i)
@@ -192,14 +187,13 @@ def _documents(file: SequenceFile, start: int) -> Iterator[pa.RecordBatch]:
     """Documents of one file, batch by batch; one that goes on in the next batch is reported there."""
     open_doc, length, crc, schema = [], 0, 0, _arrow(DOCUMENTS)
     for i in range(file.reader.num_record_batches):
-        ids, mask, docs = file.batch(i)
-        mask = mask.reshape(-1)
-        used = int(np.count_nonzero(mask))
-        data = memoryview(ids.reshape(-1)[:used].astype("<u4").tobytes())
-        firsts = np.flatnonzero(mask == FIRST).tolist()
+        ids, mask, first, docs = (column.flatten() for column in file.reader.get_batch(i).columns)
+        used = mask.true_count
+        data = memoryview(ids.to_numpy()[:used].astype("<u4").tobytes())
+        firsts = np.flatnonzero(first.to_numpy(zero_copy_only=False)).tolist()
         crc, length = zlib.crc32(data[:4 * (firsts[0] if firsts else used)], crc), length + (firsts[0] if firsts else used)
         done = [(*open_doc, length, crc)] if open_doc and firsts else []
-        begun = [doc for row in docs for doc in row]
+        begun = docs.to_pylist()
         done += [(doc, start + a, b - a, zlib.crc32(data[4 * a:4 * b]))
                  for doc, a, b in zip(begun, firsts, firsts[1:])]
         if firsts:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from functools import lru_cache
 
 import numpy as np
@@ -16,7 +17,8 @@ _BATCH = 256
 
 @lru_cache(maxsize=2)
 def load(path: str) -> Tokenizer:
-    """The tokenizer of a file, once per Python worker."""
+    """The tokenizer of a file, once per Python worker. It uses one core, as tasks run side by side."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Tokenizer.from_file(path)
 
 
