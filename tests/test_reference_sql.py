@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from rowbags import assert_same_bag, duck_rows, spark_rows
-from tidewater.plans import (catalog, clickstream, customers, pings, pipeline_log, purchases, recordings,
-                             sales, user_history, users, warehouse)
+from tidewater.plans import (attribution, catalog, clickstream, customers, erasure, experiments, pings, pipeline_log,
+                             purchases, recommendations, recordings, sales, user_history, users, warehouse)
 
 CASES = {
     "clickstream_envelope_ingest": (clickstream.ingest_bronze, clickstream.BRONZE_EVENTS_SQL),
@@ -81,6 +81,10 @@ CASES = {
     "product_label_functions": (catalog.product_labels, catalog.PRODUCT_LABELS_SQL),
     "customer_csv_exclude_range": (customers.exclude_range, customers.EXCLUDE_RANGE_SQL),
     "customer_csv_skip_rows": (customers.skip_rows, customers.SKIP_ROWS_SQL),
+    "revenue_by_traffic_source": (attribution.revenue_by_traffic_source, attribution.REVENUE_BY_TRAFFIC_SOURCE_SQL),
+    "user_erasure": (erasure.user_erasure, erasure.USER_ERASURE_SQL),
+    "product_recommendations": (recommendations.product_recommendations, recommendations.PRODUCT_RECOMMENDATIONS_SQL),
+    "clickstream_ab_test": (experiments.clickstream_ab_test, experiments.CLICKSTREAM_AB_TEST_SQL),
     "purchases_daily_revenue": (sales.daily_category_revenue, sales.DAILY_CATEGORY_REVENUE_SQL),
 }
 

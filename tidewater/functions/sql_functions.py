@@ -20,13 +20,12 @@ CREATE OR REPLACE FUNCTION size_label(item_id STRING) RETURNS STRING RETURN
 """
 
 
-# A no-argument, non-deterministic function usable in SELECT or WHERE: a fair coin flip.
-COIN_FLIP = "CREATE OR REPLACE FUNCTION coin_flip() RETURNS BOOLEAN RETURN rand() < 0.5"
+# A draw for each row it is called on: true with probability 0.75.
+IN_EXPERIMENT = "CREATE OR REPLACE FUNCTION in_experiment() RETURNS BOOLEAN NOT DETERMINISTIC RETURN rand() < 0.75"
 
 
 def register_sampling_functions(spark: SparkSession) -> None:
-    """Register ``coin_flip()``; results that use it are checked through a hash of the row key instead."""
-    spark.sql(COIN_FLIP)
+    spark.sql(IN_EXPERIMENT)
 
 
 def register_product_functions(spark: SparkSession) -> None:

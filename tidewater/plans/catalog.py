@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,8 +35,7 @@ def lifecycle_views(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_dir(spark, "lifecycle")
     db = f"shop_{uuid.uuid4().hex[:8]}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{root}/{db}.db'")
-    orders = sales.orders(spark, data_dir).select("order_id", "email", "transaction_timestamp",
-                                                  "purchase_revenue_in_usd")
+    orders = sales.orders(spark, data_dir, ["order_id", "email", "transaction_timestamp", "purchase_revenue_in_usd"])
     spark.sql(f"CREATE TABLE IF NOT EXISTS {db}.order_emails (order_id BIGINT, email STRING) USING parquet")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {db}.order_emails (order_id BIGINT, email STRING) USING parquet")
     spark.sql(f"INSERT OVERWRITE {db}.order_emails SELECT order_id, email FROM {{o}}", o=orders)
@@ -66,19 +66,55 @@ def lifecycle_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def database_name(owner: str) -> str:
+    """The name of a user's own database: characters other than ASCII letters and digits become underscores."""
+    return "shop_" + re.sub(r"[^A-Za-z0-9]", "_", owner)
+
+
 def describe_database(spark: SparkSession, db: str) -> DataFrame:
-    """Tables of a database with their columns and types, from SHOW TABLES and DESCRIBE."""
-    rows = []
-    for t in spark.sql(f"SHOW TABLES IN {db}").collect():
-        for c in spark.sql(f"DESCRIBE TABLE {db}.{t['tableName']}").collect():
-            if c["col_name"] and not c["col_name"].startswith("#"):
-                rows.append((t["tableName"], c["col_name"], c["data_type"]))
-    return spark.createDataFrame(rows, "table_name string, col_name string, data_type string")
+    """What the catalogue lists for a database: each relation with its kind and its columns with their types."""
+    relations = [t for t in spark.catalog.listTables(db) if not t.isTemporary]
+    rows = [(db, t.name, t.tableType, [f"{f.name} {f.dataType.simpleString()}" for f in spark.table(f"{db}.{t.name}").schema])
+            for t in relations]
+    return spark.createDataFrame(rows, "database_name string, relation_name string, kind string, columns array<string>")
 
 
 def drop_database(spark: SparkSession, db: str) -> None:
-    """Drop a database with everything in it; managed data goes, external data stays."""
-    spark.sql(f"DROP DATABASE IF EXISTS {db} CASCADE")
+    """Drop a database with everything in it: files of managed tables go, those of external tables stay."""
+    managed = [row["location"] for row in _locations(spark, db) if row["kind"] == "MANAGED"]
+    external = [row["location"] for row in _locations(spark, db) if row["kind"] == "EXTERNAL"]
+    spark.sql(f"DROP DATABASE {db} CASCADE")
+    left = [p for p in managed if tables.path_exists(spark, p)]
+    lost = [p for p in external if not tables.path_exists(spark, p)]
+    if spark.catalog.databaseExists(db) or left or lost:
+        raise RuntimeError(f"{db} was not dropped cleanly: managed files left {left}, external files lost {lost}")
+
+
+def _locations(spark: SparkSession, db: str) -> list[dict[str, str]]:
+    """Kind and folder of each table of a database; views have no folder."""
+    found = []
+    for t in spark.catalog.listTables(db):
+        if not t.isTemporary and t.tableType != "VIEW":
+            detail = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {db}.{t.name}").collect()}
+            found.append({"kind": t.tableType, "location": detail["Location"]})
+    return found
+
+
+def audit_and_drop(spark: SparkSession, data_dir: str, owner: str = "mira.v+lab@post.test") -> DataFrame:
+    """Set up a user's database with a managed table, an external table and a view, list it, then drop it.
+
+    The listing is returned. A database of that name which exists already is left alone and raises.
+    """
+    db, root = database_name(owner), work_dir(spark, "user_database")
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{root}/{db}.db'")
+    try:
+        tables.load(spark, data_dir, "products").write.saveAsTable(f"{db}.products")
+        tables.load(spark, data_dir, "patients").write.option("path", f"{root}/patients").saveAsTable(f"{db}.patients")
+        spark.sql(f"CREATE VIEW {db}.known_users AS SELECT * FROM parquet.`{data_dir.rstrip('/')}/app_users.parquet` "
+                  "WHERE user_id IS NOT NULL")
+        return describe_database(spark, db)
+    finally:
+        drop_database(spark, db)
 
 
 def product_labels(spark: SparkSession, data_dir: str) -> DataFrame:

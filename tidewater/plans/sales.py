@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater import tables
@@ -16,9 +16,14 @@ ORDER_COLUMNS = ["order_id", "transaction_timestamp", "total_item_quantity",
                  "purchase_revenue_in_usd", "unique_items"]
 
 
-def orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct orders: rows that share an order_id are identical copies."""
-    return tables.load(spark, data_dir, "purchases").dropDuplicates(["order_id"])
+def orders(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Distinct orders, whole or with only some ``columns``, ``order_id`` among them.
+
+    Repeated rows are dropped by comparing all columns read, which plans as a
+    hash aggregation and keeps different orders apart that share an id or lack one.
+    """
+    purchases = tables.load(spark, data_dir, "purchases")
+    return (purchases.select(*columns) if columns else purchases).distinct()
 
 
 def catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,17 +43,24 @@ def catalogue_item_ids(spark: SparkSession, data_dir: str) -> list[str]:
 
 def items_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per purchased item that matches the catalogue, with its name, category and price."""
-    items = orders(spark, data_dir).select("order_id", "email", F.explode("items").alias("item")).select(
+    items = orders(spark, data_dir, ["order_id", "email", "items"]).select("order_id", "email", F.explode("items").alias("item")).select(
         "order_id", "email", "item.item_id", "item.quantity", "item.item_revenue_in_usd")
     return items.join(catalogue(spark, data_dir), "item_id").select(
         "order_id", "email", "item_id", "quantity", "item_revenue_in_usd", "name", "category", "price")
 
 
-def _item_pivot(spark: SparkSession, data_dir: str, keep: list[str]) -> DataFrame:
-    ids = catalogue_item_ids(spark, data_dir)
-    exploded = orders(spark, data_dir).select(*keep, F.explode_outer("items").alias("item")).select(
-        *keep, F.col("item.item_id").alias("item_id"), F.col("item.quantity").alias("quantity"))
-    return reshape.pivot_sum(exploded, keep, "item_id", ids, "quantity")
+def _item_pivot(spark: SparkSession, data_dir: str, keep: list[str], condition: str = "true") -> DataFrame:
+    """Distinct orders with one column per catalogue item: the sum of its quantities, NULL without any.
+
+    Each order sums its own array, so items are not exploded and grouped again.
+    """
+    def quantity(item_id: str) -> Column:
+        own = F.filter("items", lambda i: (i["item_id"] == item_id) & i["quantity"].isNotNull())
+        total = F.aggregate(own, F.lit(0).cast("long"), lambda acc, i: acc + i["quantity"])
+        return F.when(F.size(own) > 0, total).alias(item_id)
+
+    purchases = tables.load(spark, data_dir, "purchases").where(condition)
+    return purchases.select(*keep, *[quantity(i) for i in catalogue_item_ids(spark, data_dir)]).distinct()
 
 
 def item_quantity_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +74,7 @@ def clickpaths(spark: SparkSession, data_dir: str) -> DataFrame:
     Order users come from exact email matches in the user export (an email of
     two users gives two rows); users without events are dropped.
     """
-    pivot = _item_pivot(spark, data_dir, ORDER_COLUMNS + ["email"])
+    pivot = _item_pivot(spark, data_dir, ORDER_COLUMNS + ["email"], "email is not null")
     emails = (tables.load(spark, data_dir, "app_users")
               .filter(F.col("email").isNotNull() & F.col("user_id").isNotNull())
               .select("email", "user_id").distinct())
@@ -76,7 +88,7 @@ def clickpaths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item revenue, units and orders per UTC day and catalogue category (unknown items under NULL)."""
-    items = orders(spark, data_dir).select(
+    items = orders(spark, data_dir, ["order_id", "transaction_timestamp", "items"]).select(
         "order_id", F.to_date(F.timestamp_micros("transaction_timestamp")).alias("order_date"),
         F.explode("items").alias("i"))
     cats = catalogue(spark, data_dir).select("item_id", "category")
@@ -92,7 +104,7 @@ def _any_item(suffix_col: str, suffix: str):
 
 def flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag orders holding a mattress or a pillow (by item name suffix)."""
-    return orders(spark, data_dir).select(
+    return orders(spark, data_dir, ["order_id", "items"]).select(
         "order_id",
         _any_item("item_name", "Mattress").alias("mattress"),
         _any_item("item_name", "Pillow").alias("pillow"),
@@ -110,7 +122,7 @@ def flag_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def king_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders with king-size items (item id ending in upper-case K), keeping only those items."""
-    kept = orders(spark, data_dir).select(
+    kept = orders(spark, data_dir, ["order_id", "items"]).select(
         "order_id",
         F.filter("items", lambda x: F.coalesce(x["item_id"].endswith("K"), F.lit(False))).alias("king_items"))
     return kept.filter(F.size("king_items") > 0)
@@ -127,7 +139,7 @@ def items_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold each order's item revenues into one total and compare with the stated revenue."""
     total = F.aggregate("items", F.lit(0.0),
                         lambda acc, x: acc + F.coalesce(x["item_revenue_in_usd"], F.lit(0.0)))
-    return orders(spark, data_dir).select(
+    return orders(spark, data_dir, ["order_id", "items", "purchase_revenue_in_usd"]).select(
         "order_id", total.alias("items_revenue"),
         F.col("purchase_revenue_in_usd").alias("stated_revenue"),
     ).withColumn("matches", F.abs(F.col("items_revenue") - F.col("stated_revenue")) < 0.005)
@@ -141,14 +153,14 @@ def user_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     known = (tables.load(spark, data_dir, "app_users").filter(F.col("email").isNotNull())
              .select("email").distinct().withColumn("has_user", F.lit(True)))
-    return (orders(spark, data_dir).select("order_id", "email")
+    return (orders(spark, data_dir, ["order_id", "email"])
             .join(known, "email", "left")
             .select("order_id", "email", F.coalesce("has_user", F.lit(False)).alias("has_user")))
 
 
 def email_full_outer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per non-NULL email in orders or users: number of orders and of user rows (0 when absent)."""
-    o = (orders(spark, data_dir).filter(F.col("email").isNotNull())
+    o = (orders(spark, data_dir, ["order_id", "email"]).filter(F.col("email").isNotNull())
          .groupBy("email").agg(F.count(F.lit(1)).alias("orders")))
     u = (tables.load(spark, data_dir, "app_users").filter(F.col("email").isNotNull())
          .groupBy("email").agg(F.count(F.lit(1)).alias("user_rows")))
@@ -163,7 +175,7 @@ def email_set_operations(spark: SparkSession, data_dir: str) -> DataFrame:
     One grouped pass tags each email with the sides it occurs on, instead of
     three separate set operations each shuffling both inputs.
     """
-    a = orders(spark, data_dir).select("email", F.lit(1).alias("in_a"), F.lit(0).alias("in_b"))
+    a = orders(spark, data_dir, ["order_id", "email"]).select("email", F.lit(1).alias("in_a"), F.lit(0).alias("in_b"))
     b = tables.load(spark, data_dir, "app_users").select("email", F.lit(0).alias("in_a"), F.lit(1).alias("in_b"))
     sides = (a.unionByName(b).filter(F.col("email").isNotNull())
              .groupBy("email").agg(F.max("in_a").alias("a"), F.max("in_b").alias("b")))

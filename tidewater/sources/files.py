@@ -1,4 +1,4 @@
-"""File-level sources and sinks: inventories, raw text, whole files and line-numbered reads."""
+"""Files as input: inventories, checksums of whole files and line-numbered reads."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.session import work_dir
 from tidewater.sources import csv_lines
 
 
@@ -42,51 +43,17 @@ def read_lines(spark: SparkSession, root: str) -> DataFrame:
     return csv_lines.file_lines(files)
 
 
-def read_text(spark: SparkSession, root: str) -> DataFrame:
-    """One row per line in column ``value``."""
-    return spark.read.text(root)
+def checksums(spark: SparkSession, root: str) -> DataFrame:
+    """Every file under ``root`` with the SHA-256 of its bytes and, if others hold the same, the first of them.
 
-
-def read_csv_raw(spark: SparkSession, root: str) -> DataFrame:
-    """CSV with no options: header lines come back as data, every column a string."""
-    return spark.read.csv(root)
-
-
-def read_json(spark: SparkSession, path: str, schema=None, multiline: bool = False) -> DataFrame:
-    """JSON lines (or whole-file documents with ``multiline``), inferring the schema unless one is given.
-
-    Inference costs an extra pass over the input; declare a schema for large inputs. Binary columns in a
-    declared schema are read from base64 text.
-    """
-    reader = spark.read.option("multiLine", multiline)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.json(path)
-
-
-def read_csv(spark: SparkSession, path: str, schema=None, sep: str = ",", header: bool = True,
-             mode: str = "PERMISSIVE", infer: bool = False) -> DataFrame:
-    """CSV files with a header, a delimiter and a schema bound by position (or inferred types).
-
-    ``mode="FAILFAST"`` aborts the read at the first malformed record.
+    ``copy_of`` is the smallest path with identical bytes, NULL for that file
+    itself. Files are read as raw bytes, one at a time, and must fit in a task.
+    Empty files are not listed, as Spark's readers pass over them.
     """
-    reader = spark.read.option("header", header).option("sep", sep).option("mode", mode)
-    if schema is not None:
-        reader = reader.schema(schema)
-    elif infer:
-        reader = reader.option("inferSchema", True)
-    return reader.csv(path)
-
-
-def read_binary(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
-    """One row per file: path, modification time, length and content."""
-    reader = spark.read.format("binaryFile")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.load(path)
-
-
-def write_csv(df: DataFrame, path: str, sep: str = ",", header: bool = True, mode: str = "append") -> None:
-    """CSV files keeping leading and trailing spaces, appended by default."""
-    (df.write.mode(mode).option("sep", sep).option("header", header)
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    whole = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    files = whole.select(relative_to(spark, "path", root).alias("path"), "length", F.sha2("content", 256).alias("sha256"))
+    path = work_dir(spark, "file-checksums")
+    files.write.parquet(path)  # so that contents are read once
+    files = spark.read.parquet(path)
+    first = files.groupBy("sha256").agg(F.min("path").alias("first"))
+    return files.join(first, "sha256").select("path", "length", "sha256", F.expr("nullif(first, path)").alias("copy_of"))

@@ -56,6 +56,14 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
     return "\n".join(lines)
 
 
+def move_file(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file another path on the same file system; the target must not exist."""
+    fs, jpath = _fs(spark, target)
+    fs.mkdirs(jpath.getParent())
+    if fs.exists(jpath) or not fs.rename(spark._jvm.org.apache.hadoop.fs.Path(source), jpath):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     fs, jpath = _fs(spark, path)
     if not fs.exists(jpath):
