@@ -168,8 +168,10 @@ def test_zorder_reads_fewer_files(spark, small):
     readings = recordings.readings(spark, small)
     plain = tables.VersionedTable(spark, os.path.join(spark.conf.get("spark.checkpoint.dir"), "plain-readings"))
     plain.commit(readings.repartition(16))
-    size = os.path.getsize(os.path.join(small, "recordings.parquet"))
-    clustered = recordings.zorder_cluster(spark, small, target_bytes=math.ceil(size / 16))
+    table = tables.VersionedTable(spark, os.path.join(spark.conf.get("spark.checkpoint.dir"), "clustered-readings"))
+    table.commit(readings.repartition(16))
+    layout.zorder(table, ["device_id", "time"])
+    clustered = table.read()
     lo, hi = 10, 12
     pred = (F.col("lo_device_id") <= hi) & (F.col("hi_device_id") >= lo)
     assert layout.files_touched(clustered, pred, ["device_id"]) < layout.files_touched(plain.read(), pred, ["device_id"])
@@ -282,7 +284,7 @@ def _python_fields_by_name(spark, data_dir):
 
 def _exact_int(text, bits):
     import re
-    return bool(re.fullmatch(r"-?(0|[1-9][0-9]*)", text)) and -(2 ** (bits - 1)) <= int(text) < 2 ** (bits - 1)
+    return bool(re.fullmatch(r"[+-]?[0-9]+", text)) and -(2 ** (bits - 1)) <= int(text) < 2 ** (bits - 1)
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "sf0.1"])
@@ -296,13 +298,13 @@ def test_infer_types_matches_python(spark, sf):
                 values[k].append(v)
     expected = []
     for col, vals in values.items():
-        if vals and all(v in ("true", "false") for v in vals):
+        if vals and all(v.lower() in ("true", "false") for v in vals):
             kind = "boolean"
         elif vals and all(_exact_int(v, 32) for v in vals):
             kind = "int"
         elif vals and all(_exact_int(v, 64) for v in vals):
             kind = "bigint"
-        elif vals and all(re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)", v) for v in vals):
+        elif vals and all(re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", v) for v in vals):
             kind = "double"
         else:
             kind = "string"

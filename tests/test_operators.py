@@ -191,7 +191,7 @@ def test_apply_changes_equals_sequential_merges(spark):
             elif kind == "insert" and key not in state:
                 state[key] = email
     assert sorted(spark_rows(fast)) == sorted(state.items())
-    assert per_version.count() <= 8
+    assert per_version.count() == 8
 
 
 def test_runs_match_python_with_hot_key(spark):
@@ -220,14 +220,14 @@ def test_version_by_version_merges_equal_one_pass(spark, tmp_path):
     feed = spark.createDataFrame([
         ("u1", "a2", "update", 1), ("u4", "d", "insert", 1), ("u9", "x", "update", 1),
         ("u2", None, "delete", 2), ("u1", "dup", "insert", 2), ("u4", "d2", "update", 3),
-        ("u2", "b3", "insert", 3), ("u3", None, "delete", 3), ("u3", "c4", "insert", 4),
+        ("u2", "b3", "insert", 3), ("u3", None, "delete", 3), ("u3", "c4", "insert", 4), ("u3", "c5", "insert", 5),
     ], "user_id string, email string, type string, version int")
     table = tables.VersionedTable(spark, str(tmp_path / "users"))
     table.commit(target)
     report = mutation.apply_versions(table, feed, "user_id", "version", "type")
     fast, per_version = mutation.apply_changes(target, feed, "user_id", "version", "type", ["email"])
     assert sorted(spark_rows(table.read())) == sorted(spark_rows(fast))
-    assert [r["version"] for r in report] == [1, 2, 3, 4]
+    assert [r["version"] for r in report] == [1, 2, 3, 4, 5]
     slow = {r["version"]: (r["num_inserted"], r["num_updated"], r["num_deleted"]) for r in report}
     quick = {r[0]: (r[1], r[2], r[3]) for r in spark_rows(per_version)}
-    assert {v: c for v, c in slow.items() if c != (0, 0, 0)} == quick
+    assert slow == quick

@@ -65,7 +65,6 @@ CASES = {
     "recordings_reconcile_counts": (recordings.reconcile_counts, recordings.RECONCILE_COUNTS_SQL),
     "recordings_lag_lead": (recordings.lag_lead, recordings.LAG_LEAD_SQL),
     "recordings_overwrite_partitions": (recordings.overwrite_partitions, recordings.OVERWRITE_PARTITIONS_SQL),
-    "recordings_zorder_cluster": (recordings.zorder_cluster, recordings.READINGS_SQL),
     "ping_tumbling_average": (pings.tumbling, pings.TUMBLING_SQL),
     "ping_user_summary": (pings.user_summary, pings.USER_SUMMARY_SQL),
     "ping_threshold_alert": (pings.threshold_alert, pings.THRESHOLD_ALERT_SQL),

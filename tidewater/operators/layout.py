@@ -45,10 +45,13 @@ def file_count(spark: SparkSession, path: str, target_bytes: int = TARGET_FILE_B
 
 
 def compact(table: tables.VersionedTable, target_bytes: int = TARGET_FILE_BYTES) -> str:
-    """Rewrite the current version into about ``ceil(total bytes / target)`` files; rows are unchanged."""
+    """Rewrite the current version into about ``ceil(total bytes / target)`` files; rows are unchanged.
+
+    Whole input splits are put together, so no row is shuffled.
+    """
     spark = table.spark
     current = table.current_path()
-    return table.commit(spark.read.parquet(current).repartition(file_count(spark, current, target_bytes)))
+    return table.commit(spark.read.parquet(current).coalesce(file_count(spark, current, target_bytes)))
 
 
 def _interleave(a: Column, b: Column, bits: int) -> Column:
@@ -84,8 +87,9 @@ def zorder_layout(df: DataFrame, columns: Sequence[str], num_files: int) -> Data
     return z.repartitionByRange(num_files, "__z").sortWithinPartitions("__z").drop("__z")
 
 
-def zorder(table: tables.VersionedTable, columns: Sequence[str], num_files: int) -> str:
-    """Rewrite the current version so rows close in both columns share files."""
+def zorder(table: tables.VersionedTable, columns: Sequence[str], num_files: int | None = None) -> str:
+    """Rewrite the current version so rows close in both columns share files, by default as many as it has."""
+    num_files = num_files or data_files(table.spark, table.current_path()).count()
     return table.commit(zorder_layout(table.read(), columns, num_files))
 
 

@@ -178,8 +178,8 @@ def apply_changes(target: DataFrame, changes: DataFrame, key: str, sequence: str
     A key's presence before each change is decided by the latest earlier insert
     or delete (or by the target when there is none), so the effective changes
     follow from one window over each key's changes, which holds at most one row
-    per version. Returns the final table and per-version counts of rows
-    inserted, updated and deleted.
+    per version. Returns the final table and the rows inserted, updated
+    and deleted per version, zeros included.
     """
     initial = target.select(key, F.lit(True).alias("__init"))
     ch = changes.join(initial.dropDuplicates([key]), key, "left")
@@ -189,12 +189,12 @@ def apply_changes(target: DataFrame, changes: DataFrame, key: str, sequence: str
     effective = (((F.col(kind) == "update") & F.col("__before"))
                  | ((F.col(kind) == "delete") & F.col("__before"))
                  | ((F.col(kind) == "insert") & ~F.col("__before")))
-    eff = ch.filter(effective)
-    per_version = eff.groupBy(sequence).agg(
-        F.count_if(F.col(kind) == "insert").alias("num_inserted"),
-        F.count_if(F.col(kind) == "update").alias("num_updated"),
-        F.count_if(F.col(kind) == "delete").alias("num_deleted"),
+    per_version = ch.groupBy(sequence).agg(
+        F.count_if(effective & (F.col(kind) == "insert")).alias("num_inserted"),
+        F.count_if(effective & (F.col(kind) == "update")).alias("num_updated"),
+        F.count_if(effective & (F.col(kind) == "delete")).alias("num_deleted"),
     )
+    eff = ch.filter(effective)
     last = eff.groupBy(key).agg(F.max_by(F.struct(F.col(kind).alias("__kind"), *value_cols), F.col(sequence)).alias("__l"))
     final = target.join(last, key, "full")
     kept = final.filter(F.coalesce(F.col("__l.__kind") != "delete", F.col("__l").isNull()))

@@ -145,6 +145,17 @@ def with_neighbors(df: DataFrame, keys: Sequence[str], order: Sequence[str], buc
     return out_df if keep_slice else out_df.drop(_SLICE)
 
 
+def in_ranges(df: DataFrame, order: Sequence[Column | str], out: str = "range") -> DataFrame:
+    """Add a bucket column for ``order``: the number of the row's range in the sorted table.
+
+    For orderings whose values say nothing about how many rows share them. The
+    ranges follow from the rows, so they are about equally large even where one
+    key holds most rows or all its values tie. The checkpoint keeps them the
+    same for every reader.
+    """
+    return df.repartitionByRange(*order).withColumn(out, F.spark_partition_id()).checkpoint()
+
+
 def time_bucket(ts: Column, seconds: int) -> Column:
     """Bucket of a TIMESTAMP column, NULL times first."""
     return F.coalesce(F.floor(F.unix_micros(ts) / (seconds * 1_000_000)), F.lit(-(2 ** 62)))

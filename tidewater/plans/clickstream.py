@@ -51,8 +51,12 @@ def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def flatten_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze events flattened: one row per (message, item), or one row for a message without items."""
-    return reshape.flatten(bronze(spark, data_dir))
+    """Events flattened: one row per (message, item), or one row for a message without items.
+
+    ``ecommerce``, ``geo`` and ``items`` start as the nested objects of the message.
+    """
+    flat = [c for c in env.BRONZE_COLUMNS if len(env.event_path(c)) == 1 and c != "items"]
+    return reshape.flatten(bronze(spark, data_dir, [*flat, "ecommerce", "geo", "items"]))
 
 
 def purchases_by_json_path(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,7 +242,12 @@ t AS (SELECT *, CASE WHEN TRY(json_type(raw)) = 'OBJECT' THEN raw END AS txt FRO
 """ + _BRONZE_SELECT + " FROM t WHERE txt IS NOT NULL"
 
 FLATTENED_EVENTS_SQL = f"""
-WITH b AS ({BRONZE_EVENTS_SQL}),
+WITH b AS (
+  SELECT * EXCLUDE (city, state, purchase_revenue_in_usd, total_item_quantity, unique_items, items),
+         purchase_revenue_in_usd AS ecommerce_purchase_revenue_in_usd, total_item_quantity AS ecommerce_total_item_quantity,
+         unique_items AS ecommerce_unique_items, city AS geo_city, state AS geo_state, items
+  FROM ({BRONZE_EVENTS_SQL})
+),
 x AS (SELECT b.* EXCLUDE (items), unnest(items) AS it FROM b WHERE len(items) > 0)
 SELECT x.* EXCLUDE (it), it.coupon AS items_coupon, it.item_id AS items_item_id, it.item_name AS items_item_name,
        it.item_revenue_in_usd AS items_item_revenue_in_usd, it.price_in_usd AS items_price_in_usd,

@@ -224,25 +224,15 @@ def overwrite_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace only the daily partitions present in a corrected batch; other days keep their rows."""
     path = work_dir(spark, "readings_by_day")
     table = readings(spark, data_dir).withColumn("date", reading_date())
-    table.write.partitionBy("date").parquet(path)
+    # A date's rows meet in few tasks, which write few files.
+    table.hint("rebalance", "date").write.partitionBy("date").parquet(path)
     batch = (readings(spark, data_dir).filter(positive_heartrate()).withColumn("date", reading_date())
              .filter(F.col("date").between(F.lit(CORRECTION_FIRST_DAY).cast("date"),
                                            F.lit(CORRECTION_LAST_DAY).cast("date"))))
-    batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(path)
+    batch.hint("rebalance", "date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(path)
     return spark.read.parquet(path).select(*READING_COLUMNS, "date")
 
 
-def zorder_cluster(spark: SparkSession, data_dir: str, target_bytes: int = layout.TARGET_FILE_BYTES) -> DataFrame:
-    """Rewrite the readings clustered on (device_id, time) by Z-order; returns the rewritten table.
-
-    The number of files follows from the size of the readings table.
-    """
-    num_files = layout.file_count(spark, f"{data_dir.rstrip('/')}/recordings.parquet", target_bytes)
-    table = tables.VersionedTable(spark, work_dir(spark, "readings_clustered"))
-    table.commit(layout.zorder_layout(readings(spark, data_dir), ["device_id", "time"], num_files))
-    return table.read()
-
-
 # Reference SQL (DuckDB) over the input tables registered as views by name.
 READINGS_SQL = "SELECT device_id, mrn, time, heartrate FROM recordings"
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,9 +41,9 @@ def enrich(orders: DataFrame, lookup: DataFrame) -> DataFrame:
 
 def to_silver(orders: DataFrame, lookup: DataFrame) -> quality.Checked:
     """Enriched orders without NULL order numbers (dropped rows counted), with an order date."""
-    enriched = enrich(orders, lookup).withColumn(
-        "order_date", F.to_date(order_datetime(F.col("order_datetime"))))
-    return quality.expect_drop(enriched, rules())
+    dated = orders.withColumn("order_date", F.to_date(order_datetime(F.col("order_datetime"))))
+    checked = quality.expect_drop(dated, rules())
+    return replace(checked, rows=enrich(checked.rows, lookup))
 
 
 def to_gold(silver: DataFrame, city: str) -> DataFrame:

@@ -127,13 +127,14 @@ _EVENT_PATHS = {
     "purchase_revenue_in_usd": ("ecommerce", "purchase_revenue_in_usd"),
     "total_item_quantity": ("ecommerce", "total_item_quantity"),
     "unique_items": ("ecommerce", "unique_items"), "items": ("items",),
+    "geo": ("geo",), "ecommerce": ("ecommerce",),
 }
 _ENVELOPE_COLUMNS = ["topic", "partition", "offset", "key", "arrival_time"]
 
 
 def event_path(column: str) -> tuple[str, ...]:
-    """Path of a bronze event column inside the parsed message."""
-    return _EVENT_PATHS[column]
+    """Path of an event column inside the parsed message; envelope columns stand for themselves."""
+    return _EVENT_PATHS.get(column, (column,))
 
 
 def events(envelopes: DataFrame, columns: list[str] | None = None) -> DataFrame:
