@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pytest
 
 from tidewater.llm import chat_format, code_length, html_extract, license_scan, mixing, packing, shingle_join, toxicity, vector_search
 from tidewater.llm.staging import stage
@@ -65,21 +66,41 @@ def test_tree_finds_what_all_pairs_connect():
     assert sorted(tuple(sorted(link)) for link in across) == [(i, j) for i, j in pairs if i < 50 <= j]
 
 
-def test_search_block_equals_brute_force():
-    draw = np.random.default_rng(2)
-    vectors, ids = np.floor(draw.normal(0, 8, (300, 12))), np.arange(300)
-    vectors[50:90] = vectors[50]
-    for query, (found, scores) in zip(ids[::20], vector_search.search_block(vectors[::20], ids[::20], vectors, ids, 7)):
+def search_whole(vectors, queries, k):
+    """Compare one block's search with all inner products; return how many segments it read of how many."""
+    ids, index = np.arange(len(vectors)), vector_search.Postings.of(vectors)
+    impacts = [np.abs(index.values[a:b]) for a, b in zip([0, *index.ends], index.ends)]
+    assert all(x.min() > y.max() for x, y in zip(impacts, impacts[1:]))
+    results, read = vector_search.search_block(vectors[queries], queries, index, ids, k)
+    for query, (found, scores) in zip(queries, results):
         every = vectors @ vectors[query]
-        want = [i for i in np.lexsort((ids, -every)) if i != query][:7]
+        want = [i for i in np.lexsort((ids, -every)) if i != query][:k]
         assert found.tolist() == want and scores.tolist() == every[want].tolist()
+    return read, len(index.ends)
+
+
+@pytest.mark.parametrize("scale", [8, 2**14])
+def test_search_block_equals_brute_force(scale):
+    draw = np.random.default_rng(2)
+    vectors = np.floor(draw.normal(0, scale, (300, 12)))
+    vectors[50:90] = vectors[50]
+    search_whole(vectors, np.arange(0, 300, 20), 7)
+    search_whole(vectors[:5], np.arange(5), 7)
+
+
+def test_search_stops_early_where_few_large_values_decide():
+    draw = np.random.default_rng(4)
+    vectors = np.floor(draw.normal(0, 2, (4000, 40)))
+    vectors[np.arange(4000), draw.integers(0, 40, 4000)] += np.repeat([500, 900], [3900, 100])
+    read, segments = search_whole(vectors, np.arange(3900, 4000, 5), 3)
+    assert read < segments
 
 
 def test_search_leaves_out_unusable_vectors(spark):
-    rows = [(0, [1.0, 0.0]), (1, [1.0, 0.5]), (2, None), (3, [float("nan"), 1.0]), (4, [None, 1.0]), (5, [0.5])]
+    rows = [(0, [1.0, 0.0]), (1, [1.0, 0.5]), (2, None), (3, [float("nan"), 1.0]), (4, [None, 1.0]), (5, [0.5]), (6, [])]
     vectors = vector_search.quantised(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), 64)
     best = vector_search.top_k(vectors, vectors.where("id = 0"), 20).orderBy("rank").collect()
-    assert [(r.vec_id, r.score) for r in best] == [(1, 4096), (5, 2048)]
+    assert [(r.vec_id, r.score) for r in best] == [(1, 4096), (5, 2048), (6, 0)]
 
 
 def test_search_finds_every_row_of_a_repeated_id(spark):

@@ -11,6 +11,7 @@ kept text lies in a dropped element.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import escape, unescape
@@ -22,6 +23,8 @@ from pyspark.sql import functions as F
 
 #: Pages whose texts fill the training layouts.
 TRAINING_PAGES = 400
+#: At most so many texts of a page take part, and 600 characters of each.
+TRAINING_TEXTS = 64
 TREES = 40
 LEVELS = 4
 
@@ -42,8 +45,9 @@ AROUND = frozenset("nav navbar navigation menu header masthead footer sidebar as
 #: Words that name the article itself.
 WITHIN = frozenset("article main content post entry story body text".split())
 
-_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(" + "|".join(UNSEEN_TEXT) + r")\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
-                     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>", re.DOTALL | re.IGNORECASE)
+# Open comments, tags and quotes end with the page, and nothing is tried twice, so any page is read in one pass.
+_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(" + "|".join(UNSEEN_TEXT) + r")\b[^>]*+>.*?(?:</\1\s*+>|\Z)|<[!?][^>]*+(?:>|\Z)"
+                     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z)|[^'\">]++)*+)(?:>|\Z)", re.DOTALL | re.IGNORECASE)
 _NAMES = re.compile(r"\b(?:class|id|role|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _WORD = re.compile(r"[a-z]+")
 _SPACE = re.compile(r"\s+")
@@ -65,6 +69,36 @@ class Node:
     count: int = 1
 
 
+class OpenTags:
+    """Names of open elements, the innermost last, that tell at once whether one is among them."""
+
+    def __init__(self) -> None:
+        self.names: list[str] = []
+        self.counts: Counter[str] = Counter()
+
+    def __bool__(self) -> bool:
+        return bool(self.names)
+
+    def __contains__(self, name: str) -> bool:
+        return self.counts[name] > 0
+
+    def push(self, name: str) -> None:
+        self.names.append(name)
+        self.counts[name] += 1
+
+    def pop(self) -> str:
+        name = self.names.pop()
+        self.counts[name] -= 1
+        return name
+
+    def close(self, name: str) -> int:
+        """Close the innermost element of that name and all in it; return how many were closed."""
+        before = len(self.names)
+        while self.pop() != name:
+            pass
+        return before - len(self.names)
+
+
 def parse(html: str | None) -> Node:
     """The tree of block elements. Inline markup, comments and unseen elements leave no trace; open elements end with the page.
 
@@ -72,7 +106,7 @@ def parse(html: str | None) -> Node:
     select also before a block.
     """
     root = Node("page", frozenset(), 0)
-    unseen: list[str] = []
+    unseen, opened = OpenTags(), OpenTags()
     stack, at, in_link, place, run = [root], 0, False, 0, []
     html = html or ""
 
@@ -96,26 +130,25 @@ def parse(html: str | None) -> Node:
         tag = mark[3].lower()
         if tag in UNSEEN and not mark[2]:
             if tag in ("select", "button") and tag in unseen:
-                del unseen[unseen.index(tag):]
+                unseen.close(tag)
             if tag != "svg" or not mark[4].endswith("/"):
-                unseen.append(tag)
+                unseen.push(tag)
             continue
         if unseen:
             if mark[2]:
                 if tag in unseen:
-                    while unseen.pop() != tag:
-                        pass
+                    unseen.close(tag)
                     continue
-                if tag not in BLOCKS or all(n.tag != tag for n in stack[1:]):
+                if tag not in opened:
                     continue
-                unseen.clear()
+                unseen = OpenTags()
             elif tag == "hr" or tag not in BLOCKS and tag != "foreignobject":
                 continue
             else:
-                while unseen and tag in BLOCKS and unseen[-1] in ("svg", "select"):
+                while unseen and tag in BLOCKS and unseen.names[-1] in ("svg", "select"):
                     unseen.pop()
                 if unseen:
-                    unseen.append(tag)
+                    unseen.push(tag)
                     continue
         if tag == "a":
             in_link = not mark[2]
@@ -125,19 +158,20 @@ def parse(html: str | None) -> Node:
             flush()
             in_link = False
             if mark[2]:
-                if any(n.tag == tag for n in stack[1:]):
-                    while stack.pop().tag != tag:
-                        pass
+                if tag in opened:
+                    del stack[-opened.close(tag):]
                 continue
             if tag == "hr":
                 continue
             while len(stack) > 1 and tag in CLOSED_BY_NEXT.get(stack[-1].tag, ()):
                 stack.pop()
+                opened.pop()
             names = " ".join(a or b or c for a, b, c in _NAMES.findall(mark[4])).lower() if mark[4] else ""
             node = Node(tag, frozenset(_WORD.findall(names)) | {tag}, len(stack), 'data-around' not in mark[4] and stack[-1].truth)
             stack[-1].children.append(node)
             stack.append(node)
-    if at < len(html) and "<" not in html[at:at + 1] and not unseen:
+            opened.push(tag)
+    if at < len(html) and not unseen:
         run.append(html[at:])
     flush()
     return root
@@ -268,11 +302,21 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", htm
     """``page_id``, ``url``, ``text`` and ``n_chars`` of every row.
 
     NULL, empty and unreadable pages have an empty text. Repeated rows give a row each.
+    An empty table gives no rows; other columns are ignored. The trees are fitted on
+    layouts filled with texts of ``TRAINING_PAGES`` pages, the same in every run:
+    those that come first by a hash of their id.
     """
     html = F.col(f"`{html_col}`")
-    sample = pages.select(html).where(html.isNotNull()).limit(TRAINING_PAGES).toPandas().iloc[:, 0]
-    texts = [text[:600] for page in sample for node in features(parse(page))[0] for _, text in node.texts]
-    trees = train(texts)
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for page in batch.column(0):
+                texts = [text[:600] for node in features(parse(page.as_py()))[0] for _, text in node.texts]
+                yield pa.RecordBatch.from_arrays([pa.array(texts[:TRAINING_TEXTS], pa.string())], ["text"])
+
+    first = pages.where(html.isNotNull()).select(html, F.xxhash64(F.col(f"`{id_col}`").cast("long")).alias("draw"))
+    first = first.orderBy("draw").limit(TRAINING_PAGES).select(html)
+    trees = train([row["text"] for row in first.mapInArrow(fill, "text string").collect()])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
