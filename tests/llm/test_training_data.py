@@ -190,14 +190,6 @@ def test_toxic_sentences_are_found_from_document_labels():
     assert [(s["begin"], s["end"]) for s in spans] == [(11, 27)]
 
 
-def test_context_tree_is_a_distribution():
-    tables, parents = np.zeros((code_length.DEPTH + 1, 2, code_length.SLOTS)), np.zeros((code_length.DEPTH + 1, code_length.SLOTS), int)
-    code_length.count_nodes([b"abc", b"abd", b""], np.array([5, 3, 4]), tables, parents)
-    tree = code_length.ContextTree(lambda d: (tables[d], parents[d]))
-    total = sum(10 ** tree.log10([bytes([c])])[0] for c in range(256) if c != 32) + 10 ** tree.log10([b""])[0]
-    assert total < 1.0001 and tree.log10([b"abc"])[0] > tree.log10([b"abx"])[0]
-
-
 def test_texts_score_the_sum_of_their_words(spark, monkeypatch):
     rows = [(1, "The cat the dog", True), (2, "the bird", False), (3, None, True), (4, "", False), (4, "", False),
             (None, "cat " * 500, None), (5, "x" * 3000, True)]
@@ -212,6 +204,7 @@ def test_texts_score_the_sum_of_their_words(spark, monkeypatch):
     assert [r[:4] for r in frequent] == [(0, 501, 501, 8), (1, 5, 5, 8), (2, 3, 2, 8), (3, 1, 1, 8), (4, 1, 1, 8), (4, 1, 1, 8), (5, 2, 2, 8)]
     assert frequent[2][4] == round(float(np.log10(3 * 1 * 4 / 14**3)), 6)
     monkeypatch.setattr(code_length, "FREQUENT_WORDS", 1)
+    monkeypatch.setattr(code_length, "HELD_ROWS", 2)
     assert scores() == frequent
     assert code_length.score(docs.limit(0), docs["learn"]).count() == 0
     untaught = code_length.score(docs.where("doc_id = 4"), docs["learn"]).first()

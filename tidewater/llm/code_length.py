@@ -1,86 +1,125 @@
 """Language-model scoring by context-tree weighting over bytes.
 
 A text is a sequence of words and one end token; a word is spelled byte by byte
-and closed by a blank. Every byte is eight binary decisions. For each decision
-the model has counts for the contexts of the last 0 to 5 bytes of the word and of
-all its bytes so far, a Krichevsky-Trofimov estimate in each, and the weight that context-tree
-weighting gives to a context against its longer ones. The nodes lie in hash
-tables of fixed size, so the model stays small enough to send to every task,
-while its counts cover all words of the corpus.
+and closed by a blank. Every byte is eight binary decisions. A decision is seen
+in longer and longer contexts: the bits of its byte so far; with them the last
+byte; the last two bytes; the whole beginning of the word; and with it the last
+of the corpus's commonest words that came before, which tells much about what
+follows. Every context has a Krichevsky-Trofimov estimate of its own, and
+context-tree weighting tells how much each counts against its longer ones.
+
+The corpus is reduced to distinct words, each with the common word before it,
+and their counts. Contexts that begin with a word's first two bytes only matter
+to words that share them, so these words meet in one task. The short contexts
+that all words share are few, however large the corpus, and are sent to all
+tasks.
 
 Unigram scores with exact counts come with it. The most frequent words are
-looked up in each task; all other words are joined with the table of counts.
+looked up in each task; all other words are joined with the table of scores.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.staging import stage
 
-DEPTH = 6
-#: Slots of the node table of each context length.
-SLOTS = 2**20
-CHUNK = 2**16
+#: So many of the most common words serve as context for what follows them.
+COMMON_WORDS = 16
 #: Words of at most so many bytes, and so many of them, are looked up in each task.
 FREQUENT_WORDS, FREQUENT_BYTES = 2**17, 64
-CACHED_WORDS = 2**19
-_BATCH = 2**14
+#: Different words of one slice of texts that can be among the corpus's most common.
+LEADING = 1000
+#: Rows of counts that a task holds before it passes them on.
+HELD_ROWS = 2**20
+_SLICE = 1024
 
-_LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 _U64 = np.uint64
+_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+_NODES = "level int, node long, zeros double, ones double, longer double"
+_WORDS = "key long, word binary, n long, known long, score double"
+
+
+class Tokens:
+    """Words of some texts, each text closed by an empty end token, numbered by a common list."""
+
+    def __init__(self, texts: pa.Array, common: dict[bytes, int]):
+        texts = pc.fill_null(texts.cast(pa.binary()), b"")
+        ends = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
+        small = _LOWER[np.frombuffer(texts.buffers()[2] or b"", np.uint8)[ends[0]:ends[-1]]]
+        plain = pa.Array.from_buffers(pa.string(), len(texts), [None, pa.py_buffer(ends - ends[0]), pa.py_buffer(small)])
+        parts = pc.ascii_split_whitespace(plain)
+        words = pc.list_flatten(parts)
+        text = np.repeat(np.arange(len(texts)), pc.list_value_length(parts).to_numpy(zero_copy_only=False))
+        real = pc.not_equal(pc.binary_length(words), 0)
+        words, text = words.filter(real).dictionary_encode(), text[real.to_numpy(zero_copy_only=False)]
+        self.words = [*words.dictionary.cast(pa.binary()).to_pylist(), b""]
+        after = np.searchsorted(text, np.arange(len(texts)), "right")
+        self.text = np.insert(text, after, np.arange(len(texts)))
+        self.number = np.insert(words.indices.to_numpy().astype(np.int64), after, len(self.words) - 1)
+        # The place of the last common word before each token, if it lies in the same text.
+        kind = np.array([common.get(w, -1) for w in self.words])[self.number]
+        place = np.maximum.accumulate(np.where(kind >= 0, np.arange(len(kind)), -1))
+        last = np.concatenate([[-1], place[:-1]])[:len(place)]
+        known = (last >= 0) & (self.text[last] == self.text)
+        self.before = np.where(known, kind[last], len(common))
+
+    def distinct(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Numbers of words and of common words before them, without repeats, and each token's place in that list."""
+        pairs, place = np.unique(self.number * 256 + self.before, return_inverse=True)
+        return pairs // 256, pairs % 256, place
+
+
+def common_words(docs: DataFrame, learn: Column, text_col: str) -> dict[bytes, int]:
+    """The most common words of the training texts, numbered."""
+
+    def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(0, batch.num_rows, _SLICE):
+                tokens = Tokens(batch.column(0).slice(i, _SLICE), {})
+                counts = np.bincount(tokens.number, minlength=len(tokens.words))[:-1]
+                top = np.argsort(-counts, kind="stable")[:LEADING]
+                yield pa.RecordBatch.from_arrays([pa.array([tokens.words[j] for j in top], pa.binary()), pa.array(counts[top])], ["word", "n"])
+
+    counted = docs.where(F.coalesce(learn, F.lit(False))).select(F.col(f"`{text_col}`")).mapInArrow(lead, "word binary, n long")
+    top = counted.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(COMMON_WORDS).collect()
+    return {bytes(row["word"]): i for i, row in enumerate(top)}
+
 
+def count_words(docs: DataFrame, learn: Column, common: dict[bytes, int], text_col: str = "text") -> DataFrame:
+    """``word`` of all texts with the common word ``before`` it, and ``n``, their count where ``learn`` holds."""
+    names = ["word", "before"]
 
-def words_of(text: str | None) -> list[bytes]:
-    """Words between ASCII white space, ASCII letters in lower case, then the empty end token."""
-    return [*(text or "").encode("utf-8", "replace").translate(_LOWER).split(), b""]
-
-
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x + _U64(1)) * _U64(0x9E3779B97F4A7C15)
-    return x ^ (x >> _U64(29))
-
-
-def _nodes(words: list[bytes]) -> Iterator[tuple[int, np.ndarray, list[np.ndarray]]]:
-    """For each of the eight decisions of every byte: its position, the bits and the slots by context length."""
-    flat = np.frombuffer(b" ".join([*words, b""]), np.uint8).astype(_U64)
-    begins = np.cumsum([0, *(len(w) + 1 for w in words[:-1])])
-    inside = np.arange(len(flat)) - np.repeat(begins, [len(w) + 1 for w in words])
-    hashes, context = [np.zeros(len(flat), _U64)], np.zeros(len(flat), _U64)
-    for d in range(1, DEPTH):
-        before = np.zeros(len(flat), _U64)
-        before[d:] = flat[:-d]
-        # The word's beginning is a context symbol of its own, and nothing lies before it.
-        before = np.where(inside >= d, before + _U64(2), np.where(inside == d - 1, _U64(1), _U64(0)))
-        context = _mixed(context + before)
-        hashes.append(context)
-    # The longest context is the whole beginning of the word: a prefix sum in which each place has a factor of its own.
-    terms = _mixed(flat * _U64(512) + inside.astype(_U64) + _U64(1))
-    sums = np.concatenate([np.zeros(1, _U64), np.cumsum(terms, dtype=_U64)])
-    hashes.append(_mixed(sums[:-1] - np.repeat(sums[begins], [len(w) + 1 for w in words])))
-    for bit in range(8):
-        seen = (_U64(1) << _U64(bit)) | (flat >> _U64(8 - bit)) if bit else np.ones(len(flat), _U64)
-        slots = [(((h + seen) * _U64(0xD6E8FEB86659FD93)) >> _U64(44)).astype(np.int64) for h in hashes]
-        yield bit, ((flat >> _U64(7 - bit)) & _U64(1)).astype(np.int64), slots
-
-
-def count_nodes(words: list[bytes], counts: np.ndarray, tables: np.ndarray, parents: np.ndarray) -> None:
-    """Add the decisions of each word, ``counts`` times, to ``tables`` (length, bit, slot)."""
-    weight = np.repeat(counts.astype(np.float64), [len(w) + 1 for w in words])
-    for _, bits, slots in _nodes(words):
-        for d, slot in enumerate(slots):
-            np.add.at(tables[d].reshape(-1), bits * SLOTS + slot, weight)
-            if d:
-                parents[d][slot] = slots[d - 1]
+    def merged(held: list[pa.Table]) -> pa.Table:
+        total = pa.concat_tables(held).group_by(names, use_threads=False).aggregate([("n", "sum")])
+        return total.select([*names, "n_sum"]).rename_columns([*names, "n"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            for i in range(0, batch.num_rows, _SLICE):
+                part = batch.slice(i, _SLICE)
+                tokens = Tokens(part.column(0), common)
+                word, before, place = tokens.distinct()
+                n = np.bincount(place, part.column(1).to_numpy(zero_copy_only=False)[tokens.text], len(word)).astype(np.int64)
+                held.append(pa.table({"word": pa.array(tokens.words, pa.binary()).take(pa.array(word)), "before": before.astype(np.int32), "n": n}))
+                if sum(t.num_rows for t in held) > HELD_ROWS:
+                    held = [merged(held)]
+                    if held[0].num_rows > HELD_ROWS // 2:
+                        yield from held.pop().to_batches(max_chunksize=2**16)
+        if held:
+            yield from merged(held).to_batches(max_chunksize=2**16)
+
+    return (docs.select(F.col(f"`{text_col}`").cast("string"), F.coalesce(learn, F.lit(False)))
+            .mapInArrow(count, "word binary, before int, n long").groupBy(*names).agg(F.sum("n").alias("n")))
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -92,119 +131,199 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return (x - 0.5) * np.log(x) - x + 0.5 * np.log(2 * np.pi) + 1 / (12 * x) - 1 / (360 * x**3) - shift
 
 
-class ContextTree:
-    """Chances of a 1 and weights of every node."""
-
-    def __init__(self, level: Callable[[int], tuple[np.ndarray, np.ndarray]]):
-        """``level`` gives the counts of both bits and the parents' slots of one context length; the longest comes first."""
-        self.seen = np.zeros((DEPTH + 1, SLOTS), bool)
-        self.chance = np.zeros((DEPTH + 1, SLOTS), np.float32)
-        self.own = np.ones((DEPTH + 1, SLOTS), np.float32)
-        longer = np.zeros(SLOTS)
-        for d in range(DEPTH, -1, -1):
-            counts, parents = level(d)
-            zeros, ones = counts.astype(float)
-            self.seen[d] = zeros + ones > 0
-            self.chance[d] = (ones + 0.5) / (zeros + ones + 1)
-            estimate = (_log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - np.log(np.pi)
-                        - _log_gamma(zeros + ones + 1))
-            if d < DEPTH:
-                both = np.logaddexp(estimate, longer)
-                self.own[d] = np.exp(estimate - both)
-                estimate = both - np.log(2)
-            if d:
-                longer = np.bincount(parents[self.seen[d]].astype(np.int64), estimate[self.seen[d]], SLOTS)
-
-    def log10(self, words: list[bytes]) -> np.ndarray:
-        """Log probability of each word; longer contexts take part as far as the corpus has them."""
-        total = np.zeros(sum(len(w) + 1 for w in words))
-        for _, bits, slots in _nodes(words):
-            chance = self.chance[DEPTH][slots[DEPTH]]
-            for d in range(DEPTH - 1, -1, -1):
-                own = np.where(self.seen[d + 1][slots[d + 1]], self.own[d][slots[d]], 1)
-                chance = own * self.chance[d][slots[d]] + (1 - own) * chance
-            total += np.log10(np.where(bits == 1, chance, 1 - chance))
-        return np.add.reduceat(total, np.cumsum([0, *(len(w) + 1 for w in words[:-1])]))
-
-
-def count_words(docs: DataFrame, learn: Column, text_col: str = "text") -> DataFrame:
-    """``word`` of all texts, end tokens included, and ``n``, its count where ``learn`` holds."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter[bytes] = Counter()
-
-        def rows() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(list(found), pa.binary()),
-                                               pa.array(list(found.values()), pa.int64())], ["word", "n"])
-
-        for batch in batches:
-            for text, counts in zip(*batch.columns):
-                words = words_of(text.as_py())
-                found.update(words if counts.as_py() else dict.fromkeys(words, 0))
-                if len(found) > CACHED_WORDS:
-                    yield rows()
-                    found.clear()
-        yield rows()
-
-    return (docs.select(F.col(f"`{text_col}`"), F.coalesce(learn, F.lit(False)).alias("learn"))
-            .mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")))
-
-
-def train(vocabulary: DataFrame) -> ContextTree:
-    """Fit a context tree to words and their counts. Tasks fill node tables, which are summed in chunks."""
-
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables, parents = np.zeros((DEPTH + 1, 2, SLOTS)), np.zeros((DEPTH + 1, SLOTS), np.int32)
-        for batch in batches:
-            for i in range(0, batch.num_rows, _BATCH):
-                part = batch.slice(i, _BATCH)
-                count_nodes(part.column(0).to_pylist(), part.column(1).to_numpy(), tables, parents)
-        chunks = [*tables.reshape(-1, CHUNK), *parents.reshape(-1, CHUNK)]
-        for i in range(0, len(chunks), 16):
-            some = [j for j in range(i, min(i + 16, len(chunks))) if chunks[j].any()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(some, pa.int32()), pa.array([chunks[j].astype(np.float32).tobytes() for j in some], pa.binary())],
-                ["chunk", "counts"])
-
-    counted = 2 * (DEPTH + 1) * SLOTS // CHUNK
-
-    def add(rows: pd.DataFrame) -> pd.DataFrame:
-        join = np.add if rows["chunk"].iloc[0] < counted else np.maximum
-        total = np.zeros(CHUNK)
-        for part in rows["counts"]:
-            total = join(total, np.frombuffer(part, np.float32))
-        return pd.DataFrame({"chunk": rows["chunk"].iloc[:1], "counts": [total.astype(np.float32).tobytes()]})
-
-    schema = "chunk int, counts binary"
-    nodes = stage(vocabulary.select("word", "n").mapInArrow(fill, schema).groupBy("chunk").applyInPandas(add, schema), "nodes")
-    chunks = SLOTS // CHUNK
-
-    def level(d: int) -> tuple[np.ndarray, np.ndarray]:
-        # One context length at a time keeps the driver's memory low.
-        flat, begins = np.zeros((3 * chunks, CHUNK), np.float32), (2 * d * chunks, counted + d * chunks)
-        own = F.col("chunk").between(begins[0], begins[0] + 2 * chunks - 1) | F.col("chunk").between(begins[1], begins[1] + chunks - 1)
-        for row in nodes.where(own).collect():
-            at = row["chunk"] - begins[0] if row["chunk"] < counted else row["chunk"] - begins[1] + 2 * chunks
-            flat[at] = np.frombuffer(row["counts"], np.float32)
-        flat = flat.reshape(3, SLOTS)
-        return flat[:2], flat[2]
-
-    return ContextTree(level)
-
-
-def score_words(vocabulary: DataFrame, tree: Broadcast[ContextTree]) -> DataFrame:
-    """Add a 64-bit ``key``, which stands for the word in joins, and its log10 probability ``score``."""
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(0, batch.num_rows, _BATCH):
-                part = batch.slice(i, _BATCH)
-                words = part.column(0).to_pylist()
-                keys = np.fromiter(map(xxhash.xxh3_64_intdigest, words), _U64, len(words)).view(np.int64)
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(keys), pa.array(tree.value.log10(words))],
-                                                 ["word", "n", "key", "score"])
-
-    return vocabulary.select("word", "n").mapInArrow(add, "word binary, n long, key long, score double")
+_HALVES, _WHOLES = _log_gamma(np.arange(1024) + 0.5), _log_gamma(np.arange(1024) + 1.0)
+
+
+def log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """Logarithm of the Krichevsky-Trofimov probability of a sequence with so many zeros and ones."""
+    both = zeros + ones
+    if both.max(initial=0) < 1024:
+        return _HALVES[zeros.astype(int)] + _HALVES[ones.astype(int)] - np.log(np.pi) - _WHOLES[both.astype(int)]
+    return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - np.log(np.pi) - _log_gamma(both + 1)
+
+
+def weigh(zeros: np.ndarray, ones: np.ndarray, longer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A context's own weight against its longer ones, whose log probabilities are summed in ``longer``; and that of all."""
+    own = log_estimate(zeros, ones)
+    both = np.logaddexp(own, longer)
+    return np.exp(own - both), both - np.log(2)
+
+
+def chance(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """The estimate that the next bit is a one."""
+    return (ones + 0.5) / (zeros + ones + 1)
+
+
+class SharedContexts:
+    """Contexts of at most two bytes, and those of a word's first two bytes with the common word before."""
+
+    def __init__(self, nodes: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]):
+        """``nodes`` has by level the sorted nodes, their zeros and ones, and what longer contexts in other tasks add up to."""
+        self.values: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []
+        above = np.zeros(0)
+        for level in (3, 2, 1, 0):
+            node, zeros, ones, longer = nodes.get(level, (np.zeros(0, np.int64), *[np.zeros(0)] * 3))
+            if level == 3:
+                own, total = np.ones(len(node)), log_estimate(zeros, ones)
+            else:
+                own, total = weigh(zeros, ones, longer + above)
+            if level:
+                # A level's nodes are numbered so that the parent's number is a part of their own.
+                parents = nodes.get(level - 1, (np.zeros(0, np.int64),))[0]
+                above = np.bincount(np.searchsorted(parents, parent_of(level, node)), total, len(parents))
+            self.values.insert(0, (node, own, chance(zeros, ones)))
+
+    @cached_property
+    def tables(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Weights and chances of levels 0 to 2 by node; memory is taken for nodes in use only."""
+        tables = []
+        for bits, (node, own, one) in zip((8, 16, 24), self.values):
+            weights, chances = np.zeros(1 << bits, np.float32), np.zeros(1 << bits, np.float32)
+            weights[node], chances[node] = own, one
+            tables.append((weights, chances))
+        return tables
+
+    def __getstate__(self) -> dict:
+        return {"values": self.values}
+
+    def split(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For nodes of level 2: the part of the chance that is settled, the weight left to longer contexts, and the chance without any."""
+        settled, left, last = np.zeros(len(nodes)), np.ones(len(nodes)), np.full(len(nodes), 0.5)
+        for level, (weights, chances) in enumerate(self.tables):
+            at = nodes & ((1 << (8 * level + 8)) - 1)
+            one = chances[at].astype(float)
+            seen = one > 0
+            own = np.where(seen, weights[at], 0.0)
+            settled, left, last = settled + left * own * one, left * (1 - own), np.where(seen, one, last)
+        return settled, left, settled + left * last
+
+
+def parent_of(level: int, node: np.ndarray) -> np.ndarray:
+    """The node that is one context shorter. Nodes hold, from the lowest byte on: bits so far, last byte, byte before, common word."""
+    return node & ((1 << 8 * level) - 1)
+
+
+class Words:
+    """Distinct words with the common words before them, spelled in step."""
+
+    def __init__(self, words: list[bytes], before: np.ndarray, n: np.ndarray):
+        self.spelled = np.frombuffer(b"".join(w + b" " for w in words), np.uint8)
+        self.lengths = np.array([len(w) + 1 for w in words], np.int64)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.before, self.n = before.astype(np.int64), n.astype(float)
+        self.by_word = np.array(sorted(range(len(words)), key=words.__getitem__), np.int64)
+        self.by_both = self.by_word[np.argsort(self.before[self.by_word], kind="stable")]
+
+    def steps(self) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each bit: its byte's place, the words that reach it, their bits, nodes of level 2 and contexts of both long kinds.
+
+        Words in sorted order share a beginning with their neighbours, so a
+        context is a run of them, which splits where their next bits differ.
+        """
+        orders, splits = [self.by_word, self.by_both], []
+        for order, apart in zip(orders, (None, self.before)):
+            split = np.zeros(len(order), bool)
+            split[1:] = False if apart is None else apart[order[1:]] != apart[order[:-1]]
+            splits.append(split)
+        number = np.zeros(len(self.n), np.int64), np.zeros(len(self.n), np.int64)
+        for place in range(int(self.lengths.max(initial=0))):
+            for k in (0, 1):
+                stays = self.lengths[orders[k]] > place
+                orders[k], splits[k] = orders[k][stays], splits[k][stays]
+                splits[k][:1] = False
+            some = orders[0]
+            at = self.starts[some] + place
+            byte = self.spelled[at].astype(np.int64)
+            # A word begins after a blank; what lies before that is not told.
+            last = self.spelled[at - 1].astype(np.int64) if place else np.full(len(some), 32)
+            earlier = self.spelled[at - 2].astype(np.int64) if place > 1 else np.full(len(some), 32 if place else 0)
+            shared = (earlier << 16) | (last << 8)
+            for bit in range(8):
+                for k in (0, 1):
+                    number[k][orders[k]] = np.cumsum(splits[k])
+                yield place, some, (byte >> (7 - bit)) & 1, shared | (1 << bit) | (byte >> (8 - bit)), number[0][some], number[1][some]
+                for order, split in zip(orders, splits):
+                    own = self.spelled[self.starts[order] + place] >> (7 - bit) & 1
+                    split[1:] |= own[1:] != own[:-1]
+
+
+def long_contexts(words: Words, some: np.ndarray, bits: np.ndarray, start: np.ndarray,
+                  both: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of the contexts ``start``, the word's beginning: whether the corpus has them, their weight and chance, and the log probability of all below.
+
+    The chance is that of the weighted mix with the contexts ``both``, which also know the common word before.
+    """
+    n = words.n[some]
+    zeros, ones = (np.bincount(start, n * (bits == b)) for b in (0, 1))
+    deep_zeros, deep_ones = (np.bincount(both, n * (bits == b)) for b in (0, 1))
+    parent = np.zeros(len(deep_zeros), np.int64)
+    parent[both] = start
+    own, total = weigh(zeros, ones, np.bincount(parent, log_estimate(deep_zeros, deep_ones), len(zeros)))
+    deep = np.where(deep_zeros + deep_ones > 0, chance(deep_zeros, deep_ones), chance(zeros, ones)[parent])
+    mixed = own[start] * chance(zeros, ones)[start] + (1 - own[start]) * deep[both]
+    return (zeros + ones)[start] > 0, mixed, total, zeros + ones
+
+
+def shared_nodes(words: Words) -> pa.Table:
+    """What some words add to the nodes of :class:`SharedContexts`."""
+    out = []
+
+    def add(level: int, nodes: np.ndarray, zeros: np.ndarray, ones: np.ndarray, longer: np.ndarray) -> None:
+        node, place = np.unique(nodes, return_inverse=True)
+        sums = [np.bincount(place, v, len(node)) for v in (zeros, ones, longer)]
+        out.append(pa.table({"level": np.full(len(node), level, np.int32), "node": node, "zeros": sums[0], "ones": sums[1], "longer": sums[2]}))
+
+    for place, some, bits, node, start, both in words.steps():
+        zeros, ones, none = words.n[some] * (bits == 0), words.n[some] * (bits == 1), np.zeros(len(some))
+        for level in (0, 1, 2):
+            add(level, parent_of(level + 1, node), zeros, ones, none)
+        if place < 2:
+            add(3, node | (words.before[some] << 24), zeros, ones, none)
+        else:
+            _, _, total, seen = long_contexts(words, some, bits, start, both)
+            above = np.zeros(len(total), np.int64)
+            above[start] = node
+            add(2, above[seen > 0], *[np.zeros(int((seen > 0).sum()))] * 2, total[seen > 0])
+    return pa.concat_tables(out).group_by(["level", "node"], use_threads=False).aggregate(
+        [("zeros", "sum"), ("ones", "sum"), ("longer", "sum")]).select(["level", "node", "zeros_sum", "ones_sum", "longer_sum"]).rename_columns(
+        [c.split()[0] for c in _NODES.split(", ")])
+
+
+def log10_scores(words: Words, shared: SharedContexts) -> np.ndarray:
+    """Log probability of each word after the common word before it."""
+    total = np.zeros(len(words.n))
+    node3, _, chance3 = shared.values[3]
+    for place, some, bits, node, start, both in words.steps():
+        settled, left, alone = shared.split(node)
+        if place < 2:
+            own = node | (words.before[some] << 24)
+            at = np.minimum(np.searchsorted(node3, own), max(len(node3) - 1, 0))
+            seen = node3[at] == own if len(node3) else np.zeros(len(own), bool)
+            deep = chance3[at] if len(node3) else alone
+        else:
+            seen, deep, _, _ = long_contexts(words, some, bits, start, both)
+        one = np.where(seen, settled + left * deep, alone)
+        total[some] += np.log10(np.where(bits == 1, one, 1 - one))
+    return total
+
+
+def _of(table: pa.Table) -> Words:
+    return Words(table["word"].to_pylist(), table["before"].to_numpy(), table["n"].to_numpy())
+
+
+def train(counted: DataFrame) -> SharedContexts:
+    """The contexts that all tasks need, from words and their counts."""
+    nodes = (counted.where("n > 0").groupBy(F.substring("word", 1, 2).alias("opening")).applyInArrow(lambda t: shared_nodes(_of(t)), _NODES)
+             .groupBy("level", "node").agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "longer")]))
+    found = stage(nodes, "shared-contexts").orderBy("level", "node").toArrow()
+    level = found["level"].to_numpy()
+    columns = [found[c].to_numpy() for c in ("node", "zeros", "ones", "longer")]
+    return SharedContexts({k: tuple(c[level == k] for c in columns) for k in range(4)})
+
+
+def _key(word: bytes, before: int) -> int:
+    """A number that stands for a word and the common word before it in joins."""
+    return xxhash.xxh3_64_intdigest(word + bytes((before,)))
 
 
 def score(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -212,46 +331,48 @@ def score(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str
 
     ``score`` is the log10 probability of the text under a context tree trained on
     the rows where ``learn`` holds, ``base_score`` that of add-one unigrams. Every
-    word of the corpus is scored once. NULL texts are empty and consist of the end
-    token. Repeated rows give a row each. Without training texts nothing is known
-    and every decision has an even chance. An empty table gives an empty result.
+    word of the corpus is scored once for each common word before it. NULL texts
+    are empty and consist of the end token. Repeated rows give a row each. Without
+    training texts nothing is known and every decision has an even chance. An
+    empty table gives an empty result. Words that share their first two bytes must
+    fit in a task, each distinct one once per common word before it.
     """
-    counted = stage(count_words(docs, learn, text_col), "word-counts")
-    known = counted.where("n > 0")
-    tokens, distinct = known.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
+    common = common_words(docs, learn, text_col)
+    counted = stage(count_words(docs, learn, common, text_col), "word-counts")
+    tokens, distinct = counted.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_distinct("word")).first()
     send = docs.sparkSession.sparkContext.broadcast
-    tree = send(train(known))
-    vocabulary = stage(score_words(counted, tree), "word-scores")
+    tree = send(train(counted))
+
+    def rate(table: pa.Table) -> pa.Table:
+        words = table["word"].combine_chunks().dictionary_encode().indices.to_numpy()
+        keys = np.fromiter(map(_key, table["word"].to_pylist(), table["before"].to_pylist()), _U64, len(table)).view(np.int64)
+        known = np.bincount(words, table["n"].to_numpy())[words].astype(np.int64)
+        return pa.table({"key": keys, "word": table["word"], "n": table["n"], "known": known, "score": log10_scores(_of(table), tree.value)})
+
+    vocabulary = stage(counted.groupBy(F.substring("word", 1, 2).alias("opening")).applyInArrow(rate, _WORDS), "word-scores")
     # The written table does not need the tree again.
     tree.destroy()
     # Both bounds together bound what is sent to the tasks.
     ranked = vocabulary.where(F.octet_length("word") <= FREQUENT_BYTES).orderBy(F.desc("n"), "key").limit(FREQUENT_WORDS)
     # Written first, so that executors merge the tasks' lists and the driver gets the final one only.
-    top = stage(ranked.select("word", "n", "score"), "frequent-words").collect()
-    shared = send(
-        ([bytes(r["word"]) for r in top], np.array([[r["n"] > 0, np.log10(r["n"] + 1), r["score"]] for r in top]).reshape(-1, 3)))
+    top = stage(ranked.select("key", "known", "score"), "frequent-words").orderBy("key").toArrow()
+    shared = send((top["key"].to_numpy(), np.stack([top["known"].to_numpy() > 0, np.log10(top["known"].to_numpy() + 1.0), top["score"].to_numpy()])))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, values = shared.value
-        number = {word: i for i, word in enumerate(words)}
+        frequent, values = shared.value
         for batch in batches:
-            for i in range(0, batch.num_rows, 64):
-                part = batch.slice(i, 64)
-                out = [_score_text(text.as_py(), number, values) for text in part.column(1)]
-                columns = list(zip(*out))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), *(pa.array(c, t) for c, t in zip(columns, (
-                        pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()))))],
-                    ["doc_id", "n_tokens", "n_bytes", "n_known", "logs", "score", "rare"])
-
-    rows = stage(docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), F.col(f"`{text_col}`").alias("text"))
+            for i in range(0, batch.num_rows, _SLICE):
+                part = batch.slice(i, _SLICE)
+                yield _score_texts(part.column(0), Tokens(part.column(1), common), frequent, values)
+
+    rows = stage(docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), F.col(f"`{text_col}`").cast("string").alias("text"))
                  .mapInArrow(add, "doc_id long, n_tokens long, n_bytes long, n_known long, logs double, score double, "
                                   "rare array<long>").withColumn("row", F.monotonically_increasing_id()), "scored")
     shared.destroy()
     # The hint keeps the join alike at every size.
-    rare = (rows.select("row", F.explode("rare").alias("key")).join(vocabulary.select("key", "n", "score").hint("merge"), "key")
+    rare = (rows.select("row", F.explode("rare").alias("key")).join(vocabulary.select("key", "known", "score").hint("merge"), "key")
             .select("row", F.lit(None).cast("long").alias("doc_id"), F.lit(0).alias("n_tokens"), F.lit(0).alias("n_bytes"),
-                    (F.col("n") > 0).cast("int").alias("n_known"), F.log10(F.col("n") + 1).alias("logs"), "score"))
+                    (F.col("known") > 0).cast("int").alias("n_known"), F.log10(F.col("known") + 1).alias("logs"), "score"))
     names = ("doc_id", "n_tokens", "n_bytes", "n_known", "logs", "score")
     total = rows.select("row", *names).union(rare).groupBy("row").agg(
         F.max("doc_id").alias("doc_id"), *[F.sum(c).alias(c) for c in names[1:]])
@@ -260,11 +381,19 @@ def score(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str
                         "score", (-F.col("score") * float(np.log2(10)) / F.col("n_bytes")).alias("bits_per_byte"))
 
 
-def _score_text(text: str | None, number: dict[bytes, int], values: np.ndarray) -> tuple[int, int, int, float, float, list[int]]:
-    """Tokens, bytes, then known words, base logarithms and score of the frequent words, and the keys of all others."""
-    words = words_of(text)
-    at = np.fromiter((number.get(w, -1) for w in words), np.int64, len(words))
-    known, logs, score = values[at[at >= 0]].sum(axis=0).tolist()
-    rare = [xxhash.xxh3_64_intdigest(words[i]) for i in np.flatnonzero(at < 0)]
-    return (len(words), sum(map(len, words)) + len(words), int(known), logs, score,
-            np.array(rare, _U64).view(np.int64).tolist())
+def _score_texts(doc_ids: pa.Array, tokens: Tokens, frequent: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+    """Per text: tokens, bytes, then known words, base logarithms and score of the frequent words, and the keys of all others."""
+    word, before, place = tokens.distinct()
+    keys = np.fromiter((_key(tokens.words[w], b) for w, b in zip(word.tolist(), before.tolist())), _U64, len(word)).view(np.int64)
+    at = np.minimum(np.searchsorted(frequent, keys), max(len(frequent) - 1, 0))
+    found = frequent[at] == keys if len(frequent) else np.zeros(len(keys), bool)
+    n, text = len(doc_ids), tokens.text
+    known, logs, score = (np.bincount(text, np.where(found, v[at], 0.0)[place], n) if len(frequent) else np.zeros(n) for v in values)
+    sizes = np.array([len(w) + 1 for w in tokens.words])
+    rare = ~found[place]
+    return pa.RecordBatch.from_arrays(
+        [doc_ids, pa.array(np.bincount(text, minlength=n)), pa.array(np.bincount(text, sizes[tokens.number], n).astype(np.int64)),
+         pa.array(known.astype(np.int64)), pa.array(logs), pa.array(score),
+         pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(np.bincount(text[rare], minlength=n))]), pa.int32()),
+                                  pa.array(keys[place[rare]]))],
+        ["doc_id", "n_tokens", "n_bytes", "n_known", "logs", "score", "rare"])
