@@ -6,7 +6,8 @@ import pytest
 
 from rowbags import assert_same_bag, duck_rows, spark_rows
 from tidewater.plans import (attribution, catalog, clickstream, customers, erasure, experiments, pings, pipeline_log,
-                             purchases, recommendations, recordings, sales, user_history, users, warehouse)
+                             purchases, recommendations, recordings, sales, user_history, users, visits,
+                             warehouse)
 
 CASES = {
     "clickstream_envelope_ingest": (clickstream.ingest_bronze, clickstream.BRONZE_EVENTS_SQL),
@@ -83,6 +84,10 @@ CASES = {
     "revenue_by_traffic_source": (attribution.revenue_by_traffic_source, attribution.REVENUE_BY_TRAFFIC_SOURCE_SQL),
     "user_erasure": (erasure.user_erasure, erasure.USER_ERASURE_SQL),
     "product_recommendations": (recommendations.product_recommendations, recommendations.PRODUCT_RECOMMENDATIONS_SQL),
+    "clickstream_visits": (visits.clickstream_visits, visits.CLICKSTREAM_VISITS_SQL),
+    "purchases_fraud_flags": (purchases.fraud_flags, purchases.FRAUD_FLAGS_SQL),
+    "pipeline_run_report": (pipeline_log.run_report, pipeline_log.RUN_REPORT_SQL),
+    "users_deidentified_history": (user_history.deidentified, user_history.DEIDENTIFIED_SQL),
     "clickstream_ab_test": (experiments.clickstream_ab_test, experiments.CLICKSTREAM_AB_TEST_SQL),
     "purchases_daily_revenue": (sales.daily_category_revenue, sales.DAILY_CATEGORY_REVENUE_SQL),
 }

@@ -9,7 +9,7 @@ import random
 import pytest
 
 from tidewater import tables
-from tidewater.plans import attribution, experiments, recommendations
+from tidewater.plans import attribution, experiments, pipeline_log, purchases, recommendations, user_history, visits
 
 HOUR = 3_600_000_000
 DAY = 24 * HOUR
@@ -86,3 +86,50 @@ def test_a_user_buys_once_in_the_arm_of_its_id(spark, tmp_path):
     write_events([(1, "u1", "purchase", 1, None), (2, "u1", "purchase", 2, None), (2, "u1", "purchase", 2, None), (3, "u2", "Purchase", 1, None),
                   (4, "ux", None, 1, None), (5, None, "purchase", 1, None)], spark, tmp_path)
     assert {tuple(r)[:3] for r in experiments.clickstream_ab_test(spark, str(tmp_path)).collect()} == {("A", 2, 0), ("B", 1, 1)}
+
+
+def test_visits_end_with_a_pause(spark, tmp_path):
+    minute, cart = 60_000_000, lambda *usd: [{"item_revenue_in_usd": u} for u in usd]
+    events = [(1, 0, "add_to_cart", cart(5.0, None)), (2, 30 * minute, "home", None),      # exactly 30 minutes: the same visit
+              (3, 60 * minute + 1, "checkout_start", cart(7.0)), (4, 61 * minute, "add_to_cart", cart(8.0, 1.0)), (4, 61 * minute, "add_to_cart", cart(8.0, 1.0)),
+              (5, 61 * minute, "Purchase", []),
+              (6, 200 * minute, "purchase", cart(9.0)), (7, 201 * minute, "add_to_cart", cart(2.0)), (8, None, "home", None)]
+    rows = [(None, o, 0, 1, "t", json.dumps({"user_id": "u", "event_name": n, "event_timestamp": t, "items": i}).encode()) for o, t, n, i in events]
+    write_table(rows, "key binary, offset long, partition int, timestamp long, topic string, value binary", spark, tmp_path, "envelopes")
+    at = lambda micros: dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=micros)
+    assert sorted(map(tuple, visits.clickstream_visits(spark, str(tmp_path)).collect())) == [
+        ("u", at(0), at(30 * minute), 2, "add_to_cart", 5.0), ("u", at(60 * minute + 1), at(61 * minute), 3, "checkout_start", 9.0),
+        ("u", at(200 * minute), at(201 * minute), 2, "purchase", None)]
+
+
+def test_fraud_flags_compare_with_earlier_orders_only(spark, tmp_path):
+    orders = [(1, "a", 10, 1.0), (1, "a", 10, 1.0), (2, "a", 20, 2.0), (3, "a", 20, 3.0), (4, "a", 30, 6.0), (5, "a", 40, 9.03), (6, "a", 40, 9.0),
+              (7, None, 50, 900.0), (8, "a", 0, 900.0), (9, "a", None, 900.0)]
+    write_table(orders, "order_id long, email string, transaction_timestamp long, purchase_revenue_in_usd double", spark, tmp_path, "purchases")
+    found = {r.order_id: (r.past_orders, r.past_mean_usd, r.suspicious) for r in purchases.fraud_flags(spark, str(tmp_path), factor=3).collect()}
+    assert found == {1: (0, None, False), 2: (1, 1.0, False), 3: (1, 1.0, False), 4: (3, 2.0, False), 5: (4, 3.0, True), 6: (4, 3.0, False),
+                     7: (0, None, False), 8: (0, None, False), 9: (0, None, False)}
+
+
+def test_runs_count_failures_in_a_row(spark, tmp_path):
+    at = lambda hour: dt.datetime(2026, 2, 1, hour)
+    state = lambda s: json.dumps({"update_progress": {"state": s}})
+    flow = lambda s, n=None: json.dumps({"flow_progress": {"status": s, "metrics": {"num_output_rows": n}}})
+    rows = [("1", at(1), "update_progress", ("p", None, "r1"), state("FAILED")), ("2", at(2), "update_progress", ("p", None, "r2"), state("RUNNING")),
+            ("3", at(2), "update_progress", ("p", None, "r2"), state("FAILED")), ("4", at(2), "flow_progress", ("p", "f", "r2"), flow("FAILED")),
+            ("5", at(3), "flow_progress", ("p", "f", "r2"), flow("FAILED")), ("6", at(3), "flow_progress", ("p", "g", "r2"), flow("COMPLETED", 7)),
+            ("7", at(4), "flow_progress", ("p", "g", "r3"), "{broken"), ("8", at(5), "update_progress", ("p", None, "r4"), state("FAILED")),
+            ("9", at(1), "update_progress", ("q", None, "r1"), state("COMPLETED")), ("10", at(1), "user_action", ("q", None, None), "{}")]
+    write_table(rows, "id string, timestamp timestamp, event_type string, origin struct<pipeline_name:string,flow_name:string,update_id:string>, details string",
+                spark, tmp_path, "pipeline_events")
+    assert {tuple(r) for r in pipeline_log.run_report(spark, str(tmp_path)).collect()} == {
+        ("p", "r1", at(1), at(1), "FAILED", 0, None, 1), ("p", "r2", at(2), at(3), "FAILED", 1, 7, 2), ("p", "r3", at(4), at(4), None, 0, None, 0),
+        ("p", "r4", at(5), at(5), "FAILED", 0, None, 1), ("q", "r1", at(1), at(1), "COMPLETED", 0, None, 0)}
+
+
+def test_published_history_names_nobody(spark, data_dir):
+    public = user_history.deidentified(spark, data_dir)
+    assert public.columns == ["user_key", "email_domain", "from_version", "valid_from", "to_version", "valid_to"]
+    for version in (1, 20, 60):
+        shown = public.where(f"from_version <= {version} and coalesce(to_version > {version}, true)")
+        assert shown.count() == shown.select("user_key").distinct().count() == user_history.as_of_version(spark, data_dir, version).count()

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater import tables
+from tidewater.operators import sequences
 
 # The parts of an event's JSON details these jobs read.
 DETAILS_SCHEMA = T.StructType([
+    T.StructField("update_progress", T.StructType([T.StructField("state", T.StringType())])),
     T.StructField("flow_progress", T.StructType([
         T.StructField("status", T.StringType()),
         T.StructField("metrics", T.StructType([T.StructField("num_output_rows", T.LongType())])),
@@ -42,6 +44,32 @@ def flow_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
           F.count(F.lit(1)).alias("completions"))
 
 
+def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pipeline run with its outcome, duration, failed flows, rows written and the failures in a row that it ends.
+
+    A run is named by pipeline and update. Its outcome is the latest state
+    logged. Details that are no JSON count as empty. Runs are numbered in slices
+    of a month, so a pipeline may have any number.
+    """
+    run = ["pipeline_name", "update_id"]
+    events = tables.load(spark, data_dir, "pipeline_events").select(
+        "id", "timestamp", "event_type", *[F.col(f"origin.{c}").alias(c) for c in (*run, "flow_name")],
+        F.from_json("details", DETAILS_SCHEMA).alias("d")).dropna(subset=run)
+    flow, status = F.col("event_type") == "flow_progress", F.col("d.flow_progress.status")
+    updates = F.when(F.col("event_type") == "update_progress", F.struct("timestamp", "id"))
+    runs = events.groupBy(*run).agg(
+        F.min("timestamp").alias("started_at"), F.max("timestamp").alias("ended_at"),
+        F.max_by("d.update_progress.state", updates).alias("state"),
+        F.count_distinct(F.when(flow & (status == "FAILED"), F.col("flow_name"))).alias("failed_flows"),
+        F.sum(F.when(flow & (status == "COMPLETED"), F.col("d.flow_progress.metrics.num_output_rows"))).alias("output_rows"))
+    order, month = ["started_at", "update_id"], sequences.time_bucket(F.col("started_at"), 30 * 86400)
+    placed = sequences.row_number(runs, ["pipeline_name"], order, month, "place")
+    failed = F.coalesce(F.col("state") == "FAILED", F.lit(False))
+    placed = sequences.running_max_before(placed, ["pipeline_name"], order, F.when(~failed, F.col("place")), month, "last_other")
+    in_row = F.when(failed, F.col("place") - F.coalesce("last_other", F.lit(0))).otherwise(0).cast("long")
+    return placed.select(*run, "started_at", "ended_at", "state", "failed_flows", "output_rows", in_row.alias("failures_in_row"))
+
+
 def expectation_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passed and failed record totals, and number of runs, per data-quality rule and dataset."""
     exp = flow_events(spark, data_dir).select(
@@ -52,6 +80,25 @@ def expectation_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) over the input tables registered as views by name.
+RUN_REPORT_SQL = """
+WITH e AS (
+  SELECT id, "timestamp" AS ts, event_type, origin.pipeline_name AS p, origin.update_id AS u, origin.flow_name AS flow,
+         CASE WHEN json_valid(details) THEN details END AS d
+  FROM pipeline_events WHERE origin.pipeline_name IS NOT NULL AND origin.update_id IS NOT NULL
+), r AS (
+  SELECT p, u, min(ts) AS started_at, max(ts) AS ended_at,
+         (list(d->>'$.update_progress.state' ORDER BY ts DESC, id DESC) FILTER (event_type = 'update_progress'))[1] AS state,
+         count(DISTINCT flow) FILTER (event_type = 'flow_progress' AND d->>'$.flow_progress.status' = 'FAILED') AS failed_flows,
+         CAST(sum(CAST(d->>'$.flow_progress.metrics.num_output_rows' AS BIGINT))
+              FILTER (event_type = 'flow_progress' AND d->>'$.flow_progress.status' = 'COMPLETED') AS BIGINT) AS output_rows
+  FROM e GROUP BY p, u
+), s AS (SELECT *, coalesce(state = 'FAILED', false) AS failed, row_number() OVER (PARTITION BY p ORDER BY started_at, u) AS n FROM r),
+m AS (SELECT *, max(CASE WHEN NOT failed THEN n END) OVER (PARTITION BY p ORDER BY n) AS other FROM s)
+SELECT p AS pipeline_name, u AS update_id, started_at, ended_at, state, failed_flows, output_rows,
+       CASE WHEN failed THEN n - coalesce(other, 0) ELSE 0 END AS failures_in_row
+FROM m
+"""
+
 FLOW_METRICS_SQL = """
 SELECT origin.pipeline_name AS pipeline_name, origin.flow_name AS flow_name, date_trunc('hour', "timestamp" AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS hour,
        CAST(sum(CAST(details->>'$.flow_progress.metrics.num_output_rows' AS BIGINT)) AS BIGINT) AS output_rows, count(*) AS completions

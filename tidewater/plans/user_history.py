@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tidewater import tables
+from tidewater.functions import scalar
 from tidewater.operators import history as h
 from tidewater.plans import users
 from tidewater.session import work_dir
@@ -18,6 +20,7 @@ DIFF_FROM, DIFF_TO = 20, 40
 RESTORE_TO = 20
 PURGE_NOW = "2026-03-15 00:00:00"
 BRANCH_VERSION = 30
+DEFAULT_SALT = "night-shift:"
 
 
 def user_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +62,23 @@ def restore_version(spark: SparkSession, data_dir: str, n: int = RESTORE_TO) ->
     return appended.read().select("user_id", "email", "updated", "type", "version")
 
 
+def deidentified(spark: SparkSession, data_dir: str, salt: str = DEFAULT_SALT) -> DataFrame:
+    """Write and return the user history for analysts: when each state held, without ids or emails.
+
+    Users go by a salted digest of their id and show the domain of their email only.
+    States before a delete end with it; the delete itself has no row.
+    """
+    changes = user_history(spark, data_dir)
+    # A user changes at most once per version, which bounds the rows of a window.
+    following = Window.partitionBy("user_id").orderBy("version")
+    states = changes.withColumns({"to_version": F.lead("version").over(following), "valid_to": F.lead("commit_time").over(following)})
+    path = work_dir(spark, "users_deidentified")
+    states.where("type <> 'delete'").select(
+        F.sha2(F.concat(F.lit(salt), "user_id"), 256).alias("user_key"), scalar.email_domain(F.col("email")).alias("email_domain"),
+        F.col("version").alias("from_version"), F.col("commit_time").alias("valid_from"), "to_version", "valid_to").write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def retention_purge(spark: SparkSession, data_dir: str, now: str = PURGE_NOW,
                     retain_hours: float = h.MIN_RETENTION_HOURS, override: bool = False,
                     dry_run: bool = False) -> DataFrame:
@@ -160,6 +180,15 @@ def shallow_clone_branch(spark: SparkSession, data_dir: str, n: int = BRANCH_VER
 
 
 # Reference SQL (DuckDB) over the input tables registered as views by name.
+DEIDENTIFIED_SQL = """
+WITH h AS (SELECT DISTINCT user_id, email, type, version, commit_time FROM user_updates),
+n AS (SELECT *, lead(version) OVER w AS to_version, lead(commit_time) OVER w AS valid_to FROM h WINDOW w AS (PARTITION BY user_id ORDER BY version))
+SELECT sha256('night-shift:' || user_id) AS user_key,
+       CASE WHEN email IS NULL THEN NULL WHEN strpos(email, '@') > 0 THEN substr(email, strpos(email, '@') + 1) ELSE '' END AS email_domain,
+       version AS from_version, commit_time AS valid_from, to_version, valid_to
+FROM n WHERE type <> 'delete'
+"""
+
 def _state_sql(name: str, version_filter: str) -> str:
     return f"""{name} AS (
   SELECT user_id, email, updated, version FROM (
