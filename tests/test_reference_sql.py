@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from rowbags import assert_same_bag, duck_rows, spark_rows
-from tidewater.plans import (attribution, catalog, clickstream, customers, erasure, experiments, pings, pipeline_log,
+from tidewater.plans import (accounts, attribution, catalog, clickstream, customers, erasure, experiments, pings, pipeline_log,
                              purchases, recommendations, recordings, sales, user_history, users, visits,
                              warehouse)
 
@@ -84,6 +84,7 @@ CASES = {
     "revenue_by_traffic_source": (attribution.revenue_by_traffic_source, attribution.REVENUE_BY_TRAFFIC_SOURCE_SQL),
     "user_erasure": (erasure.user_erasure, erasure.USER_ERASURE_SQL),
     "product_recommendations": (recommendations.product_recommendations, recommendations.PRODUCT_RECOMMENDATIONS_SQL),
+    "customer_identity_merge": (accounts.customer_identity_merge, accounts.CUSTOMER_IDENTITY_MERGE_SQL),
     "clickstream_visits": (visits.clickstream_visits, visits.CLICKSTREAM_VISITS_SQL),
     "purchases_fraud_flags": (purchases.fraud_flags, purchases.FRAUD_FLAGS_SQL),
     "pipeline_run_report": (pipeline_log.run_report, pipeline_log.RUN_REPORT_SQL),

@@ -9,7 +9,7 @@ import random
 import pytest
 
 from tidewater import tables
-from tidewater.plans import attribution, experiments, pipeline_log, purchases, recommendations, user_history, visits
+from tidewater.plans import accounts, attribution, experiments, pipeline_log, purchases, recommendations, user_history, visits
 
 HOUR = 3_600_000_000
 DAY = 24 * HOUR
@@ -133,3 +133,27 @@ def test_published_history_names_nobody(spark, data_dir):
     for version in (1, 20, 60):
         shown = public.where(f"from_version <= {version} and coalesce(to_version > {version}, true)")
         assert shown.count() == shown.select("user_key").distinct().count() == user_history.as_of_version(spark, data_dir, version).count()
+
+
+def test_accounts_are_active_by_their_latest_activity(spark, tmp_path):
+    store = accounts.ActivityStore(spark, str(tmp_path / "store"))
+    day = lambda n, hour=0: (dt.datetime(2026, 3, n, hour) - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1)
+    new = lambda events, orders: accounts.activity(spark.createDataFrame(events, "user_id string, event_timestamp long"),
+                                                   spark.createDataFrame(orders, "email string, transaction_timestamp long"))
+    users = spark.createDataFrame([("a", "a@x"), ("a", None), ("b", "b@x"), ("c", "b@x"), ("d", None), (None, "a@x")], "user_id string, email string")
+    report = lambda latest, as_of: {r.user_id: (r.last_active, r.status) for r in accounts.status(users, latest, as_of, 2).collect()}
+    first = store.refresh(new([("a", day(5)), ("a", day(9)), ("d", 0), ("d", None), ("x", day(5))], [("b@x", day(3)), (None, day(5))]), "2026-03-05")
+    assert report(first, "2026-03-05") == {"a": (dt.datetime(2026, 3, 5), "active"), "b": (dt.datetime(2026, 3, 3), "active"),
+                                           "c": (dt.datetime(2026, 3, 3), "active"), "d": (None, "unused")}
+    # Nothing new but a late event; what lay ahead now counts.
+    second = store.refresh(new([("c", day(7, 1))], []), "2026-03-09 12:00:00")
+    assert report(second, "2026-03-09 12:00:00") == {"a": (dt.datetime(2026, 3, 9), "active"), "b": (dt.datetime(2026, 3, 3), "inactive"),
+                                                     "c": (dt.datetime(2026, 3, 7, 1), "inactive"), "d": (None, "unused")}
+
+
+def test_people_are_joined_by_chains_of_emails(spark):
+    chain = [(f"u{i:03d}", f"{e}@x") for i in range(40) for e in (i, i + 1)]
+    random.Random(3).shuffle(chain)
+    others = [("v1", "v@x"), ("v2", "v@x"), ("w", None), (None, "v@x"), (None, "0@x")]
+    found = dict(map(tuple, accounts.people(spark.createDataFrame(chain + others, "user_id string, email string")).collect()))
+    assert found == {f"u{i:03d}": "u000" for i in range(40)} | {"v1": "v1", "v2": "v1", "w": "w"}
