@@ -78,7 +78,7 @@ def test_scores_equal_the_direct_recursion():
         seen = [p for p in group if p in SEEN]
         for row in code_length.shared_nodes(words(seen)).to_pylist() if seen else []:
             sums[row["level"], row["node"]] += [row["zeros"], row["ones"], row["longer"]]
-    levels = {k: tuple(np.array(c) for c in zip(*[(node, *v) for (level, node), v in sorted(sums.items()) if level == k])) for k in range(4)}
+    levels = {k: tuple(np.array(c) for c in zip(*[(node, *v) for (level, node), v in sorted(sums.items()) if level == k])) for k in (2, 3)}
     shared = code_length.SharedContexts(levels)
     found = {pair: score for group in groups.values() for pair, score in zip(group, code_length.log10_scores(words(group), shared))}
     assert np.allclose([found[p] for p in ASKED], direct(), atol=1e-4)

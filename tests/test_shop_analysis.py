@@ -45,6 +45,30 @@ def test_orders_go_to_the_last_visit_before_them(spark, tmp_path):
                      (day(1), None, 2, 7.0), (None, None, 2, 11.0)}
 
 
+def test_sales_count_under_the_segment_of_their_time(spark, tmp_path):
+    names = ("customer_id tax_id tax_code customer_name state city postcode street number unit region district lon lat ship_to_address "
+             "valid_from valid_to units_purchased loyalty_segment").split()
+
+    def line(**cells):
+        return ",".join(str(cells.get(n, "")) for n in names)
+
+    # Segment 2 holds within segment 1's time, and segment 3 has an end.
+    versions = [line(customer_id=7, customer_name="Ann", valid_from=100, loyalty_segment=1),
+                line(customer_id=7, customer_name="Ann", valid_from=200, valid_to=300, loyalty_segment=2),
+                line(customer_id=8, customer_name="Bo", valid_from=100, valid_to=200, loyalty_segment=3),
+                line(customer_id=7, customer_name="Ann Lee", valid_from=150, loyalty_segment=9)]
+    write_table([("f", i, text) for i, text in enumerate([",".join(names), *versions], 1)], "file_name string, line_number int, line string",
+                spark, tmp_path, "customer_files")
+    usd, eur = ("USD", 5, 2), ("EUR", 7, None)
+    orders = [("7", "Ann", "99", 1, [usd]), ("7", "Ann", "100", 2, [usd, usd, eur]), ("7", "Ann", "100", 2, [usd, usd, eur]), ("7", "Ann", "250", 3, [usd]),
+              ("7", "Ann", "300", 4, [usd]), ("8", "Bo", "200", 5, [usd]), ("8", "Bo", "1.5", 6, [usd]), ("8", "Bo", "150", None, [usd]), ("8", "Bo", "150", 7, [])]
+    write_table(orders, "customer_id string, customer_name string, order_datetime string, order_number long, "
+                        "ordered_products array<struct<curr:string,price:long,qty:long>>", spark, tmp_path, "sales_orders")
+    day = dt.date(1970, 1, 1)
+    assert {tuple(r) for r in attribution.sales_by_loyalty_segment(spark, str(tmp_path)).collect()} == {
+        (day, None, "USD", 2, 4, 10), (day, 1, "USD", 3, 10, 25), (day, 1, "EUR", 2, None, 14), (day, 2, "USD", 1, 2, 5), (None, None, "USD", 1, 2, 5)}
+
+
 def test_recommendations_equal_counting_by_hand(spark):
     draw = random.Random(5)
     bought = {f"c{i}": set(draw.sample("abcdefg", draw.randrange(5))) for i in range(40)}

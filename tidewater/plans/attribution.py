@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater import tables
 from tidewater.operators import sequences
-from tidewater.plans import clickstream, sales
+from tidewater.plans import clickstream, customers, sales
 
 DAY_MICROS = 86_400_000_000
 
@@ -59,6 +59,44 @@ def revenue_by_traffic_source(spark: SparkSession, data_dir: str) -> DataFrame:
                                                        F.sum("purchase_revenue_in_usd").alias("revenue_usd"))
 
 
+def segment_changes(versions: DataFrame) -> DataFrame:
+    """When which loyalty segment begins to hold for each ``customer``: ``since`` seconds and ``loyalty_segment``.
+
+    Of several versions valid at a time the one that began last counts, ties the
+    later file and line; where none is valid the segment is NULL. One customer's
+    versions are compared in one task.
+    """
+    version = F.struct("valid_from", "file_name", "line_number", "valid_to", "loyalty_segment")
+    by_customer = versions.where("valid_from is not null").groupBy("customer").agg(F.collect_list(version).alias("versions"))
+    times = F.array_distinct(F.array_compact(F.concat("versions.valid_from", "versions.valid_to")))
+    moments = by_customer.select("customer", "versions", F.explode(times).alias("since"))
+    valid = F.filter("versions", lambda v: (v["valid_from"] <= F.col("since")) & F.coalesce(v["valid_to"] > F.col("since"), F.lit(True)))
+    return moments.select("customer", "since", F.array_max(valid)["loyalty_segment"].alias("loyalty_segment"))
+
+
+def sales_by_loyalty_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, quantity and sales per UTC day, the segment the customer had when ordering, and currency.
+
+    Sales sum prices without multiplying by quantity, as the retail dashboard does.
+    """
+    customer = F.struct(F.col("customer_id").cast("string").alias("id"), F.col("customer_name").alias("name")).alias("customer")
+    changes = segment_changes(customers.typed_load(spark, data_dir).select("*", customer))
+    seconds = F.when(F.col("order_datetime").rlike("^[0-9]+$"), F.col("order_datetime").try_cast("long"))
+    orders = tables.load(spark, data_dir, "sales_orders").where("order_number is not null").select(
+        customer, seconds.alias("ordered_at"), "ordered_products")
+    placed = last_touches(orders, changes, "customer", "ordered_at", "since", [], "loyalty_segment", "loyalty_segment", DAY_MICROS // 10**6)
+
+    def total(curr: Column, field: str) -> Column:
+        values = F.transform(F.filter("ordered_products", lambda p: p["curr"].eqNullSafe(curr) & p[field].isNotNull()), lambda p: p[field])
+        return F.when(F.size(values) > 0, F.aggregate(values, F.lit(0).cast("long"), lambda x, y: x + y)).alias(field)
+
+    # One row per order and currency, so that orders are counted once.
+    sums = F.transform(F.array_distinct("ordered_products.curr"), lambda c: F.struct(c.alias("curr"), total(c, "qty"), total(c, "price")))
+    day = F.to_date(F.timestamp_seconds("ordered_at")).alias("order_date")
+    return placed.select(day, "loyalty_segment", F.inline(sums)).groupBy("order_date", "loyalty_segment", "curr").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("qty").alias("quantity"), F.sum("price").alias("sales"))
+
+
 # Reference SQL (DuckDB) over the input tables registered as views by name.
 REVENUE_BY_TRAFFIC_SOURCE_SQL = f"""
 WITH events AS ({clickstream.BRONZE_EVENTS_SQL}),
