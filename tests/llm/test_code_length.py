@@ -6,10 +6,12 @@ import math
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 
 from tidewater.llm import code_length
 
-SEEN = {(b"sea", 0): 5, (b"sea", 1): 2, (b"seal", 1): 1, (b"set", 2): 700, (b"a", 2): 9, (b"", 2): 30, (b"ocean", 0): 1, ("é".encode(), 1): 2, (b"x" * 40, 2): 1}
+SEEN = {(b"sea", 0): 5, (b"sea", 1): 2, (b"seal", 1): 1, (b"set", 2): 700, (b"a", 2): 9, (b"", 2): 30, (b"ocean", 0): 1, ("é".encode(), 1): 2, (b"x" * 40, 2): 1,
+        (b"a\x01", 1): 3, (b"a!", 0): 4}
 ASKED = [*SEEN, (b"seat", 0), (b"sea", 2), (b"zebra", 1), (b"o", 0), (b"", 0), (b"ses", 1)]
 
 
@@ -65,7 +67,7 @@ def direct():
 
 
 def words(pairs):
-    return code_length.Words([w for w, _ in pairs], np.array([b for _, b in pairs]), np.array([SEEN.get(p, 0) for p in pairs]))
+    return code_length.Words(pa.array([w for w, _ in pairs], pa.binary()), np.array([b for _, b in pairs]), np.array([SEEN.get(p, 0) for p in pairs]))
 
 
 def test_scores_equal_the_direct_recursion():

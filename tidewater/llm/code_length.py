@@ -38,6 +38,8 @@ COMMON_WORDS = 16
 FREQUENT_WORDS, FREQUENT_BYTES = 2**17, 64
 #: Different words of one slice of texts that can be among the corpus's most common.
 LEADING = 1000
+#: Distinct words of a task's group, about.
+GROUP_WORDS = 2**17
 #: Rows of counts that a task holds before it passes them on.
 HELD_ROWS = 2**20
 _SLICE = 1024
@@ -48,19 +50,24 @@ _NODES = "level int, node long, zeros double, ones double, longer double"
 _WORDS = "key long, word binary, n long, known long, score double"
 
 
+def split(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All words between ASCII white space, ASCII letters in lower case, and the place of each one's text."""
+    texts = pc.fill_null(texts.cast(pa.binary()), b"")
+    ends = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
+    small = _LOWER[np.frombuffer(texts.buffers()[2] or b"", np.uint8)[ends[0]:ends[-1]]]
+    plain = pa.Array.from_buffers(pa.string(), len(texts), [None, pa.py_buffer(ends - ends[0]), pa.py_buffer(small)])
+    parts = pc.ascii_split_whitespace(plain)
+    words = pc.list_flatten(parts)
+    text = np.repeat(np.arange(len(texts)), pc.list_value_length(parts).to_numpy(zero_copy_only=False))
+    real = pc.not_equal(pc.binary_length(words), 0)
+    return words.filter(real).dictionary_encode(), text[real.to_numpy(zero_copy_only=False)]
+
+
 class Tokens:
     """Words of some texts, each text closed by an empty end token, numbered by a common list."""
 
     def __init__(self, texts: pa.Array, common: dict[bytes, int]):
-        texts = pc.fill_null(texts.cast(pa.binary()), b"")
-        ends = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
-        small = _LOWER[np.frombuffer(texts.buffers()[2] or b"", np.uint8)[ends[0]:ends[-1]]]
-        plain = pa.Array.from_buffers(pa.string(), len(texts), [None, pa.py_buffer(ends - ends[0]), pa.py_buffer(small)])
-        parts = pc.ascii_split_whitespace(plain)
-        words = pc.list_flatten(parts)
-        text = np.repeat(np.arange(len(texts)), pc.list_value_length(parts).to_numpy(zero_copy_only=False))
-        real = pc.not_equal(pc.binary_length(words), 0)
-        words, text = words.filter(real).dictionary_encode(), text[real.to_numpy(zero_copy_only=False)]
+        words, text = split(texts)
         self.words = [*words.dictionary.cast(pa.binary()).to_pylist(), b""]
         after = np.searchsorted(text, np.arange(len(texts)), "right")
         self.text = np.insert(text, after, np.arange(len(texts)))
@@ -74,8 +81,9 @@ class Tokens:
 
     def distinct(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Numbers of words and of common words before them, without repeats, and each token's place in that list."""
-        pairs, place = np.unique(self.number * 256 + self.before, return_inverse=True)
-        return pairs // 256, pairs % 256, place
+        found = pa.array(self.number * 256 + self.before).dictionary_encode()
+        pairs = found.dictionary.to_numpy()
+        return pairs // 256, pairs % 256, found.indices.to_numpy()
 
 
 def common_words(docs: DataFrame, learn: Column, text_col: str) -> dict[bytes, int]:
@@ -84,10 +92,10 @@ def common_words(docs: DataFrame, learn: Column, text_col: str) -> dict[bytes, i
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(0, batch.num_rows, _SLICE):
-                tokens = Tokens(batch.column(0).slice(i, _SLICE), {})
-                counts = np.bincount(tokens.number, minlength=len(tokens.words))[:-1]
+                words, _ = split(batch.column(0).slice(i, _SLICE))
+                counts = np.bincount(words.indices.to_numpy(), minlength=len(words.dictionary))
                 top = np.argsort(-counts, kind="stable")[:LEADING]
-                yield pa.RecordBatch.from_arrays([pa.array([tokens.words[j] for j in top], pa.binary()), pa.array(counts[top])], ["word", "n"])
+                yield pa.RecordBatch.from_arrays([words.dictionary.take(pa.array(top)).cast(pa.binary()), pa.array(counts[top])], ["word", "n"])
 
     counted = docs.where(F.coalesce(learn, F.lit(False))).select(F.col(f"`{text_col}`")).mapInArrow(lead, "word binary, n long")
     top = counted.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(COMMON_WORDS).collect()
@@ -139,7 +147,10 @@ def log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     both = zeros + ones
     if both.max(initial=0) < 1024:
         return _HALVES[zeros.astype(int)] + _HALVES[ones.astype(int)] - np.log(np.pi) - _WHOLES[both.astype(int)]
-    return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - np.log(np.pi) - _log_gamma(both + 1)
+    large, result = both >= 1024, np.empty(len(both))
+    result[large] = _log_gamma(zeros[large] + 0.5) + _log_gamma(ones[large] + 0.5) - np.log(np.pi) - _log_gamma(both[large] + 1)
+    result[~large] = log_estimate(zeros[~large], ones[~large])
+    return result
 
 
 def weigh(zeros: np.ndarray, ones: np.ndarray, longer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -158,67 +169,74 @@ class SharedContexts:
     """Contexts of at most two bytes, and those of a word's first two bytes with the common word before."""
 
     def __init__(self, nodes: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]):
-        """``nodes`` has by level the sorted nodes, their zeros and ones, and what longer contexts in other tasks add up to."""
-        self.values: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []
-        above = np.zeros(0)
-        for level in (3, 2, 1, 0):
-            node, zeros, ones, longer = nodes.get(level, (np.zeros(0, np.int64), *[np.zeros(0)] * 3))
-            if level == 3:
-                own, total = np.ones(len(node)), log_estimate(zeros, ones)
-            else:
-                own, total = weigh(zeros, ones, longer + above)
-            if level:
-                # A level's nodes are numbered so that the parent's number is a part of their own.
-                parents = nodes.get(level - 1, (np.zeros(0, np.int64),))[0]
-                above = np.bincount(np.searchsorted(parents, parent_of(level, node)), total, len(parents))
-            self.values.insert(0, (node, own, chance(zeros, ones)))
+        """``nodes`` has for levels 2 and 3 the sorted nodes, their zeros and ones, and what longer contexts in other tasks add up to."""
+        empty = (np.zeros(0, np.int64), *[np.zeros(0)] * 3)
+        node, zeros, ones, _ = nodes.get(3, empty)
+        #: Chances of level 3, which has no longer contexts.
+        self.openings = node, chance(zeros, ones)
+        parents = node & 0xFFFFFF
+        longest = log_estimate(zeros, ones)
+        node, zeros, ones, longer = nodes.get(2, empty)
+        longer = longer + np.bincount(np.searchsorted(node, parents), longest, len(node))
+        levels = []
+        for level in (2, 1, 0):
+            own, total = weigh(zeros, ones, longer)
+            levels.insert(0, (node, own, chance(zeros, ones)))
+            # A node holds, from the lowest byte on, the bits so far, the last byte and the one before: its parent is a part of it.
+            node, place = np.unique(node & ((1 << 8 * level) - 1), return_inverse=True)
+            zeros, ones, longer = (np.bincount(place, v, len(node)) for v in (zeros, ones, total))
+        #: By level and node: the part of the chance that is settled, the weight left to longer contexts, and the chance without any.
+        self.parts: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []
+        before = np.zeros(1, np.int64), np.zeros(1), np.ones(1)
+        for level, (node, own, one) in enumerate(levels):
+            above = np.searchsorted(before[0], node & ((1 << 8 * level) - 1))
+            settled, left = before[1][above] + before[2][above] * own * one, before[2][above] * (1 - own)
+            self.parts.append((node, settled, left, settled + left * one))
+            before = node, settled, left
 
     @cached_property
-    def tables(self) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Weights and chances of levels 0 to 2 by node; memory is taken for nodes in use only."""
+    def tables(self) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """``parts`` as tables by node; memory is taken for nodes in use only."""
         tables = []
-        for bits, (node, own, one) in zip((8, 16, 24), self.values):
-            weights, chances = np.zeros(1 << bits, np.float32), np.zeros(1 << bits, np.float32)
-            weights[node], chances[node] = own, one
-            tables.append((weights, chances))
+        for level, (node, *values) in enumerate(self.parts):
+            tables.append(tuple(np.zeros(1 << (8 * level + 8), np.float32) for _ in values))
+            for table, value in zip(tables[-1], values):
+                table[node] = value
         return tables
 
     def __getstate__(self) -> dict:
-        return {"values": self.values}
+        return {"parts": self.parts, "openings": self.openings}
 
     def split(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For nodes of level 2: the part of the chance that is settled, the weight left to longer contexts, and the chance without any."""
-        settled, left, last = np.zeros(len(nodes)), np.ones(len(nodes)), np.full(len(nodes), 0.5)
-        for level, (weights, chances) in enumerate(self.tables):
-            at = nodes & ((1 << (8 * level + 8)) - 1)
-            one = chances[at].astype(float)
-            seen = one > 0
-            own = np.where(seen, weights[at], 0.0)
-            settled, left, last = settled + left * own * one, left * (1 - own), np.where(seen, one, last)
-        return settled, left, settled + left * last
-
-
-def parent_of(level: int, node: np.ndarray) -> np.ndarray:
-    """The node that is one context shorter. Nodes hold, from the lowest byte on: bits so far, last byte, byte before, common word."""
-    return node & ((1 << 8 * level) - 1)
+        """The three parts of the longest known context of each node of level 2."""
+        settled, left, alone = (table[nodes].astype(float) for table in self.tables[2])
+        for level in (1, 0):
+            new = np.flatnonzero(alone == 0)
+            for value, table in zip((settled, left, alone), self.tables[level]):
+                value[new] = table[nodes[new] & ((1 << 8 * level + 8) - 1)]
+        alone[alone == 0] = 0.5
+        return settled, left, alone
 
 
 class Words:
     """Distinct words with the common words before them, spelled in step."""
 
-    def __init__(self, words: list[bytes], before: np.ndarray, n: np.ndarray):
-        self.spelled = np.frombuffer(b"".join(w + b" " for w in words), np.uint8)
-        self.lengths = np.array([len(w) + 1 for w in words], np.int64)
-        self.starts = np.cumsum(self.lengths) - self.lengths
+    def __init__(self, words: pa.Array, before: np.ndarray, n: np.ndarray):
+        text = lambda x: pa.scalar(x, pa.large_binary())
+        closed = pc.binary_join_element_wise(words.cast(pa.large_binary()), text(b" "), text(b""))
+        self.spelled = np.frombuffer(closed.buffers()[2] or b"", np.uint8)
+        ends = np.frombuffer(closed.buffers()[1], np.int64)[:len(words) + 1]
+        self.starts, self.lengths = ends[:-1], np.diff(ends)
         self.before, self.n = before.astype(np.int64), n.astype(float)
-        self.by_word = np.array(sorted(range(len(words)), key=words.__getitem__), np.int64)
+        self.by_word = pc.sort_indices(closed).to_numpy().astype(np.int64)
         self.by_both = self.by_word[np.argsort(self.before[self.by_word], kind="stable")]
 
     def steps(self) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
         """For each bit: its byte's place, the words that reach it, their bits, nodes of level 2 and contexts of both long kinds.
 
         Words in sorted order share a beginning with their neighbours, so a
-        context is a run of them, which splits where their next bits differ.
+        context is a run of them, which splits where their next bits differ. Words
+        that nobody shares a beginning with any more are left to ``tails``.
         """
         orders, splits = [self.by_word, self.by_both], []
         for order, apart in zip(orders, (None, self.before)):
@@ -226,18 +244,21 @@ class Words:
             split[1:] = False if apart is None else apart[order[1:]] != apart[order[:-1]]
             splits.append(split)
         number = np.zeros(len(self.n), np.int64), np.zeros(len(self.n), np.int64)
+        self.alone_from = self.lengths.copy()
         for place in range(int(self.lengths.max(initial=0))):
+            if place > 1:
+                some, split = orders[0], splits[0]
+                alone = np.concatenate([split[1:], [True]])
+                alone[1:] &= split[1:]
+                self.alone_from[some[alone]] = np.minimum(place, self.lengths[some[alone]])
             for k in (0, 1):
-                stays = self.lengths[orders[k]] > place
+                stays = self.alone_from[orders[k]] > place
                 orders[k], splits[k] = orders[k][stays], splits[k][stays]
                 splits[k][:1] = False
             some = orders[0]
-            at = self.starts[some] + place
-            byte = self.spelled[at].astype(np.int64)
-            # A word begins after a blank; what lies before that is not told.
-            last = self.spelled[at - 1].astype(np.int64) if place else np.full(len(some), 32)
-            earlier = self.spelled[at - 2].astype(np.int64) if place > 1 else np.full(len(some), 32 if place else 0)
-            shared = (earlier << 16) | (last << 8)
+            if not len(some):
+                break
+            byte, shared = self._spell(self.starts[some] + place, place)
             for bit in range(8):
                 for k in (0, 1):
                     number[k][orders[k]] = np.cumsum(splits[k])
@@ -246,44 +267,64 @@ class Words:
                     own = self.spelled[self.starts[order] + place] >> (7 - bit) & 1
                     split[1:] |= own[1:] != own[:-1]
 
+    def _spell(self, at: np.ndarray, place: int) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes at some places and the two before them. A word begins after a blank; what lies before that is not told."""
+        last = self.spelled[at - 1].astype(np.int64) if place else np.full(len(at), 32)
+        earlier = self.spelled[at - 2].astype(np.int64) if place > 1 else np.full(len(at), 32 if place else 0)
+        return self.spelled[at].astype(np.int64), (earlier << 16) | (last << 8)
+
+    def tails(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """After all ``steps``: word, byte and the bytes before it for what is left of each word."""
+        sizes = self.lengths - self.alone_from
+        word = np.repeat(np.arange(len(sizes)), sizes)
+        at = np.arange(len(word)) + np.repeat(self.starts + self.alone_from - (np.cumsum(sizes) - sizes), sizes)
+        return word, *self._spell(at, 2)
+
 
 def long_contexts(words: Words, some: np.ndarray, bits: np.ndarray, start: np.ndarray,
                   both: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Of the contexts ``start``, the word's beginning: whether the corpus has them, their weight and chance, and the log probability of all below.
+    """The contexts ``start``, each a word's beginning: zeros, ones and log probability with all below, and a chance for every word.
 
     The chance is that of the weighted mix with the contexts ``both``, which also know the common word before.
     """
     n = words.n[some]
-    zeros, ones = (np.bincount(start, n * (bits == b)) for b in (0, 1))
-    deep_zeros, deep_ones = (np.bincount(both, n * (bits == b)) for b in (0, 1))
-    parent = np.zeros(len(deep_zeros), np.int64)
+    every, ones = np.bincount(start, n), np.bincount(start, n * bits)
+    deep_every, deep_ones = np.bincount(both, n), np.bincount(both, n * bits)
+    parent = np.zeros(len(deep_every), np.int64)
     parent[both] = start
+    zeros, deep_zeros = every - ones, deep_every - deep_ones
     own, total = weigh(zeros, ones, np.bincount(parent, log_estimate(deep_zeros, deep_ones), len(zeros)))
-    deep = np.where(deep_zeros + deep_ones > 0, chance(deep_zeros, deep_ones), chance(zeros, ones)[parent])
-    mixed = own[start] * chance(zeros, ones)[start] + (1 - own[start]) * deep[both]
-    return (zeros + ones)[start] > 0, mixed, total, zeros + ones
+    short = chance(zeros, ones)
+    deep = np.where(deep_every > 0, chance(deep_zeros, deep_ones), short[parent])
+    return zeros, ones, total, (own * short)[start] + (1 - own)[start] * deep[both]
 
 
 def shared_nodes(words: Words) -> pa.Table:
-    """What some words add to the nodes of :class:`SharedContexts`."""
+    """What some words, all seen in training, add to the nodes of :class:`SharedContexts`."""
     out = []
 
     def add(level: int, nodes: np.ndarray, zeros: np.ndarray, ones: np.ndarray, longer: np.ndarray) -> None:
         node, place = np.unique(nodes, return_inverse=True)
-        sums = [np.bincount(place, v, len(node)) for v in (zeros, ones, longer)]
+        sums = [np.bincount(place, v, len(node)).astype(float) for v in (zeros, ones, longer)]
         out.append(pa.table({"level": np.full(len(node), level, np.int32), "node": node, "zeros": sums[0], "ones": sums[1], "longer": sums[2]}))
 
     for place, some, bits, node, start, both in words.steps():
-        zeros, ones, none = words.n[some] * (bits == 0), words.n[some] * (bits == 1), np.zeros(len(some))
-        for level in (0, 1, 2):
-            add(level, parent_of(level + 1, node), zeros, ones, none)
         if place < 2:
+            zeros, ones, none = words.n[some] * (bits == 0), words.n[some] * (bits == 1), np.zeros(len(some))
+            add(2, node, zeros, ones, none)
             add(3, node | (words.before[some] << 24), zeros, ones, none)
         else:
-            _, _, total, seen = long_contexts(words, some, bits, start, both)
+            zeros, ones, total, _ = long_contexts(words, some, bits, start, both)
             above = np.zeros(len(total), np.int64)
             above[start] = node
-            add(2, above[seen > 0], *[np.zeros(int((seen > 0).sum()))] * 2, total[seen > 0])
+            add(2, above, zeros, ones, total)
+    word, byte, shared = words.tails()
+    # Both long contexts have seen nothing but this word, so either gives its bits the same probability.
+    spelled, place = np.unique(shared | byte, return_inverse=True)
+    n, sure = np.bincount(place, words.n[word]), np.bincount(place, log_estimate(words.n, np.zeros(len(words.n)))[word])
+    for bit in range(8):
+        one = (spelled >> (7 - bit)) & 1
+        add(2, (spelled & 0xFFFF00) | (1 << bit) | ((spelled & 0xFF) >> (8 - bit)), n * (1 - one), n * one, sure)
     return pa.concat_tables(out).group_by(["level", "node"], use_threads=False).aggregate(
         [("zeros", "sum"), ("ones", "sum"), ("longer", "sum")]).select(["level", "node", "zeros_sum", "ones_sum", "longer_sum"]).rename_columns(
         [c.split()[0] for c in _NODES.split(", ")])
@@ -292,33 +333,47 @@ def shared_nodes(words: Words) -> pa.Table:
 def log10_scores(words: Words, shared: SharedContexts) -> np.ndarray:
     """Log probability of each word after the common word before it."""
     total = np.zeros(len(words.n))
-    node3, _, chance3 = shared.values[3]
+    openings, chances = shared.openings
     for place, some, bits, node, start, both in words.steps():
         settled, left, alone = shared.split(node)
         if place < 2:
             own = node | (words.before[some] << 24)
-            at = np.minimum(np.searchsorted(node3, own), max(len(node3) - 1, 0))
-            seen = node3[at] == own if len(node3) else np.zeros(len(own), bool)
-            deep = chance3[at] if len(node3) else alone
+            at = np.minimum(np.searchsorted(openings, own), max(len(openings) - 1, 0))
+            seen = openings[at] == own if len(openings) else np.zeros(len(own), bool)
+            deep = chances[at] if len(openings) else alone
         else:
-            seen, deep, _, _ = long_contexts(words, some, bits, start, both)
+            zeros, ones, _, deep = long_contexts(words, some, bits, start, both)
+            seen = (zeros + ones)[start] > 0
         one = np.where(seen, settled + left * deep, alone)
         total[some] += np.log10(np.where(bits == 1, one, 1 - one))
+    word, byte, before = words.tails()
+    n = words.n[word]
+    sure = (n + 0.5) / (n + 1)
+    for bit in range(8):
+        settled, left, alone = shared.split(before | (1 << bit) | (byte >> (8 - bit)))
+        one = (byte >> (7 - bit)) & 1 == 1
+        known = np.where(n > 0, settled + left * np.where(one, sure, 1 - sure), alone)
+        total += np.bincount(word, np.log10(np.where(one, known, 1 - known)), len(total))
     return total
 
 
 def _of(table: pa.Table) -> Words:
-    return Words(table["word"].to_pylist(), table["before"].to_numpy(), table["n"].to_numpy())
+    return Words(table["word"].combine_chunks(), table["before"].to_numpy(), table["n"].to_numpy())
+
+
+def _together(counted: DataFrame) -> Column:
+    """A group for each word, the same for all that share their first two bytes."""
+    return F.pmod(F.xxhash64(F.substring("word", 1, 2)), F.lit(counted.count() // GROUP_WORDS + 1)).alias("group")
 
 
 def train(counted: DataFrame) -> SharedContexts:
     """The contexts that all tasks need, from words and their counts."""
-    nodes = (counted.where("n > 0").groupBy(F.substring("word", 1, 2).alias("opening")).applyInArrow(lambda t: shared_nodes(_of(t)), _NODES)
+    nodes = (counted.where("n > 0").groupBy(_together(counted)).applyInArrow(lambda t: shared_nodes(_of(t)), _NODES)
              .groupBy("level", "node").agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "longer")]))
     found = stage(nodes, "shared-contexts").orderBy("level", "node").toArrow()
     level = found["level"].to_numpy()
     columns = [found[c].to_numpy() for c in ("node", "zeros", "ones", "longer")]
-    return SharedContexts({k: tuple(c[level == k] for c in columns) for k in range(4)})
+    return SharedContexts({k: tuple(c[level == k] for c in columns) for k in (2, 3)})
 
 
 def _key(word: bytes, before: int) -> int:
@@ -349,7 +404,7 @@ def score(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str
         known = np.bincount(words, table["n"].to_numpy())[words].astype(np.int64)
         return pa.table({"key": keys, "word": table["word"], "n": table["n"], "known": known, "score": log10_scores(_of(table), tree.value)})
 
-    vocabulary = stage(counted.groupBy(F.substring("word", 1, 2).alias("opening")).applyInArrow(rate, _WORDS), "word-scores")
+    vocabulary = stage(counted.groupBy(_together(counted)).applyInArrow(rate, _WORDS), "word-scores")
     # The written table does not need the tree again.
     tree.destroy()
     # Both bounds together bound what is sent to the tasks.
