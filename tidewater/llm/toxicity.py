@@ -96,9 +96,13 @@ class Model:
     def documents(self, weights: np.ndarray, lengths: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Noisy-or over the sentences that stand out; the others count by their mean, so long texts gather no chance."""
         evidence = self.sentences(weights, lengths)
-        clear = evidence >= BACKGROUND
-        rest = _sum_by(~clear, counts)
-        return -np.expm1(-_sum_by(evidence * clear, counts) - _sum_by(evidence * ~clear, counts) / np.maximum(rest, 1))
+        return -np.expm1(-_sum_by(evidence * shares(evidence, counts), counts))
+
+
+def shares(evidence: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """How much each sentence counts in its document: wholly if it stands out, else as part of the mean of such sentences."""
+    background = evidence < BACKGROUND
+    return np.where(background, np.repeat(1 / np.maximum(_sum_by(background, counts), 1), counts), 1.0)
 
 
 def fit(texts: list[str | None], labels: np.ndarray, steps: int = 150, rate: float = 0.3,
@@ -131,10 +135,12 @@ def fit(texts: list[str | None], labels: np.ndarray, steps: int = 150, rate: flo
     for turn in range(steps):
         words, lengths, counts, truth = batches[turn % FOLDS]
         z = bias + _sum_by(weights[parts].sum(axis=1)[words], lengths)
-        evidence = _sum_by(np.logaddexp(0.0, z), counts)
+        evidence = np.logaddexp(0.0, z)
+        share = shares(evidence, counts)
+        evidence = _sum_by(evidence * share, counts)
         # Derivative of the log likelihood by a document's evidence.
         pull = np.where(truth > 0, 1 / np.expm1(np.clip(evidence, 1e-6, 500)), -1.0)
-        slope = FOLDS * np.repeat(pull, counts) / (1 + np.exp(-np.clip(z, -500, 500)))
+        slope = FOLDS * np.repeat(pull, counts) * share / (1 + np.exp(-np.clip(z, -500, 500)))
         by_word = np.bincount(words, np.repeat(slope, lengths), len(numbers))
         gradient = np.bincount(parts.ravel(), np.repeat(by_word, 4), BUCKETS) * common
         square, square_bias = 0.9 * square + 0.1 * gradient**2, 0.9 * square_bias + 0.1 * slope.sum() ** 2
@@ -150,13 +156,11 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
           label_col: str = "toxic", max_labelled: int = MAX_LABELLED) -> Model:
     """Fit a model on the documents that ``labels`` names, at most ``max_labelled`` of them.
 
+    Those that come first by a hash of their id take part, the same in every run.
     Rows with a NULL id or label are ignored.
     """
     known = labels.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{label_col}`").cast("int").alias("label")).dropna()
-    share = max_labelled / max(known.count(), 1)
-    if share < 1:
-        known = known.where(F.pmod(F.xxhash64("id"), F.lit(10**6)) < int(share * 10**6))
-    known = F.broadcast(known.limit(max_labelled))
+    known = F.broadcast(known.orderBy(F.xxhash64("id"), "id", "label").limit(max_labelled))
 
     rows = (docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text")).join(known, "id")
             .select("text", "label").toArrow())
