@@ -125,6 +125,11 @@ def _batches(table: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
         yield table.slice(i, size)
 
 
+def _sets_of(rows: pa.RecordBatch) -> list[np.ndarray]:
+    """Shingle sets of the texts in the second column. Split texts take many times the memory of their sets, so few are split at once."""
+    return [s for part in _batches(rows, 256) for s in shingle_sets(part.column(1).to_pylist())]
+
+
 def unlinkable(docs: DataFrame) -> DataFrame:
     """``row_key`` and ``n_alone``, the number of shingles, of rows of which over a quarter of the shingles occur nowhere else.
 
@@ -137,7 +142,7 @@ def unlinkable(docs: DataFrame) -> DataFrame:
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in _batches(batch, 2048):
-                rows = list(_deal(part.column(0).to_numpy(), shingle_sets(part.column(1).to_pylist()), buckets, PROBED, True))
+                rows = list(_deal(part.column(0).to_numpy(), _sets_of(part), buckets, PROBED, True))
                 yield pa.RecordBatch.from_pylist(rows, _schema(_DEALT))
 
     def count_unique(rows: pd.DataFrame) -> pd.DataFrame:
@@ -189,7 +194,7 @@ def shingled(docs: DataFrame) -> DataFrame:
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in _batches(batch, 1024):
-                sets = [s.tobytes() for s in shingle_sets(part.column(1).to_pylist())]
+                sets = [s.tobytes() for s in _sets_of(part)]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pc.coalesce(part.column(2), pa.array([len(s) // 8 for s in sets], pa.int64())),
                      pa.array([blake2b(s, digest_size=16).digest() if s else None for s in sets], pa.binary()),

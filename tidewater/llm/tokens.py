@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Words whose ids a worker remembers at least; some 150 bytes each, and at most twice as many.
-CACHED_WORDS = 2**19
+CACHED_WORDS = 3 * 2**17
 _BATCH = 256
 
 

@@ -25,7 +25,7 @@ BUCKETS = 2**18
 MIN_SENTENCES = 5
 #: Sentences less likely toxic than this count as background.
 BACKGROUND = 0.01
-CACHED_WORDS = 2**19
+CACHED_WORDS = 2**17
 FOLDS = 4
 THRESHOLD = 0.3
 
