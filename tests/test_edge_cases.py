@@ -12,7 +12,7 @@ from tidewater import tables
 from tidewater.operators import history
 from tidewater.plans import customers, recordings, sales, user_history, warehouse
 from tidewater.sources import csv_lines, envelopes
-from tidewater.streaming import autoload, pipelines
+from tidewater.streaming import autoload, pipelines, runner
 
 
 def write_table(df, folder, name) -> None:
@@ -157,3 +157,12 @@ def test_written_versions_are_read_together(spark, tmp_path):
     table.commit(spark.range(2))
     table.commit(spark.range(5, 6))
     assert sorted(r[0] for r in table.read_all().collect()) == [0, 1, 5]
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_tables_of_one_or_several_files_are_streamed_whole(spark, tmp_path, files):
+    rows = spark.range(30)
+    rows.repartition(files).write.parquet(str(tmp_path / "numbers.parquet"))
+    stream = runner.table_stream(spark, str(tmp_path), "numbers", rows.schema)
+    runner.drain(stream.writeStream.format("parquet").option("checkpointLocation", str(tmp_path / "_ck")), str(tmp_path / "out"))
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 30

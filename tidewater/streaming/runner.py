@@ -15,12 +15,16 @@ from tidewater.session import use_utc
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, schema: T.StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream over one input table's files (``<name>.parquet`` under ``data_dir``)."""
+    """A stream over one input table, ``<name>.parquet`` under ``data_dir``: a single file or a folder of files."""
     use_utc(spark)
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    if tables.is_dir(spark, path):
+        return reader.parquet(path)
+    # A file stream watches a folder, not a file.
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
 @contextmanager
