@@ -7,7 +7,7 @@ import os
 import numpy as np
 import pytest
 
-from tidewater.llm import chat_format, code_length, html_extract, license_scan, mixing, packing, shingle_join, toxicity, vector_search
+from tidewater.llm import chat_format, code_length, components, html_extract, license_scan, mixing, packing, shingle_join, toxicity, vector_search
 from tidewater.llm.staging import stage
 
 WORD_TOKENS = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
@@ -36,6 +36,23 @@ def test_near_duplicates_count_every_link(spark, monkeypatch):
     assert len({r.component_id for r in found if r.doc_id < 33}) == 1
 
 
+def test_near_duplicates_send_no_table_with_a_row_per_document_through_the_driver(spark, monkeypatch):
+    plans = {}
+
+    def record(df, name):
+        plans.setdefault(name, []).append(df._jdf.queryExecution().sparkPlan().toString())
+        return stage(df, name)
+
+    monkeypatch.setattr(components, "stage", record)
+    monkeypatch.setattr(shingle_join, "stage", record)
+    texts = [(i, f"one two three four five six seven eight nine {'ten' if i % 2 else 'end'}") for i in range(6)]
+    record(shingle_join.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")), "result")
+    # Only the sizes of blocks with several chunks may be sent to all tasks.
+    assert {name: plan.count("BroadcastHashJoin") for name, all_plans in plans.items() for plan in all_plans
+            if "BroadcastHashJoin" in plan} in ({}, {"links": 1})
+    assert "SortMergeJoin" in plans["links"][0] and len(plans["edges"]) > 4
+
+
 def test_near_duplicates_keep_each_text_of_a_repeated_id(spark):
     text = lambda name, n=60: " ".join(f"{name}{i}" for i in range(n))
     rows = [(5, text("a")), (5, text("b")), (2, text("b")), (7, text("c", 90)), (7, text("d")), (9, text("d")), (None, text("e"))]
