@@ -139,6 +139,22 @@ def test_windows_open_at_the_end_are_kept_and_late_pings_dropped(spark, tmp_path
     assert [(r.avg_ping, r.pings) for r in rows] == [(20.0, 2), (70.0, 2)]
 
 
+def test_ping_windows_keep_their_state_in_one_partition_per_core(spark, tmp_path):
+    schema = "user_id string, ping int, time timestamp"
+    pings = [(f"u{i}", i, dt.datetime(2026, 1, 1, 12)) for i in range(50)]
+    spark.createDataFrame(pings, schema).write.parquet(str(tmp_path / "landing"))
+    cores, key = spark.sparkContext.defaultParallelism, "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(5 * cores))
+    try:
+        pipelines.ping_windows(spark.readStream.schema(schema).parquet(str(tmp_path / "landing")),
+                               str(tmp_path / "out"), str(tmp_path / "ck"))
+    finally:
+        spark.conf.set(key, before)
+    assert len([d for d in os.listdir(tmp_path / "ck" / "state" / "0") if d.isdigit()]) == cores
+    assert pipelines.latest_windows(spark, str(tmp_path / "out")).count() == 50
+
+
 def test_schema_evolution_follows_six_changes(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()

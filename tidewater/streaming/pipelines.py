@@ -172,12 +172,17 @@ def join_streams(orders: DataFrame, customers: DataFrame, out_dir: str, checkpoi
 
 
 def ping_windows(pings: DataFrame, out_dir: str, checkpoint_dir: str, window: str = "5 minutes",
-                 late_cutoff: str = "10 minutes") -> list[dict]:
+                 late_cutoff: str = "10 minutes", state_partitions: int | None = None) -> list[dict]:
     """Mean ping per user per window on a stream; rows later than the cutoff behind event time are dropped.
 
     Each batch writes the windows it changed to a folder of its own, so windows
     still open when the input ends are there too. Read them with ``latest_windows``.
+
+    Every batch opens and saves each partition of the state, which holds few
+    rows: the windows not yet past the cutoff. A new stream therefore gets at
+    most one partition per core, unless ``state_partitions`` gives their number.
     """
+    state_partitions = state_partitions or runner.one_per_core(pings.sparkSession)
     agg = (pings.withWatermark("time", late_cutoff)
            .groupBy("user_id", F.window("time", window).alias("w"))
            .agg(F.avg("ping").alias("avg_ping"), F.count(F.lit(1)).alias("pings"))
@@ -189,7 +194,7 @@ def ping_windows(pings: DataFrame, out_dir: str, checkpoint_dir: str, window: st
 
     writer = (agg.writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", checkpoint_dir))
-    return runner.batch_progress(runner.drain(writer))
+    return runner.batch_progress(runner.drain(writer, state_partitions=state_partitions))
 
 
 def latest_windows(spark: SparkSession, out_dir: str) -> DataFrame:

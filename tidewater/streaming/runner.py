@@ -44,6 +44,11 @@ def _state_partitions(count: int | None):
         spark.conf.set(key, before)
 
 
+def one_per_core(spark: SparkSession) -> int:
+    """State partitions for streams that keep little state: one per core, at most the session's shuffle partitions."""
+    return min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def drain(writer: DataStreamWriter, path: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Run a stream until all available input is processed, then stop (``availableNow``)."""
     with _state_partitions(state_partitions):
