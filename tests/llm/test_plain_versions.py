@@ -1,4 +1,4 @@
-"""License phrases, exact copies and source shares against plain versions, on rows made up for the test."""
+"""License phrases, exact copies, source shares and packed shingles against plain versions, on rows made up for the test."""
 
 from __future__ import annotations
 
@@ -6,7 +6,11 @@ import random
 import re
 from collections import defaultdict
 
-from tidewater.llm import exact_dedup, license_scan, mixing
+import numpy as np
+import pyarrow as pa
+
+from tidewater.llm import exact_dedup, license_scan, mixing, shingle_join, toxicity
+from tidewater.llm.staging import stage
 
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
@@ -60,3 +64,33 @@ def test_targets_equal_sharing_by_hand(spark):
         own = [r for r in mixed if r.source == s]
         assert all(abs(r.target - target[s]) < 1e-6 and r.source_size == sizes[s] for r in own)
         assert abs(sum(r.taken for r in own) - target[s]) <= 2 * mixing.BLOCK_WORDS
+
+
+def test_shingles_of_a_bucket_are_sorted_in_portions_that_part_no_equal_ones():
+    shingles = np.random.default_rng(2).integers(0, 2**64, 3 * shingle_join.SORTED, np.uint64)
+    shingles = np.concatenate([shingles, shingles[::3]])
+    portions = list(shingle_join._portions(shingles))
+    assert max(map(len, portions)) < 1.1 * shingle_join.SORTED
+    assert np.array_equal(np.sort(np.concatenate(portions)), np.arange(len(shingles)))
+    assert sum(len(np.unique(shingles[p])) for p in portions) == 3 * shingle_join.SORTED
+
+
+def test_packed_numbers_are_read_in_place_and_across_batches():
+    pack = lambda *rows: pa.RecordBatch.from_pydict({"owners": [np.array(r, np.int64).tobytes() for r in rows]})
+    whole = pack([1, 2], [], [3], [4, 5])
+    own, = shingle_join._unpacked(iter([whole.slice(1, 3)]), "owners")
+    assert own.tolist() == [3, 4, 5] and own.base is not None
+    both, = shingle_join._unpacked(iter([whole, pack([]), pack([6])]), "owners")
+    assert both.tolist() == [1, 2, 3, 4, 5, 6]
+
+
+def test_texts_are_sent_and_written_once(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "a b"), (2, "a b"), (3, None)], "doc_id long, text string")
+    written = []
+    monkeypatch.setattr(exact_dedup, "stage", lambda df, name: written.append((name, df.columns)) or stage(df, name))
+    assert exact_dedup.drop_copies(docs).count() == 2
+    assert [columns for name, columns in written if name == "radix"] == [
+        ["row", "length", "group_size", "keep_id", "again", "text"]]
+    scored = toxicity.score(docs, toxicity.fit(["a", "b"], np.array([0, 0])))
+    assert "__text" not in scored._jdf.queryExecution().analyzed().toString()
+    assert [r.text for r in scored.orderBy("doc_id").collect()] == ["a b", "a b", None]
