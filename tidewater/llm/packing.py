@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tidewater.llm.staging import stage
-from tidewater.llm.tokens import as_binary, word_encoder
+from tidewater.llm.tokens import as_binary, portions, word_encoder
 
 SEQUENCE = 4096
 WINDOW = 32 * SEQUENCE
@@ -39,8 +39,7 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str = "d
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer_path)
         for batch in batches:
-            for i in range(0, batch.num_rows, 1024):
-                part = batch.slice(i, 1024)
+            for part in portions(batch, 2):
                 ids, counts = encoder.encode(part.column(2), end_id)
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(counts), as_binary(ids, counts)],
                                                  ["doc_id", "source", "n_tokens", "ids"])

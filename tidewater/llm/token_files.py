@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tidewater.llm.staging import stage
-from tidewater.llm.tokens import word_encoder
+from tidewater.llm.tokens import portions, word_encoder
 from tidewater.session import work_dir
 
 SEQUENCE = 2048
@@ -154,8 +154,7 @@ def write(docs: DataFrame, tokenizer_path: str, end_id: int = 2, length: int = S
         part = TaskContext.get().partitionId()
         path = f"{folder}/part-{part:06d}-{uuid.uuid4().hex}.arrow"
         for batch in batches:
-            for i in range(0, batch.num_rows, 1024):
-                own = batch.slice(i, 1024)
+            for own in portions(batch, 1):
                 out = out or SequenceWriter(path, encoder.dtype, length)
                 out.add(own.column(0).to_pylist(), *encoder.encode(own.column(1), end_id))
         if out:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -10,8 +11,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-#: Words whose ids a worker remembers at least; some 150 bytes each, and at most twice as many.
-CACHED_WORDS = 3 * 2**17
+#: Bytes of words and ids that a worker remembers; some 40 a word.
+REMEMBERED_BYTES = 2**25
+#: Bytes of text to encode at once. Known words are searched for once in each portion.
+PORTION_BYTES = 2**23
 _BATCH = 256
 
 
@@ -39,46 +42,71 @@ class WordEncoder:
     def __init__(self, path: str):
         self.tokenizer = load(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 2**16 else "<u4")
-        self.recent: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        # Known words, the ids of each, and the number of the last call that met it.
+        self.words = pa.array([], pa.string())
+        self.ids = pa.array([], pa.large_list(pa.from_numpy_dtype(self.dtype)))
+        self.met = np.empty(0, np.int64)
+        self.calls = 0
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, each followed by ``end_id``, and the number of ids of each text."""
         parts = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
         words = pc.list_flatten(parts).dictionary_encode()
-        known = self._lookup(words.dictionary.to_pylist())
-        known.append(np.array([end_id], self.dtype).tobytes())
-        sizes = np.fromiter(map(len, known), np.int64, len(known)) // self.dtype.itemsize
+        places = self._places(words.dictionary.cast(pa.string()))
+        entries = pa.concat_arrays([self.ids, pa.array([[end_id]], self.ids.type)])
         ends = np.cumsum(pc.list_value_length(parts).to_numpy(zero_copy_only=False))
-        # The last entry of ``known`` is the end id; it goes behind the last word of each text.
-        order = np.insert(words.indices.to_numpy(), ends, len(known) - 1)
-        entries = pa.LargeListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]),
-                                                np.frombuffer(b"".join(known), self.dtype))
-        ids = entries.take(pa.array(order)).flatten().to_numpy()
-        upto = np.cumsum(sizes[order])[ends + np.arange(len(ends))]
-        return ids, np.diff(upto, prepend=0)
-
-    def _lookup(self, words: list[str]) -> list[bytes]:
-        """Ids of each word; words not seen since the memory last filled up make room for new ones."""
-        if len(self.recent) + len(words) > CACHED_WORDS:
-            self.older, self.recent = self.recent, {}
-        recent, older = self.recent, self.older
-        missing = [w for w in words if w not in recent]
-        recent.update((w, older[w]) for w in missing if w in older)
-        self._learn([w for w in missing if w not in recent])
-        return [recent[w] for w in words]
-
-    def _learn(self, words: list[str]) -> None:
-        # Several words go into one call; offsets tell where each word's ids end.
-        groups = [words[i:i + _BATCH] for i in range(0, len(words), _BATCH)]
-        for group, out in zip(groups, self.tokenizer.encode_batch([" ".join(g) for g in groups], add_special_tokens=False)):
-            packed = np.array(out.ids, self.dtype).tobytes()
+        # The last entry is the end id; it goes behind the last word of each text.
+        taken = entries.take(pa.array(np.insert(places[words.indices.to_numpy()], ends, len(entries) - 1)))
+        upto = taken.offsets.to_numpy()[ends + np.arange(1, len(ends) + 1)]
+        return taken.flatten().to_numpy(), np.diff(upto, prepend=0)
+
+    def _places(self, words: pa.Array) -> np.ndarray:
+        """Where distinct words stand among the known ones, which new words join."""
+        self._forget()
+        self.calls += 1
+        found = pc.index_in(words, value_set=self.words)
+        new = words.filter(found.is_null())
+        places = found.fill_null(-1).to_numpy().astype(np.int64)
+        places[places < 0] = len(self.words) + np.arange(len(new))
+        if len(new):
+            self.ids = pa.concat_arrays([self.ids, self._learn(new)])
+            self.words = pa.concat_arrays([self.words, new])
+            self.met = np.concatenate([self.met, np.empty(len(new), np.int64)])
+        self.met[places] = self.calls
+        return places
+
+    def _forget(self) -> None:
+        """Once the memory is full, keep the half of it that was met last."""
+        if self.words.nbytes + self.ids.nbytes + self.met.nbytes <= REMEMBERED_BYTES:
+            return
+        sizes = (pc.binary_length(self.words).to_numpy() + 24
+                 + pc.list_value_length(self.ids).to_numpy() * self.dtype.itemsize)
+        latest = np.argsort(-self.met, kind="stable")
+        keep = np.sort(latest[np.cumsum(sizes[latest]) <= REMEMBERED_BYTES // 2])
+        self.words, self.ids, self.met = self.words.take(pa.array(keep)), self.ids.take(pa.array(keep)), self.met[keep]
+
+    def _learn(self, words: pa.Array) -> pa.Array:
+        """Ids of each word, by the tokenizer. Several words go into one call; offsets tell where each word's ids end."""
+        cuts = [*range(0, len(words), _BATCH), len(words)]
+        lengths = pc.utf8_length(words).to_numpy() + 1
+        ids, ends, n = [], [np.zeros(1, np.int64)], 0
+        for begin, end, text in zip(cuts, cuts[1:], pc.binary_join(pa.ListArray.from_arrays(cuts, words), " ")):
+            out = self.tokenizer.encode(text.as_py(), add_special_tokens=False)
             starts = [start for start, _ in out.offsets]
-            ends = np.searchsorted(starts, np.cumsum([len(w) + 1 for w in group])) * self.dtype.itemsize
-            begin = 0
-            for word, end in zip(group, ends.tolist()):
-                self.recent[word] = packed[begin:end]
-                begin = end
+            ends.append(n + np.searchsorted(starts, np.cumsum(lengths[begin:end])))
+            ids.append(np.array(out.ids, self.dtype))
+            n += len(starts)
+        return pa.LargeListArray.from_arrays(np.concatenate(ends), np.concatenate(ids))
+
+
+def portions(batch: pa.RecordBatch, text_column: int) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows with some ``PORTION_BYTES`` of text each; only a longer text makes a larger one."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(text_column)), 0).to_numpy(zero_copy_only=False)
+    run = np.cumsum(sizes, dtype=np.int64) // PORTION_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), batch.num_rows]
+    for begin, end in zip(cuts, cuts[1:]):
+        if end > begin:
+            yield batch.slice(begin, end - begin)
 
 
 def as_binary(ids: np.ndarray, counts: np.ndarray) -> pa.Array:
